@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.render import decimal_text, integer_text, long_text, timestamp_text
 from ledgerline.functions.text import is_blank
+from ledgerline.operators import audits, lineage
 from ledgerline.operators import flatten as flat_ops
+from ledgerline.session import new_work_path
+from ledgerline.sinks.tables import read_quarantine, write_quarantine
 from ledgerline.sources.tables import Source, read_source_table, read_source_tables
 
 
@@ -84,3 +87,80 @@ def blank_cells(spark: SparkSession, source: Source | str) -> DataFrame:
     """Whether each transaction description is blank (null, empty or Unicode whitespace)."""
     m = read_source_table(spark, source, "movimento")
     return m.select("id", is_blank(F.col("des_transacao")).alias("is_blank"))
+
+
+# Source constraint audits.
+
+
+def check_primary_keys(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Per table: rows with a null or repeated id."""
+    return audits.primary_key_report(_tables(spark, source))
+
+
+def primary_key_offenders(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Every id occurring more than once, with copies and distinct row variants."""
+    return audits.primary_key_offenders(_tables(spark, source))
+
+
+def check_foreign_keys(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Per edge: child rows whose non-null key finds no parent."""
+    return audits.foreign_key_report(_tables(spark, source))
+
+
+def orphan_key_rows(spark: SparkSession, source: Source | str) -> DataFrame:
+    """The child rows whose non-null key finds no parent."""
+    return audits.orphan_key_rows(_tables(spark, source))
+
+
+def check_not_null(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Nulls in the twelve declared NOT NULL columns besides the keys."""
+    return audits.not_null_report(_tables(spark, source))
+
+
+def check_types_lengths(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Text values longer than their declared maximum length."""
+    return audits.length_report(_tables(spark, source))
+
+
+def source_constraint_audit(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Keys, foreign keys, NOT NULL columns and lengths as one report."""
+    return audits.source_constraint_report(_tables(spark, source))
+
+
+def column_profile(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Rows, nulls, approximate distinct values, min and max for every source column."""
+    return audits.column_profile(_tables(spark, source))
+
+
+def quarantine_transactions(spark: SparkSession, source: Source | str, target: str | None = None) -> DataFrame:
+    """Split transactions into a clean table and a quarantine table with reasons; read both back."""
+    t = _tables(spark, source)
+    annotated = audits.annotate_transactions(t["movimento"], t["cartao"])
+    folder = target or new_work_path(spark, "quarantine")
+    clean_path, quarantine_path = write_quarantine(annotated, folder)
+    return read_quarantine(spark, clean_path, quarantine_path)
+
+
+# Where rows go in the flatten.
+
+
+def unmatched_transactions(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Transactions the flatten drops, with the first failing hop."""
+    t = _tables(spark, source)
+    return lineage.unmatched_transactions(t["movimento"], t["cartao"], t["conta"], t["associado"])
+
+
+def holder_owner_mismatch(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Cards whose holder is not their account's owner."""
+    t = _tables(spark, source)
+    return lineage.holder_owner_mismatch(t["movimento"], t["cartao"], t["conta"])
+
+
+def duplicate_row_groups(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Flat rows occurring more than once, with their number of copies."""
+    return lineage.duplicate_row_groups(flatten_transactions(spark, source))
+
+
+def flat_view_checks(spark: SparkSession, source: Source | str) -> DataFrame:
+    """The export's row checks run directly on the flat view."""
+    return lineage.flat_view_checks(flatten_transactions(spark, source))
