@@ -8,16 +8,18 @@ operators stay reusable on any DataFrames.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.render import decimal_text, integer_text, long_text, timestamp_text
 from ledgerline.functions.text import is_blank
-from ledgerline.operators import audits, lineage
+from ledgerline.operators import audits, cdc, lineage
 from ledgerline.operators import flatten as flat_ops
 from ledgerline.session import new_work_path
 from ledgerline.sinks.tables import read_quarantine, write_quarantine
-from ledgerline.sources.tables import Source, read_source_table, read_source_tables
+from ledgerline.sources.tables import Source, read_change_feed, read_source_table, read_source_tables
 
 
 def _tables(spark: SparkSession, source: Source | str) -> dict[str, DataFrame]:
@@ -164,3 +166,37 @@ def duplicate_row_groups(spark: SparkSession, source: Source | str) -> DataFrame
 def flat_view_checks(spark: SparkSession, source: Source | str) -> DataFrame:
     """The export's row checks run directly on the flat view."""
     return lineage.flat_view_checks(flatten_transactions(spark, source))
+
+
+# The change feed, applied in batch.
+
+
+def _feed(spark: SparkSession, source: Source | str) -> DataFrame:
+    return read_change_feed(spark, source)
+
+
+def cdc_latest_change(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Per transaction id, the change with the highest lsn."""
+    return cdc.latest_change_summary(_feed(spark, source))
+
+
+def cdc_merge_transactions(spark: SparkSession, source: Source | str) -> DataFrame:
+    """The current transaction table: the extract with the change feed applied."""
+    return cdc.merge_changes(read_source_table(spark, source, "movimento"), _feed(spark, source))
+
+
+def transactions_as_of(spark: SparkSession, source: Source | str, when: dt.datetime = cdc.DEFAULT_AS_OF) -> DataFrame:
+    """The transaction table as it stood at a commit time."""
+    return cdc.as_of(read_source_table(spark, source, "movimento"), _feed(spark, source), when)
+
+
+def cdc_feed_audit(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Checks of the change feed before it is applied."""
+    return cdc.feed_audit(_feed(spark, source), read_source_table(spark, source, "movimento"))
+
+
+def incremental_flat_refresh(spark: SparkSession, source: Source | str) -> DataFrame:
+    """The flat view over the current transactions, after the change feed is applied."""
+    t = _tables(spark, source)
+    merged = cdc.merge_changes(t["movimento"], _feed(spark, source))
+    return flat_ops.flatten({**t, "movimento": merged})
