@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.render import decimal_text, integer_text, long_text, timestamp_text
-from ledgerline.functions.text import is_blank
-from ledgerline.operators import audits, cdc, lineage
+from ledgerline.functions.text import is_blank, to_number
+from ledgerline.operators import audits, cdc, file_checks, lineage
 from ledgerline.operators import flatten as flat_ops
+from ledgerline.operators.report import union_all
 from ledgerline.session import new_work_path
 from ledgerline.sinks.tables import read_quarantine, write_quarantine
-from ledgerline.sources.tables import Source, read_change_feed, read_source_table, read_source_tables
+from ledgerline.sources import export_lines
+from ledgerline.sources.tables import Source, read_change_feed, read_export_lines, read_source_table, read_source_tables
 
 
 def _tables(spark: SparkSession, source: Source | str) -> dict[str, DataFrame]:
@@ -200,3 +202,90 @@ def incremental_flat_refresh(spark: SparkSession, source: Source | str) -> DataF
     t = _tables(spark, source)
     merged = cdc.merge_changes(t["movimento"], _feed(spark, source))
     return flat_ops.flatten({**t, "movimento": merged})
+
+
+# Exported flat CSV files, stored as lines.
+
+
+def _export_lines(spark: SparkSession, source: Source | str) -> DataFrame:
+    return read_export_lines(spark, source)
+
+
+def csv_text_scan(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Every field of every well-formed exported record as text named by its header."""
+    return export_lines.cells(_export_lines(spark, source))
+
+
+def strip_header_names(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Each exported file's header names, raw and with surrounding whitespace removed."""
+    return export_lines.header_names(_export_lines(spark, source))
+
+
+def csv_malformed_records(spark: SparkSession, source: Source | str, target: str | None = None) -> DataFrame:
+    """Exported records whose field count differs from their header's, written to a quarantine table."""
+    bad = export_lines.malformed_records(_export_lines(spark, source))
+    path = target or new_work_path(spark, "malformed_records")
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def lenient_number_parse(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Exported ages and amounts parsed leniently into doubles (null when unparseable)."""
+    c = export_lines.cells(_export_lines(spark, source))
+    c = c.where(F.col("column_name").isin("idade_associado", "vlr_transacao_movimento"))
+    return c.withColumn("number", to_number(F.col("value")))
+
+
+def conform_types(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Exported text turned back into the declared types, non-conforming values nulled and counted."""
+    body, _ = export_lines.body_records(_export_lines(spark, source))
+    return file_checks.conform_types(body)
+
+
+def _file_report(spark: SparkSession, source: Source | str, rules: tuple[str, ...]) -> DataFrame:
+    body, headers = export_lines.body_records(_export_lines(spark, source))
+    parts = []
+    if "columns" in rules:
+        parts.append(file_checks.columns_report(headers))
+    row_rules = tuple(r for r in rules if r in ("not_empty", "required", "numeric", "min"))
+    if row_rules:
+        parts.append(file_checks.record_rules(body, headers).where(F.col("rule").isin(*row_rules)))
+    if "no_duplicates" in rules:
+        parts.append(file_checks.duplicates_report(body, headers))
+    return union_all(parts)
+
+
+def check_columns(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Per exported file: header positions that differ from the 11 expected names."""
+    return _file_report(spark, source, ("columns",))
+
+
+def check_not_empty(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Per exported file: whether it holds at least one well-formed record."""
+    return _file_report(spark, source, ("not_empty",))
+
+
+def check_required_fields(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Per exported file: blank card numbers, times, amounts and account types."""
+    return _file_report(spark, source, ("required",))
+
+
+def check_numeric_fields(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Per exported file: ages and amounts that do not parse as numbers."""
+    return _file_report(spark, source, ("numeric",))
+
+
+def check_min_age(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Per exported file: ages below zero."""
+    return _file_report(spark, source, ("min",))
+
+
+def check_full_row_duplicates(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Per exported file: records in groups of equal records."""
+    return _file_report(spark, source, ("no_duplicates",))
+
+
+def flat_csv_quality_suite(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Every quality check on every exported file, as one report."""
+    body, headers = export_lines.body_records(_export_lines(spark, source))
+    return file_checks.quality_suite(body, headers)

@@ -12,10 +12,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.sources.jdbc import JdbcPartitioning, read_table
-from ledgerline.spec import MOVIMENTO_CDC_SCHEMA, SOURCE_TABLES, TABLES_BY_NAME, TableSpec
-from pyspark.sql import types as T
+from ledgerline.spec import EXPORT_LINES_SCHEMA, MOVIMENTO_CDC_SCHEMA, SOURCE_TABLES, TABLES_BY_NAME, TableSpec
 
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -76,3 +76,7 @@ def read_source_table(spark: SparkSession, source: Source | str, name: str) -> D
 
 def read_change_feed(spark: SparkSession, source: Source | str, table: str = "movimento_cdc") -> DataFrame:
     return conform_schema(as_source(source).raw(spark, table), MOVIMENTO_CDC_SCHEMA)
+
+
+def read_export_lines(spark: SparkSession, source: Source | str, table: str = "flat_export_lines") -> DataFrame:
+    return conform_schema(as_source(source).raw(spark, table), EXPORT_LINES_SCHEMA)
