@@ -18,9 +18,13 @@ from ledgerline.functions.text import is_blank, to_number
 from ledgerline.operators import audits, cdc, file_checks, lineage
 from ledgerline.operators import flatten as flat_ops
 from ledgerline.operators.report import union_all
+from ledgerline.plans import export_job
 from ledgerline.session import new_work_path
+from ledgerline.sinks import csv as csv_sink
+from ledgerline.sinks import parquet as parquet_sink
 from ledgerline.sinks.tables import read_quarantine, write_quarantine
 from ledgerline.sources import export_lines
+from ledgerline.spec import FLAT_COLUMNS
 from ledgerline.sources.tables import Source, read_change_feed, read_export_lines, read_source_table, read_source_tables
 
 
@@ -289,3 +293,60 @@ def flat_csv_quality_suite(spark: SparkSession, source: Source | str) -> DataFra
     """Every quality check on every exported file, as one report."""
     body, headers = export_lines.body_records(_export_lines(spark, source))
     return file_checks.quality_suite(body, headers)
+
+
+# Exports: CSV folders and files, Parquet by month, gated and measured runs.
+
+
+def csv_overwrite_write(spark: SparkSession, source: Source | str, target: str | None = None) -> DataFrame:
+    """Write the flat view as CSV part files with headers into a folder, replacing it; read it back."""
+    folder = target or new_work_path(spark, "csv_overwrite")
+    csv_sink.write_csv(flatten_transactions(spark, source), folder)
+    return csv_sink.read_csv(spark, folder, csv_sink.DEFAULT, list(FLAT_COLUMNS))
+
+
+def csv_file_cap(spark: SparkSession, source: Source | str, n: int = 1, target: str | None = None) -> DataFrame:
+    """Write the flat view with at most n part files; the records in each part file."""
+    folder = target or new_work_path(spark, "csv_file_cap")
+    csv_sink.write_csv(csv_sink.cap_files(flatten_transactions(spark, source), n), folder)
+    return csv_sink.part_record_counts(spark, folder)
+
+
+def single_file_csv_export(spark: SparkSession, source: Source | str, target_file: str | None = None) -> DataFrame:
+    """Publish the flat view as one named CSV file; read the published file back."""
+    target = target_file or f"{new_work_path(spark, 'single_file')}/movimento_flat.csv"
+    csv_sink.export_single_csv(spark, flatten_transactions(spark, source), target)
+    return csv_sink.read_csv(spark, target, csv_sink.DEFAULT, list(FLAT_COLUMNS))
+
+
+def csv_roundtrip_rfc4180(spark: SparkSession, source: Source | str, target: str | None = None) -> DataFrame:
+    """Write and read back the flat view in the RFC 4180 dialect, values kept intact."""
+    folder = target or new_work_path(spark, "csv_rfc4180")
+    csv_sink.write_csv(flatten_transactions(spark, source), folder, csv_sink.RFC4180)
+    return csv_sink.read_csv(spark, folder, csv_sink.RFC4180, list(FLAT_COLUMNS))
+
+
+def flat_export_job(spark: SparkSession, source: Source | str, target: str | None = None, cap: int = 1) -> DataFrame:
+    """The full-refresh export job; returns the rows of the published export."""
+    target = target or f"{new_work_path(spark, 'export')}/movimento_flat.csv"
+    export_job.run_export(spark, source, target, cap)
+    return csv_sink.read_csv(spark, target, csv_sink.DEFAULT, list(FLAT_COLUMNS))
+
+
+def gated_flat_export(spark: SparkSession, source: Source | str, target: str | None = None) -> DataFrame:
+    """Audit keys, foreign keys and NOT NULL columns; export only if all pass."""
+    target = target or f"{new_work_path(spark, 'gated_export')}/movimento_flat.csv"
+    return export_job.gated_export(spark, source, target)
+
+
+def export_run_metrics(spark: SparkSession, source: Source | str, target: str | None = None) -> DataFrame:
+    """Run the export and report rows read, written, dropped and multiplied."""
+    target = target or f"{new_work_path(spark, 'export_metrics')}/movimento_flat.csv"
+    return export_job.export_with_metrics(spark, source, target)
+
+
+def partitioned_parquet_export(spark: SparkSession, source: Source | str, target: str | None = None) -> DataFrame:
+    """Write the flat view as Parquet partitioned by month; read the dataset back."""
+    folder = target or new_work_path(spark, "parquet_by_month")
+    parquet_sink.write_by_month(parquet_sink.with_month(flatten_transactions(spark, source)), folder)
+    return parquet_sink.read_by_month(spark, folder, list(FLAT_COLUMNS))

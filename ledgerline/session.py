@@ -52,6 +52,10 @@ class HadoopFS:
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         self.fs = self._path_cls(path).getFileSystem(conf)
+        # Local disks wrap files with checksum side files; renames for publication
+        # go through the raw file system so no checksum file follows the data.
+        is_checksummed = jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class.isInstance(self.fs)
+        self.plain = self.fs.getRawFileSystem() if is_checksummed else self.fs
 
     def path(self, p: str):
         return self._path_cls(p)
@@ -63,7 +67,7 @@ class HadoopFS:
         return sorted(s.getPath().getName() for s in self.fs.listStatus(self.path(folder)))
 
     def rename(self, src: str, dst: str) -> bool:
-        return bool(self.fs.rename(self.path(src), self.path(dst)))
+        return bool(self.plain.rename(self.path(src), self.path(dst)))
 
     def delete(self, p: str, recursive: bool = True) -> bool:
         return bool(self.fs.delete(self.path(p), recursive))
