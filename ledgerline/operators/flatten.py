@@ -178,3 +178,22 @@ __all__ = [
     "render",
     "transaction_card",
 ]
+
+
+def flatten_carrying(
+    tables: dict[str, DataFrame],
+    carry: tuple[tuple[str, str], ...],
+    view: ViewSpec = CARD_VIEW,
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
+) -> DataFrame:
+    """The rendered flat view led by extra source columns kept as they are (e.g. a change's lsn).
+
+    ``carry`` holds ``(qualified source column, output name)`` pairs.
+    """
+    joined = joined_view(tables, view, extra=tuple(ref for ref, _ in carry), hot_rows=hot_rows)
+    typed = joined.select(
+        *[F.col(_q(*_split(ref))).alias(name) for ref, name in carry],
+        *[F.col(_q(*_split(ref))).alias(name) for ref, name in view.columns],
+    )
+    rendered = [as_text(F.col(f.name), f.dataType).alias(f.name) for f in typed.schema.fields[len(carry):]]
+    return typed.select(*[name for _, name in carry], *rendered)

@@ -24,8 +24,9 @@ from ledgerline.sinks import csv as csv_sink
 from ledgerline.sinks import parquet as parquet_sink
 from ledgerline.sinks.tables import read_quarantine, write_quarantine
 from ledgerline.sources import export_lines
+from ledgerline.sources.tables import Source, as_source, read_change_feed, read_export_lines, read_source_table, read_source_tables
 from ledgerline.spec import FLAT_COLUMNS
-from ledgerline.sources.tables import Source, read_change_feed, read_export_lines, read_source_table, read_source_tables
+from ledgerline.streaming import cdc_stream
 
 
 def _tables(spark: SparkSession, source: Source | str) -> dict[str, DataFrame]:
@@ -350,3 +351,22 @@ def partitioned_parquet_export(spark: SparkSession, source: Source | str, target
     folder = target or new_work_path(spark, "parquet_by_month")
     parquet_sink.write_by_month(parquet_sink.with_month(flatten_transactions(spark, source)), folder)
     return parquet_sink.read_by_month(spark, folder, list(FLAT_COLUMNS))
+
+
+# The change feed as a stream.
+
+
+def cdc_stream_upsert(spark: SparkSession, source: Source | str, target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the change feed into the transaction table; return the table once the feed is processed."""
+    folder = target or new_work_path(spark, "cdc_stream_upsert")
+    feed = cdc_stream.read_feed_stream(spark, as_source(source).stream_path("movimento_cdc"), max_files_per_trigger)
+    cdc_stream.upsert_stream(feed, f"{folder}/table", f"{folder}/checkpoint")
+    return cdc_stream.current_table(spark, read_source_table(spark, source, "movimento"), f"{folder}/table")
+
+
+def cdc_stream_flatten(spark: SparkSession, source: Source | str, target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the inserts of the change feed into flat rows; return every row appended."""
+    folder = target or new_work_path(spark, "cdc_stream_flatten")
+    feed = cdc_stream.read_feed_stream(spark, as_source(source).stream_path("movimento_cdc"), max_files_per_trigger)
+    cdc_stream.insert_stream(feed, _tables(spark, source), f"{folder}/sink", f"{folder}/checkpoint")
+    return cdc_stream.appended_rows(spark, f"{folder}/sink")

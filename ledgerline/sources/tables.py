@@ -35,6 +35,10 @@ class ParquetSource:
     def raw(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.parquet(self.path(table))
 
+    def stream_path(self, table: str) -> str:
+        """A glob matching exactly the table's file or folder, for a file stream source."""
+        return self.path(table)[:-1] + "[t]"
+
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         return conform_schema(self.raw(spark, spec.name), spec.schema)
 
