@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.render import as_text
-from ledgerline.operators.skew import DEFAULT_HOT_ROWS, key_join
+from ledgerline.operators.skew import DEFAULT_HOT_ROWS, find_hot_keys, key_join, row_counts, spread
 from ledgerline.spec import CARD_VIEW, FLAT_COLUMNS, ViewSpec
 
 
@@ -67,16 +67,33 @@ def joined_view(
     table_of = {view.fact_alias: view.fact_table, **{e.alias: e.table for e in view.edges}}
     rel = {alias: tables[table_of[alias]].select([F.col(c).alias(_q(alias, c)) for c in cols]) for alias, cols in needed.items()}
 
+    # Row counts of all relations, in one job: they decide which sides may be
+    # broadcast and whether a relation is large enough to hold a hot key.
+    rows_of = row_counts(rel)
+    rel[view.fact_alias] = spread(rel[view.fact_alias])
+
+    def hot_keys_of(ref: str) -> list | None:
+        # Hot keys are counted on the referencing relation itself, before any join.
+        if hot_rows is None:
+            return None
+        alias, column = _split(ref)
+        return find_hot_keys(rel[alias], _q(alias, column), hot_rows, rows=rows_of[alias])
+
     first, rest = view.edges[0], view.edges[1:]
     if _split(first.ref)[0] == view.fact_alias and all(_split(e.ref)[0] != view.fact_alias for e in rest):
         dims = rel[first.alias]
         for e in rest:
-            dims = key_join(dims, rel[e.alias], _q(*_split(e.ref)), _q(e.alias, e.key), hot_rows=hot_rows)
-        return key_join(rel[view.fact_alias], dims, _q(*_split(first.ref)), _q(first.alias, first.key), hot_rows=hot_rows)
+            dims = key_join(
+                dims, rel[e.alias], _q(*_split(e.ref)), _q(e.alias, e.key), hot_rows=hot_rows, hot=hot_keys_of(e.ref), right_rows=rows_of[e.alias]
+            )
+        # Parent keys are primary keys, so the card view has at most as many rows as cards.
+        return key_join(
+            rel[view.fact_alias], dims, _q(*_split(first.ref)), _q(first.alias, first.key), hot_rows=hot_rows, hot=hot_keys_of(first.ref), right_rows=rows_of[first.alias]
+        )
 
     out = rel[view.fact_alias]
     for e in view.edges:
-        out = key_join(out, rel[e.alias], _q(*_split(e.ref)), _q(e.alias, e.key), hot_rows=hot_rows)
+        out = key_join(out, rel[e.alias], _q(*_split(e.ref)), _q(e.alias, e.key), hot_rows=hot_rows, hot=hot_keys_of(e.ref), right_rows=rows_of[e.alias])
     return out
 
 

@@ -5,36 +5,64 @@ can be dominated by a few keys: one corporate fleet card may carry a tenth of al
 transactions, and the design assumes a key may carry a third. A plain shuffle
 join sends every row of such a key to one task.
 
-``key_join`` splits the many side in two:
-
-* the *hot* keys, the ``max_hot_keys`` heaviest keys with at least ``hot_rows``
-  rows, found by a map-side-combined count. At most ``max_hot_keys`` keys, so
-  their parent rows have a proven size bound (parent keys are primary keys) and
-  are broadcast; the hot child rows are joined where they are read, with no
-  shuffle at all;
-* every other row, joined by an ordinary shuffle join, which adaptive execution
-  may still turn into a broadcast when the parent turns out small.
-
-The union of the two parts equals the plain join for every join type that keeps
-each left row's fate independent of other left rows (inner, left outer, left
-semi, left anti).
+``key_join`` first finds the *hot* keys of the many side: a count per key over
+the key column alone (map-side combined, so a hot key costs one row per task
+before the shuffle), keeping the ``max_hot_keys`` heaviest keys with at least
+``hot_rows`` rows. That list is bounded by ``max_hot_keys`` by construction, so
+it is collected, and the parent rows of those keys (parent keys are primary
+keys, so at most one row each) have a proven size bound and are broadcast:
+
+* rows with a hot key are joined where they are read, with no shuffle at all;
+* every other row goes through an ordinary shuffle join, which adaptive
+  execution may still turn into a broadcast when the parent turns out small.
+
+Without hot keys the plan is the plain join. The union of the two parts equals
+the plain join for every join type in which each left row's fate depends only on
+its own key (inner, left outer, left semi, left anti).
+
+Adaptive skew-join handling (``configure_session``) stays on as a second line:
+it splits oversized shuffle partitions at run time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 1_000
+# Parent sides up to this many rows are broadcast; larger ones are shuffled.
+DEFAULT_BROADCAST_ROWS = 2_000_000
 
-_HOT = "__hot_key"
+JOIN_TYPES = ("inner", "left", "left_outer", "left_semi", "left_anti")
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """The heaviest non-null keys of ``df`` with at least ``hot_rows`` rows, at most ``max_hot_keys``."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(_HOT)).count()
-    return counts.where(F.col("count") >= hot_rows).orderBy(F.col("count").desc(), F.col(_HOT)).limit(max_hot_keys).select(_HOT)
+def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several DataFrames in one job (for plain scans, from Parquet footers)."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n") for name, df in frames.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r.name: r.n for r in union.collect()}
+
+
+def find_hot_keys(
+    df: DataFrame,
+    key: str,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    rows: int | None = None,
+) -> list:
+    """The heaviest non-null keys with at least ``hot_rows`` rows, at most ``max_hot_keys`` of them.
+
+    A table with fewer than ``hot_rows`` rows (``rows``, counted when not given)
+    cannot hold a hot key, which settles it without a grouping.
+    """
+    if (df.count() if rows is None else rows) < hot_rows:
+        return []
+    counts = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull()).groupBy("k").count()
+    top = counts.where(F.col("count") >= hot_rows).orderBy(F.col("count").desc(), F.col("k")).limit(max_hot_keys)
+    return [r.k for r in top.collect()]
 
 
 def key_join(
@@ -45,24 +73,66 @@ def key_join(
     how: str = "inner",
     hot_rows: int | None = DEFAULT_HOT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    hot: list | None = None,
+    right_rows: int | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``left`` (many side) to ``right`` (keyed side) on ``left_key = right_key``.
 
-    Column names of the two sides must not clash. ``hot_rows=None`` turns the
-    hot-key split off and gives a plain join.
+    Column names of the two sides must not clash. ``hot`` gives the hot keys when
+    they are already known (for example, counted on a base table); otherwise they
+    are counted on ``left``. ``hot_rows=None`` turns the split off.
+
+    ``right_rows`` is a checked upper bound on the rows of ``right``. Within
+    ``broadcast_rows`` the whole right side is broadcast; beyond it (or unknown)
+    the join shuffles both sides and builds its hash table from the right side,
+    so the many side is never the one broadcast.
     """
-    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+    if how not in JOIN_TYPES:
         raise ValueError(f"unsupported join type {how}")
 
     def plain(lhs: DataFrame, rhs: DataFrame) -> DataFrame:
+        if right_rows is not None and right_rows <= broadcast_rows:
+            rhs = F.broadcast(rhs)
+        elif right_rows is not None:
+            rhs = rhs.hint("shuffle_hash")
         return lhs.join(rhs, lhs[left_key] == rhs[right_key], how)
 
     if hot_rows is None:
         return plain(left, right)
+    if hot is None:
+        hot = find_hot_keys(left, left_key, hot_rows, max_hot_keys)
+    if not hot:
+        return plain(left, right)
 
-    hot = F.broadcast(hot_keys(left, left_key, hot_rows, max_hot_keys))
-    left_hot = left.join(hot, left[left_key] == hot[_HOT], "left_semi")
-    left_cold = left.join(hot, left[left_key] == hot[_HOT], "left_anti")
-    right_hot = right.join(hot, right[right_key] == hot[_HOT], "left_semi")
+    lk = F.col(left_key)
+    left_hot = left.where(lk.isin(hot))
+    left_cold = left.where(lk.isNull() | ~lk.isin(hot))
+    right_hot = right.where(F.col(right_key).isin(hot))
     hot_part = left_hot.join(F.broadcast(right_hot), left_hot[left_key] == right_hot[right_key], how)
     return hot_part.unionByName(plain(left_cold, right))
+
+
+SESSION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}
+
+
+def configure_session(spark: SparkSession) -> None:
+    """Turn on adaptive execution and its skew-join splitting for this session."""
+    for key, value in SESSION_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's parallelism when the input has fewer partitions.
+
+    A small extract can sit in one Parquet row group, which Spark reads in one
+    task, and every narrow step after it (joins against broadcast parents,
+    rendering) would stay in that task. Large inputs have at least as many
+    splits as cores and are left as they are, so this never adds a shuffle there.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from ledgerline.functions.text import null_if_token, strip_whitespace
 from ledgerline.operators.scan import block_of
 from ledgerline.operators.skew import DEFAULT_HOT_ROWS, key_join
+from ledgerline.session import ensure_checkpoint_dir
 
 DEFAULT_BLOCK_LINES = 1 << 16
 
@@ -177,6 +178,17 @@ def records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFra
     return out.withColumn("fields", _split(F.col("text")))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's shared checkpoint folder and cut its lineage.
+
+    The parsed records feed several aggregations and the hot-file count; reading
+    them back from a reliable checkpoint parses each line once, and a lost
+    executor costs a re-read, not a re-parse.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def headers(recs: DataFrame) -> DataFrame:
     """Per file: the header record's number, its raw field texts and the stripped names."""
     h = recs.groupBy("file_name").agg(F.min_by("fields", "record_no").alias("raw_names"), F.min("record_no").alias("header_no"))
@@ -198,7 +210,7 @@ def body_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES, hot_r
     equals the header's). The join to the header goes through ``key_join``, so one
     very large file does not gather in one task.
     """
-    recs = records(lines, block_lines)
+    recs = checkpointed(records(lines, block_lines))
     h = headers(recs)
     hh = h.select(F.col("file_name").alias("_hf"), "names", "header_no")
     body = key_join(recs, hh, "file_name", "_hf", hot_rows=hot_rows).where(F.col("record_no") > F.col("header_no"))

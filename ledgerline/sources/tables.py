@@ -40,7 +40,8 @@ class ParquetSource:
         return self.path(table)[:-1] + "[t]"
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        return conform_schema(self.raw(spark, spec.name), spec.schema)
+        """The table read with its declared schema (no schema inference from file footers)."""
+        return conform_schema(spark.read.schema(spec.schema).parquet(self.path(spec.name)), spec.schema)
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,6 @@
-import os
-from collections import Counter
-from pathlib import Path
-
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
-
-DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
+from support import DATA_ROOT
 
 
 @pytest.fixture(scope="session")
@@ -36,27 +30,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(DATA_ROOT / "odd")
-
-
-def duck(folder: str, sql: str) -> list[tuple]:
-    """Run SQL in DuckDB with every Parquet table of ``folder`` registered as a view."""
-    con = duckdb.connect()
-    for p in sorted(Path(folder).glob("*.parquet")):
-        con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
-    return [tuple(r) for r in con.execute(sql).fetchall()]
-
-
-def rows(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
-
-
-def same_multiset(a: list[tuple], b: list[tuple]) -> bool:
-    return Counter(a) == Counter(b)
-
-
-def assert_same_multiset(actual: list[tuple], expected: list[tuple]) -> None:
-    ca, ce = Counter(actual), Counter(expected)
-    if ca != ce:
-        missing = list((ce - ca).items())[:5]
-        extra = list((ca - ce).items())[:5]
-        raise AssertionError(f"{len(actual)} vs {len(expected)} rows; missing {missing}; extra {extra}")

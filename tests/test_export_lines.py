@@ -3,7 +3,7 @@
 from collections import Counter
 
 import pytest
-from conftest import DATA_ROOT
+from support import DATA_ROOT
 
 from ledgerline.sources import export_lines as el
 

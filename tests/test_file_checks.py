@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 import pytest
-from conftest import DATA_ROOT
+from support import DATA_ROOT
 from test_export_lines import sequential_records
 
 from ledgerline.functions.text import NULL_TOKENS

@@ -1,7 +1,7 @@
 from pathlib import Path
 
 import pytest
-from conftest import assert_same_multiset, duck, rows
+from support import assert_same_multiset, duck, rows
 
 from ledgerline.operators import flatten as flat_ops
 from ledgerline.plans import queries as q

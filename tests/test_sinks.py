@@ -6,7 +6,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
-from conftest import rows
+from support import rows
 
 from ledgerline.plans import export_job
 from ledgerline.plans import queries as q

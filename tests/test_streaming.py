@@ -6,7 +6,7 @@ import os
 import shutil
 
 import pytest
-from conftest import rows
+from support import rows
 
 from ledgerline.plans import queries as q
 from ledgerline.sources.tables import read_change_feed, read_source_table, read_source_tables
