@@ -14,7 +14,6 @@ guard against the types that would render differently:
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 

@@ -120,6 +120,10 @@ def flatten(tables: dict[str, DataFrame], view: ViewSpec = CARD_VIEW, hot_rows:
 # Hop-by-hop views of the card model, for inspecting each join on its own.
 
 
+def _hot(df: DataFrame, key: str, hot_rows: int | None, rows: int) -> list | None:
+    return None if hot_rows is None else find_hot_keys(df, key, hot_rows, rows=rows)
+
+
 def transaction_card(movimento: DataFrame, cartao: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Each transaction joined to its card; null or unknown cards drop out."""
     m = movimento.select(
@@ -129,7 +133,9 @@ def transaction_card(movimento: DataFrame, cartao: DataFrame, hot_rows: int | No
         "data_movimento",
     )
     ct = cartao.select(F.col("id").alias("id_cartao"), "id_conta", "id_associado", "num_cartao")
-    j = key_join(m, ct, "m_id_cartao", "id_cartao", hot_rows=hot_rows)
+    rows = row_counts({"m": m, "ct": ct})
+    m = spread(m)
+    j = key_join(m, ct, "m_id_cartao", "id_cartao", hot_rows=hot_rows, right_rows=rows["ct"], hot=_hot(m, "m_id_cartao", hot_rows, rows["m"]))
     return j.select("movimento_id", "id_cartao", "id_conta", "id_associado", "vlr_transacao", "data_movimento", "num_cartao")
 
 
@@ -145,9 +151,11 @@ def card_account(movimento: DataFrame, cartao: DataFrame, conta: DataFrame, hot_
         F.col("data_criacao").alias("data_criacao_conta"),
         F.col("id_associado").alias("owner_id"),
     )
-    cards = key_join(ct, c, "id_conta", "c_id", hot_rows=hot_rows)
     m = movimento.select(F.col("id").alias("movimento_id"), F.col("id_cartao").alias("m_id_cartao"))
-    j = key_join(m, cards, "m_id_cartao", "id_cartao", hot_rows=hot_rows)
+    rows = row_counts({"m": m, "ct": ct, "c": c})
+    cards = key_join(ct, c, "id_conta", "c_id", hot_rows=hot_rows, right_rows=rows["c"], hot=_hot(ct, "id_conta", hot_rows, rows["ct"]))
+    m = spread(m)
+    j = key_join(m, cards, "m_id_cartao", "id_cartao", hot_rows=hot_rows, right_rows=rows["ct"], hot=_hot(m, "m_id_cartao", hot_rows, rows["m"]))
     return j.select("movimento_id", "id_cartao", "id_conta", "tipo", "data_criacao_conta", "owner_id", "card_holder_id")
 
 
@@ -162,10 +170,12 @@ def card_holder(
     ct = cartao.select(F.col("id").alias("id_cartao"), "id_conta", F.col("id_associado").alias("card_holder_id"))
     c = conta.select(F.col("id").alias("c_id"), F.col("id_associado").alias("owner_id"))
     a = associado.select(F.col("id").alias("holder_id"), "nome", "sobrenome", "idade")
-    cards = key_join(ct, c, "id_conta", "c_id", hot_rows=hot_rows)
-    cards = key_join(cards, a, "card_holder_id", "holder_id", hot_rows=hot_rows)
     m = movimento.select(F.col("id").alias("movimento_id"), F.col("id_cartao").alias("m_id_cartao"))
-    j = key_join(m, cards, "m_id_cartao", "id_cartao", hot_rows=hot_rows)
+    rows = row_counts({"m": m, "ct": ct, "c": c, "a": a})
+    cards = key_join(ct, c, "id_conta", "c_id", hot_rows=hot_rows, right_rows=rows["c"], hot=_hot(ct, "id_conta", hot_rows, rows["ct"]))
+    cards = key_join(cards, a, "card_holder_id", "holder_id", hot_rows=hot_rows, right_rows=rows["a"], hot=_hot(ct, "card_holder_id", hot_rows, rows["ct"]))
+    m = spread(m)
+    j = key_join(m, cards, "m_id_cartao", "id_cartao", hot_rows=hot_rows, right_rows=rows["ct"], hot=_hot(m, "m_id_cartao", hot_rows, rows["m"]))
     return j.select("movimento_id", "id_cartao", "holder_id", "owner_id", "nome", "sobrenome", "idade")
 
 

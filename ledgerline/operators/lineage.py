@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import is_blank, to_number
-from ledgerline.operators.report import count_where, union_all, unpivot
+from ledgerline.operators.report import unpivot
 from ledgerline.operators.skew import DEFAULT_HOT_ROWS, key_join
 
 
@@ -71,13 +71,6 @@ def duplicate_row_groups(flat: DataFrame) -> DataFrame:
     return counts.where(F.col("copies") > 1)
 
 
-def duplicate_violations(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per ``keys`` group: the number of rows in groups of two or more equal rows."""
-    value_cols = [c for c in df.columns if c not in keys]
-    counts = df.groupBy(*keys, *value_cols).count()
-    return counts.groupBy(*keys).agg(F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0)).cast("long").alias("v"))
-
-
 REQUIRED_COLUMNS = ("numero_cartao", "data_movimento", "vlr_transacao_movimento", "tipo_conta")
 NUMERIC_COLUMNS = ("idade_associado", "vlr_transacao_movimento")
 
@@ -85,22 +78,30 @@ NUMERIC_COLUMNS = ("idade_associado", "vlr_transacao_movimento")
 def flat_view_checks(flat: DataFrame) -> DataFrame:
     """The export's row checks run on the flat view itself, without a CSV round trip.
 
-    Non-empty, required, numeric and minimum-age share one aggregation; duplicates
-    need their own grouping of full rows.
+    One grouping of full rows (map-side combined, so exact repeats shrink before
+    the shuffle) carries every rule: each group's size weights its row-level
+    verdicts, and groups of two or more are the duplicates. The flat view is
+    computed once.
     """
-    exprs = [F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).alias("not_empty")]
+    groups = flat.groupBy(*flat.columns).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
+
+    def weighted(cond):
+        return F.sum(F.when(cond, n).otherwise(0)).cast("long")
+
+    exprs = [F.when(F.coalesce(F.sum(n), F.lit(0)) == 0, 1).otherwise(0).alias("not_empty")]
     items = [("not_empty", "rows", "not_empty")]
     for c in REQUIRED_COLUMNS:
-        exprs.append(count_where(is_blank(F.col(c))).alias(f"req_{c}"))
+        exprs.append(weighted(is_blank(F.col(c))).alias(f"req_{c}"))
         items.append(("required", c, f"req_{c}"))
     for c in NUMERIC_COLUMNS:
-        exprs.append(count_where(to_number(F.col(c)).isNull()).alias(f"num_{c}"))
+        exprs.append(weighted(to_number(F.col(c)).isNull()).alias(f"num_{c}"))
         items.append(("numeric", c, f"num_{c}"))
-    exprs.append(count_where(to_number(F.col("idade_associado")) < 0).alias("min_age"))
+    exprs.append(weighted(to_number(F.col("idade_associado")) < 0).alias("min_age"))
     items.append(("min", "idade_associado", "min_age"))
-    row_rules = unpivot(flat.agg(*exprs), items)
-    dups = unpivot(duplicate_violations(flat), [("no_duplicates", "rows", "v")])
-    return union_all([row_rules, dups])
+    exprs.append(weighted(n > 1).alias("dups"))
+    items.append(("no_duplicates", "rows", "dups"))
+    return unpivot(groups.agg(*exprs), items)
 
 
 def run_metrics_from_keys(

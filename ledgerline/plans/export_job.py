@@ -36,6 +36,13 @@ def run_export(spark: SparkSession, source: Source | str, target: str, cap: int
     return publish(spark, flatten(tables), target, cap, dialect)
 
 
+def run_export_rows(spark: SparkSession, source: Source | str, target: str, cap: int = 1, dialect: CsvDialect = DEFAULT) -> DataFrame:
+    """Run the export and return the rows it wrote, i.e. the flat view that went to the file."""
+    flat = flatten(read_source_tables(spark, source))
+    publish(spark, flat, target, cap, dialect)
+    return flat
+
+
 def publish(spark: SparkSession, flat: DataFrame, target: str, cap: int = 1, dialect: CsvDialect = DEFAULT) -> str:
     if cap < 1:
         raise ValueError("the file cap must be at least 1")

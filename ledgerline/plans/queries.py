@@ -328,10 +328,9 @@ def csv_roundtrip_rfc4180(spark: SparkSession, source: Source | str, target: str
 
 
 def flat_export_job(spark: SparkSession, source: Source | str, target: str | None = None, cap: int = 1) -> DataFrame:
-    """The full-refresh export job; returns the rows of the published export."""
+    """The full-refresh export job; returns the rows it wrote (the flat view)."""
     target = target or f"{new_work_path(spark, 'export')}/movimento_flat.csv"
-    export_job.run_export(spark, source, target, cap)
-    return csv_sink.read_csv(spark, target, csv_sink.DEFAULT, list(FLAT_COLUMNS))
+    return export_job.run_export_rows(spark, source, target, cap)
 
 
 def gated_flat_export(spark: SparkSession, source: Source | str, target: str | None = None) -> DataFrame:

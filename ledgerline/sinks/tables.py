@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import ensure_checkpoint_dir
+
 
 def write_quarantine(annotated: DataFrame, folder: str) -> tuple[str, str]:
     """Write clean rows and quarantined rows (with reasons) as two Parquet tables.
 
-    The annotated rows are computed once per table write; both writes replace what
+    The annotated rows are materialised once with a reliable checkpoint in the
+    shared folder, and both tables are written from it; both writes replace what
     their folder held, so a rerun gives the same two tables.
     """
     clean_path, quarantine_path = f"{folder}/clean", f"{folder}/quarantine"
+    ensure_checkpoint_dir(annotated.sparkSession)
+    annotated = annotated.checkpoint(eager=True)
     annotated.where(~F.col("quarantined")).drop("reasons", "quarantined").write.mode("overwrite").parquet(clean_path)
     annotated.where(F.col("quarantined")).drop("quarantined").write.mode("overwrite").parquet(quarantine_path)
     return clean_path, quarantine_path

@@ -87,10 +87,13 @@ def test_rfc4180_round_trip_keeps_values(spark, sf0001, flat_rows, tmp_path):
 
 def test_flat_export_job(spark, sf0001, flat_rows, tmp_path):
     target = str(tmp_path / "job" / "movimento_flat.csv")
-    got = rows(q.flat_export_job(spark, sf0001, target))
-    assert Counter(got) == default_readback(flat_rows)
-    rerun = rows(q.flat_export_job(spark, sf0001, target))
-    assert Counter(rerun) == Counter(got)
+    written = rows(q.flat_export_job(spark, sf0001, target))
+    assert Counter(written) == Counter(flat_rows)
+    published = rows(csv_sink.read_csv(spark, target))
+    assert Counter(published) == default_readback(flat_rows)
+    q.flat_export_job(spark, sf0001, target)
+    assert Counter(rows(csv_sink.read_csv(spark, target))) == Counter(published)
+    assert os.listdir(tmp_path / "job") == ["movimento_flat.csv"]
 
 
 def test_partitioned_parquet_export_replaces_only_written_months(spark, sf0001, flat_rows, tmp_path):
