@@ -132,3 +132,47 @@ def test_conform_types_counts_bad_values(spark, case):
     ]
     rows = df.collect()
     assert rows and all(r.bad >= 0 for r in rows)
+
+
+def _typed(name, v):
+    """Plain-Python typing of one exported value (None when it does not conform)."""
+    import datetime as dt
+    from decimal import Decimal
+
+    if v is None:
+        return None
+    if name == "idade_associado":
+        return int(v) if re.fullmatch(r"-?[0-9]+", v) and -(2**31) <= int(v) < 2**31 else None
+    if name == "vlr_transacao_movimento":
+        return Decimal(v).quantize(Decimal("0.01")) if re.fullmatch(r"-?[0-9]{1,8}(\.[0-9]{1,2})?", v) else None
+    if name == "numero_cartao":
+        return int(v) if re.fullmatch(r"[0-9]+", v) and int(v) < 2**63 else None
+    if name in ("data_movimento", "data_criacao_cartao", "data_criacao_conta"):
+        m = re.fullmatch(r"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,6}))?", v)
+        if not m:
+            return None
+        try:
+            base = dt.datetime.strptime(m.group(1), "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None
+        return base.replace(microsecond=int((m.group(2) or "0").ljust(6, "0")))
+    return v
+
+
+def test_conform_types_matches_plain_typing(spark, case):
+    folder, _ = case
+    lines = spark.read.parquet(f"{folder}/flat_export_lines.parquet").collect()
+    want = []
+    for f, recs in parsed_files(lines).items():
+        names = [n.strip() for n in recs[0][2]]
+        if names != list(FLAT_COLUMNS):
+            continue
+        for record_no, _, fields in recs[1:]:
+            if len(fields) != len(names):
+                continue
+            vals = [None if v in NULL_TOKENS else v for v in fields]
+            typed = [_typed(n, v) for n, v in zip(names, vals)]
+            bad = sum(v is not None and t is None for v, t in zip(vals, typed))
+            want.append((f, record_no, *typed, bad))
+    got = [tuple(r) for r in q.conform_types(spark, folder).collect()]
+    assert Counter(got) == Counter(want)
