@@ -131,11 +131,14 @@ def annotate_transactions(movimento: DataFrame, cartao: DataFrame, hot_rows: int
     return out.withColumn("quarantined", F.size("reasons") > 0)
 
 
-def column_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+def column_profile(tables: dict[str, DataFrame], rsd: float = 0.0125) -> DataFrame:
     """Per table and column: rows, nulls, approximate distinct count, min and max as text.
 
     One aggregation per table computes every column's figures; min and max compare
     typed values (text by code point) and are rendered as the flat export renders them.
+    Distinct counts are HyperLogLog++ sketches, merged map-side; ``rsd=0.0125``
+    (precision 13, relative standard error about 1.2%) keeps a 5% error bound more
+    than four standard errors away.
     """
     frames = []
     for spec in SOURCE_TABLES:

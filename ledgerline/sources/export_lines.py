@@ -140,6 +140,9 @@ def line_states(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Dat
     t = t.withColumn("_start0", F.lag("_end0", 1, False).over(w)).withColumn("_start1", F.lag("_end1", 1, True).over(w))
     t = t.withColumn("_lrs0", F.max(F.when(~F.col("_start0"), F.col("line_no"))).over(incl))
     t = t.withColumn("_lrs1", F.max(F.when(~F.col("_start1"), F.col("line_no"))).over(incl))
+    # The block summaries and every later step read these per-line results; the
+    # checkpoint computes them (and the Arrow helper) once.
+    t = checkpointed(t.drop("_lc"))
 
     blocks = t.groupBy("file_name", "_blk").agg(
         F.max_by("_end0", "line_no").alias("g0"),
