@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import is_blank, to_number
 from ledgerline.operators.report import unpivot
 from ledgerline.operators.skew import DEFAULT_HOT_ROWS, key_join
+from ledgerline.spec import FLAT_COLUMNS
 
 
 def card_paths(cartao: DataFrame, conta: DataFrame, associado: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
@@ -83,25 +84,49 @@ def flat_view_checks(flat: DataFrame) -> DataFrame:
     verdicts, and groups of two or more are the duplicates. The flat view is
     computed once.
     """
-    groups = flat.groupBy(*flat.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return unpivot(*_row_rules(flat))
+
+
+def frame_checks(df: DataFrame, expected: tuple[str, ...] = FLAT_COLUMNS) -> DataFrame:
+    """The export's whole test suite on an all-text DataFrame read from exported CSV.
+
+    The column contract compares names by position without reading data; the row
+    rules are those of ``flat_view_checks``, where a column missing from the frame
+    counts every row as failing it (except the minimum age, which then has none).
+    """
+    names = list(df.columns)
+    width = max(len(names), len(expected))
+    padded = names + [None] * (width - len(names))
+    wanted = list(expected) + [None] * (width - len(expected))
+    differing = sum(a != b for a, b in zip(padded, wanted))
+    agg, items = _row_rules(df)
+    agg = agg.withColumn("columns", F.lit(differing))
+    return unpivot(agg, [("columns", "header", "columns"), *items])
+
+
+def _row_rules(df: DataFrame) -> tuple[DataFrame, list[tuple[str, str, str]]]:
+    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
+    present = set(df.columns)
 
     def weighted(cond):
         return F.sum(F.when(cond, n).otherwise(0)).cast("long")
 
-    exprs = [F.when(F.coalesce(F.sum(n), F.lit(0)) == 0, 1).otherwise(0).alias("not_empty")]
+    total = F.coalesce(F.sum(n), F.lit(0)).cast("long")
+    exprs = [F.when(total == 0, 1).otherwise(0).alias("not_empty")]
     items = [("not_empty", "rows", "not_empty")]
     for c in REQUIRED_COLUMNS:
-        exprs.append(weighted(is_blank(F.col(c))).alias(f"req_{c}"))
+        exprs.append((weighted(is_blank(F.col(c))) if c in present else total).alias(f"req_{c}"))
         items.append(("required", c, f"req_{c}"))
     for c in NUMERIC_COLUMNS:
-        exprs.append(weighted(to_number(F.col(c)).isNull()).alias(f"num_{c}"))
+        exprs.append((weighted(to_number(F.col(c)).isNull()) if c in present else total).alias(f"num_{c}"))
         items.append(("numeric", c, f"num_{c}"))
-    exprs.append(weighted(to_number(F.col("idade_associado")) < 0).alias("min_age"))
+    min_age = weighted(to_number(F.col("idade_associado")) < 0) if "idade_associado" in present else F.lit(0).cast("long")
+    exprs.append(min_age.alias("min_age"))
     items.append(("min", "idade_associado", "min_age"))
     exprs.append(weighted(n > 1).alias("dups"))
     items.append(("no_duplicates", "rows", "dups"))
-    return unpivot(groups.agg(*exprs), items)
+    return groups.agg(*exprs), items
 
 
 def run_metrics_from_keys(

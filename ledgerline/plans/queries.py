@@ -23,7 +23,7 @@ from ledgerline.session import new_work_path
 from ledgerline.sinks import csv as csv_sink
 from ledgerline.sinks import parquet as parquet_sink
 from ledgerline.sinks.tables import read_quarantine, write_quarantine
-from ledgerline.sources import export_lines
+from ledgerline.sources import csv_files, export_lines
 from ledgerline.sources.tables import Source, as_source, read_change_feed, read_export_lines, read_source_table, read_source_tables
 from ledgerline.spec import FLAT_COLUMNS
 from ledgerline.streaming import cdc_stream
@@ -369,3 +369,10 @@ def cdc_stream_flatten(spark: SparkSession, source: Source | str, target: str |
     feed = cdc_stream.read_feed_stream(spark, as_source(source).stream_path("movimento_cdc"), max_files_per_trigger)
     cdc_stream.insert_stream(feed, _tables(spark, source), f"{folder}/sink", f"{folder}/checkpoint")
     return cdc_stream.appended_rows(spark, f"{folder}/sink")
+
+
+def export_file_checks(spark: SparkSession, source: Source | str, target_file: str | None = None) -> DataFrame:
+    """Publish the flat export as one CSV file, read it back as text and run the export's test suite on it."""
+    target = target_file or f"{new_work_path(spark, 'checked_export')}/movimento_flat.csv"
+    csv_sink.export_single_csv(spark, flatten_transactions(spark, source), target)
+    return lineage.frame_checks(csv_files.read_text_csv(spark, target))

@@ -192,3 +192,33 @@ def test_export_job_command_line(spark, sf0001, flat_rows, tmp_path):
     args = export_job._parse_args(["--parquet-source", sf0001, "--target", target])
     export_job.run_export(spark, args.parquet_source, args.target, args.cap)
     assert Counter(rows(csv_sink.read_csv(spark, target))) == default_readback(flat_rows)
+
+
+def test_read_text_csv_strips_names_and_reads_tokens_as_null(spark, tmp_path):
+    # Made-up CSV text for the test: padded header names and missing-value tokens.
+    path = tmp_path / "f.csv"
+    path.write_text(" a ,b,c\nNA,x,\n1,  y ,NULL\n", encoding="utf-8")
+    df = __import__("ledgerline.sources.csv_files", fromlist=["read_text_csv"]).read_text_csv(spark, str(path))
+    assert df.columns == ["a", "b", "c"]
+    assert sorted(rows(df), key=str) == sorted([(None, "x", None), ("1", "y", None)], key=str)
+
+
+def test_export_file_checks_agree_with_flat_view_checks(spark, sf0001, tmp_path):
+    file_report = {(r.rule, r.subject): r.violations for r in q.export_file_checks(spark, sf0001, str(tmp_path / "c" / "f.csv")).collect()}
+    assert file_report.pop(("columns", "header")) == 0
+    assert file_report.keys() == {(r.rule, r.subject) for r in q.flat_view_checks(spark, sf0001).collect()}
+    assert file_report[("not_empty", "rows")] == 0
+
+
+def test_frame_checks_on_a_wrong_header(spark):
+    from ledgerline.operators.lineage import frame_checks
+    from ledgerline.spec import FLAT_COLUMNS
+
+    # Made-up rows for the test: two columns swapped, the last column missing.
+    names = list(FLAT_COLUMNS[:-1])
+    names[5], names[6] = names[6], names[5]
+    row = tuple("x" for _ in names)
+    report = {(r.rule, r.subject): r.violations for r in frame_checks(spark.createDataFrame([row, row], names)).collect()}
+    assert report[("columns", "header")] == 3
+    assert report[("no_duplicates", "rows")] == 2
+    assert report[("numeric", "idade_associado")] == 2
