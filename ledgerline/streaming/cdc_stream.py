@@ -11,7 +11,9 @@ repeats output: the replay rewrites the same folder.
 each batch appends its distinct changes to a change log, and reading the table
 applies the log to the base extract (per id the highest lsn wins). A change
 older than one already applied to its id, or delivered twice, therefore changes
-nothing, whatever the batch boundaries or arrival order.
+nothing, whatever the batch boundaries or arrival order. ``compact`` folds the
+log into one row per id (deletes kept as tombstones, lsns kept), so reads apply
+only the folded state and the batches that came after it.
 
 ``insert_stream`` takes the inserts, each lsn once (the state store remembers the
 lsns seen, across batches and restarts), joins them to the static card, account
@@ -22,8 +24,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerline.operators.cdc import TABLE_COLUMNS, VALID_OPS, merge_changes
+from ledgerline.operators.cdc import TABLE_COLUMNS, VALID_OPS, latest_changes, merge_changes
 from ledgerline.operators.flatten import flatten_carrying
 from ledgerline.session import HadoopFS
 from ledgerline.spec import MOVIMENTO_CDC_SCHEMA
@@ -54,13 +57,84 @@ def upsert_stream(feed: DataFrame, target: str, checkpoint: str, available_now:
     return _run(writer, available_now)
 
 
+# The change log as stored: the feed's columns plus the batch folder it came from.
+_LOG_SCHEMA = T.StructType([*MOVIMENTO_CDC_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+
+
+def _batch_ids(fs: HadoopFS, folder: str) -> list[int]:
+    if not fs.exists(folder):
+        return []
+    return sorted(int(n.split("=", 1)[1]) for n in fs.list_names(folder) if n.startswith("batch_id="))
+
+
+def _compacted_upto(fs: HadoopFS, target: str) -> int | None:
+    folder = f"{target}/compacted"
+    if not fs.exists(folder):
+        return None
+    done = [int(n.split("=", 1)[1]) for n in fs.list_names(folder) if n.startswith("upto=")]
+    return max(done) if done else None
+
+
+def _pending_changes(spark: SparkSession, target: str) -> DataFrame | None:
+    """The compacted state (latest change per id) plus the log batches after it."""
+    fs = HadoopFS(spark, target)
+    cols = MOVIMENTO_CDC_SCHEMA.fieldNames()
+    upto = _compacted_upto(fs, target)
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.schema(MOVIMENTO_CDC_SCHEMA).parquet(f"{target}/compacted/upto={upto}").select(*cols))
+    if any(b > (upto if upto is not None else -1) for b in _batch_ids(fs, f"{target}/changes")):
+        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{target}/changes")
+        if upto is not None:
+            log = log.where(F.col("batch_id") > upto)
+        parts.append(log.select(*cols))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def current_table(spark: SparkSession, base: DataFrame, target: str) -> DataFrame:
-    """The transaction table now: the base extract with the change log applied."""
-    log = f"{target}/changes"
-    if not HadoopFS(spark, log).exists(log):
+    """The transaction table now: the base extract with the compacted state and later log batches applied."""
+    changes = _pending_changes(spark, target)
+    if changes is None:
         return base.select(*TABLE_COLUMNS)
-    changes = spark.read.schema(MOVIMENTO_CDC_SCHEMA).parquet(log)
-    return merge_changes(base, changes.select(*MOVIMENTO_CDC_SCHEMA.fieldNames()))
+    return merge_changes(base, changes)
+
+
+def compact(spark: SparkSession, target: str) -> int | None:
+    """Fold the change log up to its newest batch into one row per id (deletes kept as tombstones).
+
+    The folded state keeps each id's deciding lsn, so a late change with a lower
+    lsn still changes nothing. It is written to a staging folder and renamed into
+    place, so readers see either the old or the new state; the log batches stay
+    (they are the stream's output) and reads skip those already folded. Returns
+    the batch id folded up to, or None when there is nothing to fold.
+    """
+    fs = HadoopFS(spark, target)
+    batches = _batch_ids(fs, f"{target}/changes")
+    upto = _compacted_upto(fs, target)
+    if not batches or (upto is not None and batches[-1] <= upto):
+        return upto
+    newest = batches[-1]
+    state = latest_changes(_pending_changes_upto(spark, target, upto, newest))
+    staging = f"{target}/compacted/.staging-upto={newest}"
+    state.select(*MOVIMENTO_CDC_SCHEMA.fieldNames()).write.mode("overwrite").parquet(staging)
+    if not fs.rename(staging, f"{target}/compacted/upto={newest}"):
+        raise OSError("could not publish the compacted change state")
+    return newest
+
+
+def _pending_changes_upto(spark: SparkSession, target: str, upto: int | None, newest: int) -> DataFrame:
+    cols = MOVIMENTO_CDC_SCHEMA.fieldNames()
+    log = spark.read.schema(_LOG_SCHEMA).parquet(f"{target}/changes").where(F.col("batch_id") <= newest)
+    if upto is None:
+        return log.select(*cols)
+    log = log.where(F.col("batch_id") > upto)
+    state = spark.read.schema(MOVIMENTO_CDC_SCHEMA).parquet(f"{target}/compacted/upto={upto}")
+    return state.select(*cols).unionByName(log.select(*cols))
 
 
 def insert_stream(feed: DataFrame, tables: dict[str, DataFrame], target: str, checkpoint: str, available_now: bool = True):

@@ -68,3 +68,21 @@ def test_insert_stream_survives_restarts(spark, sf0001, tmp_path):
 def test_stream_queries_match_batch(spark, sf0001, tmp_path):
     got = rows(q.cdc_stream_upsert(spark, sf0001, str(tmp_path / "u")))
     assert Counter(got) == Counter(rows(q.cdc_merge_transactions(spark, sf0001)))
+
+
+def test_compaction_keeps_the_current_table(spark, sf0001, tmp_path):
+    chunks = _feed_chunks(spark, sf0001, 4, reverse=True)
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    target, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    base = read_source_table(spark, sf0001, "movimento")
+    expected = Counter(rows(q.cdc_merge_transactions(spark, sf0001)))
+    for i in range(4):
+        _write_chunk(spark, chunks[i], str(incoming / f"chunk-{i:03d}.parquet"), tmp_path)
+        feed = cdc_stream.read_feed_stream(spark, str(incoming), max_files_per_trigger=1)
+        cdc_stream.upsert_stream(feed, target, checkpoint)
+        if i in (1, 2):
+            assert cdc_stream.compact(spark, target) is not None
+    assert Counter(rows(cdc_stream.current_table(spark, base, target))) == expected
+    cdc_stream.compact(spark, target)
+    assert Counter(rows(cdc_stream.current_table(spark, base, target))) == expected
