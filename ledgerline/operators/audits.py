@@ -166,3 +166,31 @@ def column_profile(tables: dict[str, DataFrame], rsd: float = 0.0125) -> DataFra
         frames.append(agg.select(F.lit(spec.name).alias("table_name"), F.col("_rows").cast("long").alias("rows"), F.inline(F.array(*structs))))
     out = union_all(frames)
     return out.select("table_name", "column_name", "rows", "nulls", "distinct_approx", "min_value", "max_value")
+
+
+def conform(df: DataFrame, spec) -> DataFrame:
+    """``df`` with every declared column converted to its declared type; values that do not fit become null.
+
+    For sources that arrive as text (CSV landings, text columns over JDBC): integers
+    must be in range, decimals must fit their precision and scale, timestamps must
+    be real dates and times.
+    """
+    return df.select([F.col(c.name).try_cast(c.dtype).alias(c.name) for c in spec.columns])
+
+
+def type_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: non-null values that do not convert to the declared type.
+
+    One aggregation per table; text columns never fail here (their limit is the
+    length rule).
+    """
+    frames = []
+    for spec in SOURCE_TABLES:
+        df = tables[spec.name]
+        exprs, items = [], []
+        for c in spec.columns:
+            alias = f"type_{c.name}"
+            exprs.append(count_where(F.col(c.name).isNotNull() & F.col(c.name).try_cast(c.dtype).isNull()).alias(alias))
+            items.append(("type", f"{spec.name}.{c.name}", alias))
+        frames.append(unpivot(df.agg(*exprs), items))
+    return union_all(frames)

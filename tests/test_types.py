@@ -1,0 +1,36 @@
+"""Declared-type conformance of sources that arrive as text."""
+
+from support import DATA_ROOT
+
+from ledgerline.operators import audits
+from ledgerline.sources.tables import read_source_tables
+from ledgerline.spec import MOVIMENTO, SOURCE_TABLES
+
+
+def _as_text(df):
+    return df.select([df[c].cast("string").alias(c) for c in df.columns])
+
+
+def test_typed_sources_conform(spark):
+    tables = read_source_tables(spark, str(DATA_ROOT / "sf0.001"))
+    report = audits.type_report({k: _as_text(v) for k, v in tables.items()}).collect()
+    assert len(report) == sum(len(t.columns) for t in SOURCE_TABLES)
+    assert all(r.violations == 0 and r.passed for r in report)
+
+
+def test_text_values_that_do_not_fit(spark):
+    # Made-up text rows for the test: an id out of range, an amount too wide, an impossible date.
+    rows = [
+        ("1", "7.50", "ok", "2021-05-06 07:08:00.12", "10"),
+        ("99999999999999999999", "123456789.00", None, "2024-02-30 10:00:00", "x"),
+        (None, None, "", None, None),
+    ]
+    movimento = spark.createDataFrame(rows, "id string, vlr_transacao string, des_transacao string, data_movimento string, id_cartao string")
+    conformed = audits.conform(movimento, MOVIMENTO).collect()
+    assert conformed[0].id == 1 and str(conformed[0].vlr_transacao) == "7.50" and conformed[0].data_movimento.microsecond == 120000
+    assert conformed[1].id is None and conformed[1].vlr_transacao is None and conformed[1].data_movimento is None and conformed[1].id_cartao is None
+    tables = read_source_tables(spark, str(DATA_ROOT / "sf0.001"))
+    tables = {k: _as_text(v) for k, v in tables.items()}
+    tables["movimento"] = movimento
+    report = {r.subject: r.violations for r in audits.type_report(tables).collect() if r.subject.startswith("movimento.")}
+    assert report == {"movimento.id": 1, "movimento.vlr_transacao": 1, "movimento.des_transacao": 0, "movimento.data_movimento": 1, "movimento.id_cartao": 1}
