@@ -81,3 +81,29 @@ def read_table(
 ) -> DataFrame:
     """Read a whole table; with ``partitioning`` the read runs as parallel range queries."""
     return spark.read.format("jdbc").options(**jdbc_options(url, table, driver, user, password, partitioning, fetch_size)).load()
+
+
+def bounds_query(table: str, column: str) -> str:
+    """A one-row subquery with the minimum and maximum of ``column``, usable as ``dbtable``."""
+    return f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
+
+
+def partitioning_for(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    column: str,
+    driver: str,
+    num_partitions: int,
+    user: str | None = None,
+    password: str | None = None,
+) -> JdbcPartitioning | None:
+    """Range partitioning over the table's actual id range (None for an empty table).
+
+    The database answers one small aggregate; the bounds only set the stride, so
+    rows added after this query are still read by the first and last ranges.
+    """
+    row = read_table(spark, url, bounds_query(table, column), driver, user, password).first()
+    if row is None or row.lo is None:
+        return None
+    return JdbcPartitioning(column, int(row.lo), int(row.hi), num_partitions)

@@ -38,3 +38,7 @@ def test_jdbc_source_passes_partitioning_per_table():
 
     src = JdbcSource("jdbc:x", "Driver", partitioning={"movimento": jdbc.JdbcPartitioning("id", 0, 100, 4)})
     assert src.partitioning["movimento"].num_partitions == 4
+
+
+def test_bounds_query():
+    assert jdbc.bounds_query("movimento", "id") == "(SELECT MIN(id) AS lo, MAX(id) AS hi FROM movimento) bounds"
