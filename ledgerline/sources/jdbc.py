@@ -104,6 +104,7 @@ def partitioning_for(
     rows added after this query are still read by the first and last ranges.
     """
     row = read_table(spark, url, bounds_query(table, column), driver, user, password).first()
-    if row is None or row.lo is None:
+    # Read by position: some databases upper-case unquoted aliases.
+    if row is None or row[0] is None:
         return None
-    return JdbcPartitioning(column, int(row.lo), int(row.hi), num_partitions)
+    return JdbcPartitioning(column, int(row[0]), int(row[1]), num_partitions)
