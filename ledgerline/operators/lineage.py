@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import is_blank, to_number
 from ledgerline.operators.report import unpivot
-from ledgerline.operators.skew import DEFAULT_HOT_ROWS, key_join
+from ledgerline.operators.skew import DEFAULT_HOT_ROWS, find_hot_keys, key_join, row_counts
 from ledgerline.spec import FLAT_COLUMNS
 
 
@@ -27,8 +27,12 @@ def card_paths(cartao: DataFrame, conta: DataFrame, associado: DataFrame, hot_ro
     ct = cartao.select(F.col("id").alias("card_id"), "id_conta", F.col("id_associado").alias("holder_ref"))
     accounts = conta.groupBy(F.col("id").alias("c_id")).agg(F.count(F.lit(1)).alias("n_accounts"))
     members = associado.groupBy(F.col("id").alias("a_id")).agg(F.count(F.lit(1)).alias("n_members"))
-    j = key_join(ct, accounts, "id_conta", "c_id", how="left", hot_rows=hot_rows)
-    j = key_join(j, members, "holder_ref", "a_id", how="left", hot_rows=hot_rows)
+    rows = row_counts({"ct": ct})["ct"]
+    hot_accounts = None if hot_rows is None else find_hot_keys(ct, "id_conta", hot_rows, rows=rows)
+    # Hot holders are counted on the card table itself, not on the joined rows.
+    hot_holders = None if hot_rows is None else find_hot_keys(ct, "holder_ref", hot_rows, rows=rows)
+    j = key_join(ct, accounts, "id_conta", "c_id", how="left", hot_rows=hot_rows, hot=hot_accounts)
+    j = key_join(j, members, "holder_ref", "a_id", how="left", hot_rows=hot_rows, hot=hot_holders)
     return j.groupBy("card_id").agg(
         F.max(F.col("c_id").isNotNull()).alias("has_account"),
         F.sum(F.coalesce(F.col("n_accounts"), F.lit(0)) * F.coalesce(F.col("n_members"), F.lit(0))).cast("long").alias("fanout"),
