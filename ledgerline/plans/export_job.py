@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import audits, lineage
 from ledgerline.operators.flatten import flatten
 from ledgerline.operators.report import union_all
+from ledgerline.operators.skew import configure_session
 from ledgerline.sinks.csv import DEFAULT, CsvDialect, export_folder, export_single_csv
 from ledgerline.sources.tables import JdbcSource, ParquetSource, Source, as_source, read_source_tables
 from ledgerline.spec import SOURCE_TABLES
@@ -113,6 +114,7 @@ def main(argv: list[str] | None = None) -> None:
 
     args = _parse_args(argv)
     spark = SparkSession.builder.appName("ledgerline-export").getOrCreate()
+    configure_session(spark)
     source = ParquetSource(args.parquet_source) if args.parquet_source else JdbcSource(args.jdbc_url, args.jdbc_driver)
     dialect = RFC4180 if args.dialect == "rfc4180" else DEFAULT
     if args.gated:
