@@ -22,22 +22,22 @@ def test_to_number_accepts(spark):
 
 
 def test_to_number_rejects(spark):
-    rejected = ["NaN", "1,5", "1d", "1f", "0x10", "0x1p3", "1_000", "abc", "", "   ", "infinit", "1e", "--1", "٣"]
+    rejected = ["NaN", "1,5", "1d", "1f", "0x10", "0x1p3", "1_000", "abc", "", "   ", "infinit", "1e", "--1", "\u0663"]
     got = [r[0] for r in _one_col(spark, [*rejected, None]).select(to_number(F.col("v"))).collect()]
     assert got == [None] * (len(rejected) + 1)
 
 
 def test_is_blank(spark):
-    blank = [None, "", " ", "\t", "\n", "\r\n", "\x1c", "\x1f", "\x85", "\xa0", " ", " ", " ", " ", "　", " \xa0\t "]
-    not_blank = ["x", " x ", "​", "NA", "null", "﻿"]
+    blank = [None, "", " ", "\t", "\n", "\r\n", "\x1c", "\x1f", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u202f", "\u3000", " \xa0\t "]
+    not_blank = ["x", " x ", "\u200b", "NA", "null", "\ufeff"]
     got = [r[0] for r in _one_col(spark, blank + not_blank).select(is_blank(F.col("v"))).collect()]
     assert got == [True] * len(blank) + [False] * len(not_blank)
 
 
 def test_strip_whitespace_and_tokens(spark):
-    df = _one_col(spark, [" a b ", "\xa0name ", "NA", "N/A ", None])
+    df = _one_col(spark, [" a b ", "\xa0name\u2003", "NA", "N/A ", None])
     got = [tuple(r) for r in df.select(strip_whitespace(F.col("v")), null_if_token(F.col("v"))).collect()]
-    assert got == [("a b", " a b "), ("name", "\xa0name "), ("NA", None), ("N/A", "N/A "), (None, None)]
+    assert got == [("a b", " a b "), ("name", "\xa0name\u2003"), ("NA", None), ("N/A", "N/A "), (None, None)]
 
 
 def test_renderings(spark):
