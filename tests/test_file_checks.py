@@ -37,7 +37,7 @@ def parsed_files(lines):
     return {f: sorted(rs) for f, rs in out.items()}
 
 
-def reference(lines):
+def expected_reports(lines):
     report, cells, malformed, header_rows = [], [], [], []
     for f, recs in parsed_files(lines).items():
         raw = recs[0][2]
@@ -78,7 +78,7 @@ def reference(lines):
 def case(request, spark):
     folder = str(DATA_ROOT / request.param)
     lines = spark.read.parquet(f"{folder}/flat_export_lines.parquet").collect()
-    return folder, reference(lines)
+    return folder, expected_reports(lines)
 
 
 def test_quality_suite(spark, case):
