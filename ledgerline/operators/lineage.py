@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.render import as_text
 from ledgerline.functions.text import is_blank, to_number
 from ledgerline.operators.report import unpivot
 from ledgerline.operators.skew import DEFAULT_HOT_ROWS, find_hot_keys, key_join, row_counts
@@ -70,10 +71,21 @@ def holder_owner_mismatch(movimento: DataFrame, cartao: DataFrame, conta: DataFr
     return out.select("id_cartao", "id_conta", "holder_id", "owner_id", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("transactions"))
 
 
-def duplicate_row_groups(flat: DataFrame) -> DataFrame:
+def grouped_rows(rows: DataFrame) -> DataFrame:
+    """Distinct full rows (nulls equal) with their number of copies ``_n``, rendered as text.
+
+    Grouping runs on the typed values (rendering ints, amounts and timestamps as
+    text is one-to-one, so the groups are the same) and is map-side combined;
+    only the grouped rows are rendered.
+    """
+    groups = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.select(*[as_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in rows.schema.fields], "_n")
+
+
+def duplicate_row_groups(rows: DataFrame) -> DataFrame:
     """Full rows occurring more than once (nulls equal), with the group's size."""
-    counts = flat.groupBy(*flat.columns).agg(F.count(F.lit(1)).cast("long").alias("copies"))
-    return counts.where(F.col("copies") > 1)
+    g = grouped_rows(rows)
+    return g.where(F.col("_n") > 1).select(*[F.col(f"`{c}`") for c in rows.columns], F.col("_n").cast("long").alias("copies"))
 
 
 REQUIRED_COLUMNS = ("numero_cartao", "data_movimento", "vlr_transacao_movimento", "tipo_conta")
@@ -83,6 +95,9 @@ NUMERIC_COLUMNS = ("idade_associado", "vlr_transacao_movimento")
 def flat_view_checks(flat: DataFrame) -> DataFrame:
     """The export's row checks run on the flat view itself, without a CSV round trip.
 
+    ``flat`` may be the rendered view or the typed one (``flatten_typed``); the
+    typed one shuffles less, and rules see the rendered text either way.
+
     One grouping of full rows (map-side combined, so exact repeats shrink before
     the shuffle) carries every rule: each group's size weights its row-level
     verdicts, and groups of two or more are the duplicates. The flat view is
@@ -109,7 +124,7 @@ def frame_checks(df: DataFrame, expected: tuple[str, ...] = FLAT_COLUMNS) -> Dat
 
 
 def _row_rules(df: DataFrame) -> tuple[DataFrame, list[tuple[str, str, str]]]:
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    groups = grouped_rows(df)
     n = F.col("_n")
     present = set(df.columns)
 

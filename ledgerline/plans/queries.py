@@ -167,12 +167,12 @@ def holder_owner_mismatch(spark: SparkSession, source: Source | str) -> DataFram
 
 def duplicate_row_groups(spark: SparkSession, source: Source | str) -> DataFrame:
     """Flat rows occurring more than once, with their number of copies."""
-    return lineage.duplicate_row_groups(flatten_transactions(spark, source))
+    return lineage.duplicate_row_groups(flat_ops.flatten_typed(_tables(spark, source)))
 
 
 def flat_view_checks(spark: SparkSession, source: Source | str) -> DataFrame:
     """The export's row checks run directly on the flat view."""
-    return lineage.flat_view_checks(flatten_transactions(spark, source))
+    return lineage.flat_view_checks(flat_ops.flatten_typed(_tables(spark, source)))
 
 
 # The change feed, applied in batch.
