@@ -19,7 +19,7 @@ from ledgerline.operators import audits, cdc, file_checks, lineage
 from ledgerline.operators import flatten as flat_ops
 from ledgerline.operators.report import union_all
 from ledgerline.plans import export_job
-from ledgerline.session import new_work_path
+from ledgerline.session import ensure_checkpoint_dir, new_work_path
 from ledgerline.sinks import csv as csv_sink
 from ledgerline.sinks import parquet as parquet_sink
 from ledgerline.sinks.tables import read_quarantine, write_quarantine
@@ -206,7 +206,10 @@ def incremental_flat_refresh(spark: SparkSession, source: Source | str) -> DataF
     """The flat view over the current transactions, after the change feed is applied."""
     t = _tables(spark, source)
     merged = cdc.merge_changes(t["movimento"], _feed(spark, source))
-    return flat_ops.flatten({**t, "movimento": merged})
+    # The merged table is materialised once (reliable checkpoint in the shared
+    # folder) and the export is rewritten from it.
+    ensure_checkpoint_dir(spark)
+    return flat_ops.flatten({**t, "movimento": merged.checkpoint(eager=True)})
 
 
 # Exported flat CSV files, stored as lines.
