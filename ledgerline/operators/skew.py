@@ -28,11 +28,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 1_000
-# Parent sides up to this many rows are broadcast; larger ones are shuffled.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Parent sides estimated at up to this many bytes are broadcast; larger ones are shuffled.
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+# Nominal width of a text value when estimating row sizes.
+TEXT_BYTES = 32
 
 JOIN_TYPES = ("inner", "left", "left_outer", "left_semi", "left_anti")
 
@@ -46,6 +49,19 @@ def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
     return {r.name: r.n for r in union.collect()}
 
 
+def estimated_row_bytes(schema: T.StructType) -> int:
+    """A row's size for broadcast decisions: 4 or 8 bytes per number or time, ``TEXT_BYTES`` per text."""
+    size = 16
+    for f in schema.fields:
+        if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType, T.BooleanType, T.DateType, T.FloatType)):
+            size += 4
+        elif isinstance(f.dataType, (T.LongType, T.DoubleType, T.DecimalType, T.TimestampType, T.TimestampNTZType)):
+            size += 8
+        else:
+            size += TEXT_BYTES
+    return size
+
+
 def find_hot_keys(
     df: DataFrame,
     key: str,
@@ -75,7 +91,7 @@ def key_join(
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     hot: list | None = None,
     right_rows: int | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``left`` (many side) to ``right`` (keyed side) on ``left_key = right_key``.
 
@@ -83,16 +99,16 @@ def key_join(
     they are already known (for example, counted on a base table); otherwise they
     are counted on ``left``. ``hot_rows=None`` turns the split off.
 
-    ``right_rows`` is a checked upper bound on the rows of ``right``. Within
-    ``broadcast_rows`` the whole right side is broadcast; beyond it (or unknown)
-    the join shuffles both sides and builds its hash table from the right side,
-    so the many side is never the one broadcast.
+    ``right_rows`` is a checked upper bound on the rows of ``right``. When those
+    rows are estimated within ``broadcast_bytes`` the whole right side is
+    broadcast; beyond it the join shuffles both sides and builds its hash table
+    from the right side, so the many side is never the one broadcast.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"unsupported join type {how}")
 
     def plain(lhs: DataFrame, rhs: DataFrame) -> DataFrame:
-        if right_rows is not None and right_rows <= broadcast_rows:
+        if right_rows is not None and right_rows * estimated_row_bytes(rhs.schema) <= broadcast_bytes:
             rhs = F.broadcast(rhs)
         elif right_rows is not None:
             rhs = rhs.hint("shuffle_hash")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import audits, lineage
 from ledgerline.operators.flatten import flatten
 from ledgerline.operators.report import union_all
-from ledgerline.operators.skew import configure_session
+from ledgerline.operators.skew import configure_session, row_counts
 from ledgerline.sinks.csv import DEFAULT, CsvDialect, export_folder, export_single_csv
 from ledgerline.sources.tables import JdbcSource, ParquetSource, Source, as_source, read_source_tables
 from ledgerline.spec import SOURCE_TABLES
@@ -86,7 +86,8 @@ def export_with_metrics(spark: SparkSession, source: Source | str, target: str,
     publish(spark, flat, target, cap, dialect)
     written = int(observed.get["rows_written"])
     keyed = lineage.run_metrics_from_keys(tables["movimento"], tables["cartao"], tables["conta"], tables["associado"]).first()
-    values = [(f"rows_{spec.name}", tables[spec.name].count()) for spec in reversed(SOURCE_TABLES)]
+    counted = row_counts({spec.name: tables[spec.name] for spec in SOURCE_TABLES})
+    values = [(f"rows_{spec.name}", counted[spec.name]) for spec in reversed(SOURCE_TABLES)]
     values += [
         ("rows_written", written),
         ("transactions_dropped", int(keyed.transactions_dropped or 0)),

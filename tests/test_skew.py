@@ -39,3 +39,20 @@ def test_row_counts_and_spread(spark):
     one = a.coalesce(1)
     assert spread(one).rdd.getNumPartitions() >= one.rdd.getNumPartitions()
     assert sorted(r.x for r in spread(one).collect()) == list(range(10))
+
+
+def test_oversized_parent_is_shuffled_not_broadcast(spark):
+    from pyspark.sql import types as T
+
+    from ledgerline.operators.skew import estimated_row_bytes
+
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType()), T.StructField("c", T.IntegerType())])
+    assert estimated_row_bytes(schema) == 16 + 8 + 32 + 4
+    lhs = spark.range(100).toDF("k")
+    rhs = spark.range(10).toDF("rk")
+    small = key_join(lhs, rhs, "k", "rk", hot_rows=None, right_rows=10)
+    big = key_join(lhs, rhs, "k", "rk", hot_rows=None, right_rows=10**9)
+    plan = lambda df: spark.sparkContext._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    assert "BroadcastHashJoin" in plan(small)
+    assert "ShuffledHashJoin" in plan(big) and "BroadcastHashJoin" not in plan(big)
+    assert sorted(r.k for r in big.collect()) == list(range(10))
