@@ -117,12 +117,13 @@ def annotate_transactions(movimento: DataFrame, cartao: DataFrame, hot_rows: int
     """Every transaction with the sorted list of source rules it breaks and a quarantine flag."""
     dup_ids = movimento.groupBy(F.col("id").alias("_dup_id")).count().where((F.col("count") > 1) & F.col("_dup_id").isNotNull()).select("_dup_id")
     card_ids = cartao.select(F.col("id").alias("_card_id")).where(F.col("_card_id").isNotNull()).distinct()
-    rows = row_counts({"m": movimento})["m"]
+    counted = row_counts({"m": movimento, "ct": cartao})
+    rows = counted["m"]
     hot_ids = None if hot_rows is None else find_hot_keys(movimento, "id", hot_rows, rows=rows)
     # Hot cards are counted on the transactions themselves, not on the first join's output.
     hot_cards = None if hot_rows is None else find_hot_keys(movimento, "id_cartao", hot_rows, rows=rows)
     m = key_join(movimento, dup_ids, "id", "_dup_id", how="left", hot_rows=hot_rows, hot=hot_ids)
-    m = key_join(m, card_ids, "id_cartao", "_card_id", how="left", hot_rows=hot_rows, hot=hot_cards)
+    m = key_join(m, card_ids, "id_cartao", "_card_id", how="left", hot_rows=hot_rows, hot=hot_cards, right_rows=counted["ct"])
     reasons = F.array(
         F.when(F.col("_dup_id").isNotNull(), F.lit("duplicate_id")),
         F.when(F.length("des_transacao") > 200, F.lit("long_description")),

@@ -28,12 +28,14 @@ def card_paths(cartao: DataFrame, conta: DataFrame, associado: DataFrame, hot_ro
     ct = cartao.select(F.col("id").alias("card_id"), "id_conta", F.col("id_associado").alias("holder_ref"))
     accounts = conta.groupBy(F.col("id").alias("c_id")).agg(F.count(F.lit(1)).alias("n_accounts"))
     members = associado.groupBy(F.col("id").alias("a_id")).agg(F.count(F.lit(1)).alias("n_members"))
-    rows = row_counts({"ct": ct})["ct"]
+    counted = row_counts({"ct": ct, "c": conta, "a": associado})
+    rows = counted["ct"]
     hot_accounts = None if hot_rows is None else find_hot_keys(ct, "id_conta", hot_rows, rows=rows)
     # Hot holders are counted on the card table itself, not on the joined rows.
     hot_holders = None if hot_rows is None else find_hot_keys(ct, "holder_ref", hot_rows, rows=rows)
-    j = key_join(ct, accounts, "id_conta", "c_id", how="left", hot_rows=hot_rows, hot=hot_accounts)
-    j = key_join(j, members, "holder_ref", "a_id", how="left", hot_rows=hot_rows, hot=hot_holders)
+    # Per-id counts have at most as many rows as their table.
+    j = key_join(ct, accounts, "id_conta", "c_id", how="left", hot_rows=hot_rows, hot=hot_accounts, right_rows=counted["c"])
+    j = key_join(j, members, "holder_ref", "a_id", how="left", hot_rows=hot_rows, hot=hot_holders, right_rows=counted["a"])
     return j.groupBy("card_id").agg(
         F.max(F.col("c_id").isNotNull()).alias("has_account"),
         F.sum(F.coalesce(F.col("n_accounts"), F.lit(0)) * F.coalesce(F.col("n_members"), F.lit(0))).cast("long").alias("fanout"),
@@ -50,7 +52,8 @@ def unmatched_transactions(
     """Transactions the flatten drops, with the first hop at which each one fails."""
     paths = card_paths(cartao, conta, associado, hot_rows)
     m = movimento.select("id", "id_cartao")
-    j = key_join(m, paths, "id_cartao", "card_id", how="left", hot_rows=hot_rows)
+    # The card paths have at most one row per card.
+    j = key_join(m, paths, "id_cartao", "card_id", how="left", hot_rows=hot_rows, right_rows=row_counts({"ct": cartao})["ct"])
     reason = (
         F.when(F.col("id_cartao").isNull(), F.lit("null_card"))
         .when(F.col("card_id").isNull(), F.lit("unknown_card"))
@@ -64,7 +67,7 @@ def holder_owner_mismatch(movimento: DataFrame, cartao: DataFrame, conta: DataFr
     """Cards whose holder is not the owner of the card's account, with their transaction counts."""
     ct = cartao.select(F.col("id").alias("id_cartao"), "id_conta", F.col("id_associado").alias("holder_id"))
     c = conta.select(F.col("id").alias("c_id"), F.col("id_associado").alias("owner_id"))
-    j = key_join(ct, c, "id_conta", "c_id", hot_rows=hot_rows)
+    j = key_join(ct, c, "id_conta", "c_id", hot_rows=hot_rows, right_rows=row_counts({"c": c})["c"])
     mismatched = j.where(~F.col("holder_id").eqNullSafe(F.col("owner_id")))
     per_card = movimento.where(F.col("id_cartao").isNotNull()).groupBy(F.col("id_cartao").alias("t_card")).count()
     out = mismatched.join(per_card, mismatched["id_cartao"] == per_card["t_card"], "left")
