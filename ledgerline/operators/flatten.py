@@ -63,38 +63,96 @@ def joined_view(
     Only the columns the view (and ``extra`` qualified references) needs are kept,
     so the scans read nothing else.
     """
+    if _is_snowflake(view):
+        dims, dims_rows = dimension_view(tables, view, hot_rows, extra)
+        m = _fact_relation(tables[view.fact_table], view, extra=tuple(_split(r)[1] for r in extra if _split(r)[0] == view.fact_alias))
+        return _join_fact(m, dims, dims_rows, view, hot_rows)
+
     needed = _needed_columns(view, extra)
     table_of = {view.fact_alias: view.fact_table, **{e.alias: e.table for e in view.edges}}
     rel = {alias: tables[table_of[alias]].select([F.col(c).alias(_q(alias, c)) for c in cols]) for alias, cols in needed.items()}
-
     # Row counts of all relations, in one job: they decide which sides may be
     # broadcast and whether a relation is large enough to hold a hot key.
     rows_of = row_counts(rel)
     rel[view.fact_alias] = spread(rel[view.fact_alias])
+    out = rel[view.fact_alias]
+    for e in view.edges:
+        alias, column = _split(e.ref)
+        hot = None if hot_rows is None else find_hot_keys(rel[alias], _q(alias, column), hot_rows, rows=rows_of[alias])
+        out = key_join(out, rel[e.alias], _q(alias, column), _q(e.alias, e.key), hot_rows=hot_rows, hot=hot, right_rows=rows_of[e.alias])
+    return out
 
-    def hot_keys_of(ref: str) -> list | None:
-        # Hot keys are counted on the referencing relation itself, before any join.
-        if hot_rows is None:
-            return None
-        alias, column = _split(ref)
-        return find_hot_keys(rel[alias], _q(alias, column), hot_rows, rows=rows_of[alias])
 
+def _is_snowflake(view: ViewSpec) -> bool:
+    """The first edge joins the fact and every later edge hangs off a dimension."""
     first, rest = view.edges[0], view.edges[1:]
-    if _split(first.ref)[0] == view.fact_alias and all(_split(e.ref)[0] != view.fact_alias for e in rest):
-        dims = rel[first.alias]
-        for e in rest:
-            dims = key_join(
-                dims, rel[e.alias], _q(*_split(e.ref)), _q(e.alias, e.key), hot_rows=hot_rows, hot=hot_keys_of(e.ref), right_rows=rows_of[e.alias]
-            )
-        # Parent keys are primary keys, so the card view has at most as many rows as cards.
-        return key_join(
-            rel[view.fact_alias], dims, _q(*_split(first.ref)), _q(first.alias, first.key), hot_rows=hot_rows, hot=hot_keys_of(first.ref), right_rows=rows_of[first.alias]
-        )
+    return _split(first.ref)[0] == view.fact_alias and all(_split(e.ref)[0] != view.fact_alias for e in rest)
 
-    out = rel[view.fact_alias]
-    for e in view.edges:
-        out = key_join(out, rel[e.alias], _q(*_split(e.ref)), _q(e.alias, e.key), hot_rows=hot_rows, hot=hot_keys_of(e.ref), right_rows=rows_of[e.alias])
-    return out
+
+def _fact_relation(fact: DataFrame, view: ViewSpec, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The fact columns the view needs (and ``extra`` ones), named ``alias__column``."""
+    fa = view.fact_alias
+    cols = [_split(view.edges[0].ref)[1]] + [_split(ref)[1] for ref, _ in view.columns if _split(ref)[0] == fa] + list(extra)
+    return fact.select([F.col(c).alias(_q(fa, c)) for c in dict.fromkeys(cols)])
+
+
+def _join_fact(m: DataFrame, dims: DataFrame, dims_rows: int, view: ViewSpec, hot_rows: int | None) -> DataFrame:
+    """The one fact join: hot cards split off, the card view broadcast only within its bound."""
+    first = view.edges[0]
+    key = _q(*_split(first.ref))
+    rows = row_counts({"m": m})["m"]
+    hot = None if hot_rows is None else find_hot_keys(m, key, hot_rows, rows=rows)
+    return key_join(spread(m), dims, key, _q(first.alias, first.key), hot_rows=hot_rows, hot=hot, right_rows=dims_rows)
+
+
+def dimension_view(
+    tables: dict[str, DataFrame],
+    view: ViewSpec = CARD_VIEW,
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
+    extra: tuple[str, ...] = (),
+) -> tuple[DataFrame, int]:
+    """The view's dimensions joined to each other, and a checked bound on its rows.
+
+    For views whose first edge joins the fact and whose other edges hang off the
+    dimensions (the card view). Built once, it serves any number of fact batches,
+    as a stream-static join does; parent keys are primary keys, so the result has
+    at most as many rows as the first dimension.
+    """
+    if not _is_snowflake(view):
+        raise ValueError("the dimension side is defined for views whose later edges reference dimensions only")
+    first, rest = view.edges[0], view.edges[1:]
+    needed = _needed_columns(view, extra)
+    rel = {e.alias: tables[e.table].select([F.col(c).alias(_q(e.alias, c)) for c in needed[e.alias]]) for e in view.edges}
+    rows_of = row_counts(rel)
+    dims = rel[first.alias]
+    for e in rest:
+        alias, column = _split(e.ref)
+        hot = None if hot_rows is None else find_hot_keys(rel[alias], _q(alias, column), hot_rows, rows=rows_of[alias])
+        dims = key_join(dims, rel[e.alias], _q(alias, column), _q(e.alias, e.key), hot_rows=hot_rows, hot=hot, right_rows=rows_of[e.alias])
+    return dims, rows_of[first.alias]
+
+
+def flatten_batch(
+    fact: DataFrame,
+    dims: DataFrame,
+    dims_rows: int,
+    view: ViewSpec = CARD_VIEW,
+    carry: tuple[tuple[str, str], ...] = (),
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
+) -> DataFrame:
+    """Rendered flat rows of ``fact`` (source column names) joined to a prepared dimension view.
+
+    ``carry`` holds ``(fact column, output name)`` pairs kept as they are, in front.
+    """
+    fa = view.fact_alias
+    m = _fact_relation(fact, view, extra=tuple(c for c, _ in carry))
+    j = _join_fact(m, dims, dims_rows, view, hot_rows)
+    typed = j.select(
+        *[F.col(_q(fa, c)).alias(name) for c, name in carry],
+        *[F.col(_q(*_split(ref))).alias(name) for ref, name in view.columns],
+    )
+    rendered = [as_text(F.col(f.name), f.dataType).alias(f.name) for f in typed.schema.fields[len(carry):]]
+    return typed.select(*[name for _, name in carry], *rendered)
 
 
 def project(joined: DataFrame, view: ViewSpec = CARD_VIEW) -> DataFrame:
@@ -197,7 +255,9 @@ __all__ = [
     "FLAT_COLUMNS",
     "card_account",
     "card_holder",
+    "dimension_view",
     "flatten",
+    "flatten_batch",
     "flatten_typed",
     "joined_view",
     "preview",
@@ -205,22 +265,3 @@ __all__ = [
     "render",
     "transaction_card",
 ]
-
-
-def flatten_carrying(
-    tables: dict[str, DataFrame],
-    carry: tuple[tuple[str, str], ...],
-    view: ViewSpec = CARD_VIEW,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
-) -> DataFrame:
-    """The rendered flat view led by extra source columns kept as they are (e.g. a change's lsn).
-
-    ``carry`` holds ``(qualified source column, output name)`` pairs.
-    """
-    joined = joined_view(tables, view, extra=tuple(ref for ref, _ in carry), hot_rows=hot_rows)
-    typed = joined.select(
-        *[F.col(_q(*_split(ref))).alias(name) for ref, name in carry],
-        *[F.col(_q(*_split(ref))).alias(name) for ref, name in view.columns],
-    )
-    rendered = [as_text(F.col(f.name), f.dataType).alias(f.name) for f in typed.schema.fields[len(carry):]]
-    return typed.select(*[name for _, name in carry], *rendered)

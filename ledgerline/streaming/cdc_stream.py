@@ -16,8 +16,9 @@ log into one row per id (deletes kept as tombstones, lsns kept), so reads apply
 only the folded state and the batches that came after it.
 
 ``insert_stream`` takes the inserts, each lsn once (the state store remembers the
-lsns seen, across batches and restarts), joins them to the static card, account
-and member tables exactly as the batch flatten does, and appends the flat rows.
+lsns seen, across batches and restarts), joins them to the static card view
+(cards, their accounts and holders, built and checkpointed once before the
+stream starts) exactly as the batch flatten does, and appends the flat rows.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.cdc import TABLE_COLUMNS, VALID_OPS, latest_changes, merge_changes
-from ledgerline.operators.flatten import flatten_carrying
-from ledgerline.session import HadoopFS
+from ledgerline.operators.flatten import dimension_view, flatten_batch
+from ledgerline.session import HadoopFS, ensure_checkpoint_dir
 from ledgerline.spec import MOVIMENTO_CDC_SCHEMA
 
 
@@ -145,12 +146,17 @@ def insert_stream(feed: DataFrame, tables: dict[str, DataFrame], target: str, ch
     the micro-batch is computed once however many jobs the join needs.
     """
     inserts = feed.where(F.col("op") == "I").dropDuplicates(["lsn"])
+    # The static side (cards joined to accounts and holders) is built and
+    # checkpointed once; each batch joins only its own inserts to it.
+    dims, dims_rows = dimension_view(tables)
+    ensure_checkpoint_dir(feed.sparkSession)
+    dims = dims.checkpoint(eager=True)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         staged = f"{target}/staged/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(staged)
         movimento = batch.sparkSession.read.parquet(staged)
-        rows = flatten_carrying({**tables, "movimento": movimento}, (("m.lsn", "lsn"),))
+        rows = flatten_batch(movimento, dims, dims_rows, carry=(("lsn", "lsn"),))
         rows.write.mode("overwrite").parquet(f"{target}/rows/batch_id={batch_id}")
 
     writer = inserts.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
