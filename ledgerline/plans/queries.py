@@ -73,21 +73,25 @@ def preview_rows(spark: SparkSession, source: Source | str, n: int = 19) -> Data
 
 
 def render_age_text(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Member ages as export text: plain digits, a minus sign when negative."""
     a = read_source_table(spark, source, "associado")
     return a.select("id", integer_text(F.col("idade")).alias("idade_text"))
 
 
 def render_amount_text(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Transaction amounts as export text with both decimals kept."""
     m = read_source_table(spark, source, "movimento")
     return m.select("id", decimal_text(F.col("vlr_transacao")).alias("amount_text"))
 
 
 def render_card_number_text(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Card numbers as export text with every digit kept."""
     ct = read_source_table(spark, source, "cartao")
     return ct.select("id", long_text(F.col("num_cartao")).alias("numero_cartao"))
 
 
 def render_timestamp_text(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Transaction times as export text, as stored, with no time-zone shift."""
     m = read_source_table(spark, source, "movimento")
     return m.select("id", timestamp_text(F.col("data_movimento")).alias("data_text"))
 
