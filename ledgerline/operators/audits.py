@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.render import as_text
 from ledgerline.operators.report import count_where, union_all, unpivot
 from ledgerline.operators.skew import DEFAULT_HOT_ROWS, find_hot_keys, key_join, row_counts
-from ledgerline.spec import FOREIGN_KEY_EDGES, LENGTH_LIMITS, NOT_NULL_COLUMNS, SOURCE_TABLES
+from ledgerline.spec import FOREIGN_KEY_EDGES, LENGTH_LIMITS, NOT_NULL_COLUMNS, SOURCE_TABLES, TableSpec
 
 TABLE_ORDER = tuple(t.name for t in SOURCE_TABLES)
 
@@ -173,7 +173,7 @@ def column_profile(tables: dict[str, DataFrame], rsd: float = 0.0125) -> DataFra
     return out.select("table_name", "column_name", "rows", "nulls", "distinct_approx", "min_value", "max_value")
 
 
-def conform(df: DataFrame, spec) -> DataFrame:
+def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """``df`` with every declared column converted to its declared type; values that do not fit become null.
 
     For sources that arrive as text (CSV landings, text columns over JDBC): integers
