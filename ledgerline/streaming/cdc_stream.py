@@ -24,6 +24,7 @@ stream starts) exactly as the batch flatten does, and appends the flat rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,13 +42,15 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def _run(stream_writer, available_now: bool) -> None:
+def _run(stream_writer, available_now: bool) -> StreamingQuery:
+    """Start the stream; with ``available_now`` process what is there and wait for it."""
     query = stream_writer.trigger(availableNow=True).start() if available_now else stream_writer.start()
     if available_now:
         query.awaitTermination()
+    return query
 
 
-def upsert_stream(feed: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+def upsert_stream(feed: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each micro-batch's distinct changes to ``<target>/changes/batch_id=<id>``."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -138,7 +141,7 @@ def _pending_changes_upto(spark: SparkSession, target: str, upto: int | None, ne
     return state.select(*cols).unionByName(log.select(*cols))
 
 
-def insert_stream(feed: DataFrame, tables: dict[str, DataFrame], target: str, checkpoint: str, available_now: bool = True):
+def insert_stream(feed: DataFrame, tables: dict[str, DataFrame], target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Flatten each new insert (each lsn once) and append its flat rows under ``<target>/rows``.
 
     Each batch's inserts are first written to a staging folder, which cuts the
