@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.render import as_text
 from ledgerline.operators.report import count_where, union_all, unpivot
@@ -35,14 +36,30 @@ def primary_key_report(tables: dict[str, DataFrame], key: str = "id") -> DataFra
     return union_all(frames)
 
 
-def primary_key_offenders(tables: dict[str, DataFrame], key: str = "id") -> DataFrame:
-    """Each key value occurring in two or more rows: its copies and distinct full rows."""
+def primary_key_offenders(tables: dict[str, DataFrame], key: str = "id", hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Each key value occurring in two or more rows: its copies and distinct full rows.
+
+    Keys are counted first (map-side combined). A table without repeated keys
+    needs nothing more; otherwise only the rows of repeated keys are kept (the
+    repeated keys are broadcast when their count is within the bound) and only
+    those rows are grouped by their full contents.
+    """
+    schema = T.StructType(
+        [T.StructField("table_name", T.StringType()), T.StructField("id", T.LongType()), T.StructField("copies", T.LongType()), T.StructField("variants", T.LongType())]
+    )
     frames = []
     for name in TABLE_ORDER:
         df = tables[name]
-        per_row = df.where(F.col(key).isNotNull()).groupBy(*df.columns).count()
+        repeated = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_d")).count().where(F.col("count") > 1).select("_d")
+        n_repeated = repeated.count()
+        if n_repeated == 0:
+            continue
+        rows = key_join(df, repeated, key, "_d", how="left_semi", hot_rows=hot_rows, right_rows=n_repeated)
+        per_row = rows.groupBy(*df.columns).count()
         per_key = per_row.groupBy(key).agg(F.sum("count").cast("long").alias("copies"), F.count(F.lit(1)).cast("long").alias("variants"))
-        frames.append(per_key.where(F.col("copies") > 1).select(F.lit(name).alias("table_name"), F.col(key).alias("id"), "copies", "variants"))
+        frames.append(per_key.select(F.lit(name).alias("table_name"), F.col(key).cast("long").alias("id"), "copies", "variants"))
+    if not frames:
+        return next(iter(tables.values())).sparkSession.createDataFrame([], schema)
     return union_all(frames)
 
 

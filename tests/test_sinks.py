@@ -222,3 +222,11 @@ def test_frame_checks_on_a_wrong_header(spark):
     assert report[("columns", "header")] == 3
     assert report[("no_duplicates", "rows")] == 2
     assert report[("numeric", "idade_associado")] == 2
+
+
+def test_no_offenders_on_clean_tables(spark, awkward):
+    df = q.primary_key_offenders(spark, awkward)
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("table_name", "string"), ("id", "bigint"), ("copies", "bigint"), ("variants", "bigint"),
+    ]
+    assert df.count() == 0
