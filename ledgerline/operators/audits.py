@@ -139,7 +139,8 @@ def annotate_transactions(movimento: DataFrame, cartao: DataFrame, hot_rows: int
     hot_ids = None if hot_rows is None else find_hot_keys(movimento, "id", hot_rows, rows=rows)
     # Hot cards are counted on the transactions themselves, not on the first join's output.
     hot_cards = None if hot_rows is None else find_hot_keys(movimento, "id_cartao", hot_rows, rows=rows)
-    m = key_join(movimento, dup_ids, "id", "_dup_id", how="left", hot_rows=hot_rows, hot=hot_ids)
+    # Repeated ids are counted, so they are broadcast only within the checked bound.
+    m = key_join(movimento, dup_ids, "id", "_dup_id", how="left", hot_rows=hot_rows, hot=hot_ids, right_rows=dup_ids.count())
     m = key_join(m, card_ids, "id_cartao", "_card_id", how="left", hot_rows=hot_rows, hot=hot_cards, right_rows=counted["ct"])
     reasons = F.array(
         F.when(F.col("_dup_id").isNotNull(), F.lit("duplicate_id")),
