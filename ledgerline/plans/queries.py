@@ -243,8 +243,7 @@ def csv_malformed_records(spark: SparkSession, source: Source | str, target: str
 
 def lenient_number_parse(spark: SparkSession, source: Source | str) -> DataFrame:
     """Exported ages and amounts parsed leniently into doubles (null when unparseable)."""
-    c = export_lines.cells(_export_lines(spark, source))
-    c = c.where(F.col("column_name").isin("idade_associado", "vlr_transacao_movimento"))
+    c = export_lines.cells(_export_lines(spark, source), columns=("idade_associado", "vlr_transacao_movimento"))
     return c.withColumn("number", to_number(F.col("value")))
 
 

@@ -226,10 +226,16 @@ def values_of(fields: Column) -> Column:
     return F.transform(fields, lambda x: null_if_token(x))
 
 
-def cells(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Well-formed data records as ``file_name, record_no, column_name, value`` (tokens read as null)."""
+def cells(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Well-formed data records as ``file_name, record_no, column_name, value`` (tokens read as null).
+
+    With ``columns``, only those header names are kept, before the explode.
+    """
     body, _ = body_records(lines, block_lines)
-    wf = body.where("well_formed").select("file_name", "record_no", F.arrays_zip(F.col("names").alias("n"), values_of(F.col("fields")).alias("v")).alias("z"))
+    zipped = F.arrays_zip(F.col("names").alias("n"), values_of(F.col("fields")).alias("v"))
+    if columns is not None:
+        zipped = F.filter(zipped, lambda z: z["n"].isin(*columns))
+    wf = body.where("well_formed").select("file_name", "record_no", zipped.alias("z"))
     return wf.select("file_name", "record_no", F.inline("z")).select("file_name", "record_no", F.col("n").alias("column_name"), F.col("v").alias("value"))
 
 
