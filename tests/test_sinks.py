@@ -230,3 +230,16 @@ def test_no_offenders_on_clean_tables(spark, awkward):
         ("table_name", "string"), ("id", "bigint"), ("copies", "bigint"), ("variants", "bigint"),
     ]
     assert df.count() == 0
+
+
+def test_folder_export_with_a_cap_replaces_the_previous_folder(spark, sf0001, flat_rows, tmp_path):
+    target = str(tmp_path / "folder_export")
+    export_job.run_export(spark, sf0001, target, cap=3)
+    parts = [n for n in os.listdir(target) if n.startswith("part-")]
+    assert 1 <= len(parts) <= 3
+    assert Counter(rows(csv_sink.read_csv(spark, target))) == default_readback(flat_rows)
+    export_job.run_export(spark, sf0001, target, cap=2)
+    parts = [n for n in os.listdir(target) if n.startswith("part-")]
+    assert 1 <= len(parts) <= 2
+    assert Counter(rows(csv_sink.read_csv(spark, target))) == default_readback(flat_rows)
+    assert os.listdir(tmp_path) == ["folder_export"]
