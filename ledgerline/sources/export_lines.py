@@ -26,8 +26,10 @@ shuffle; only lines of records that span lines are grouped by record.
 from __future__ import annotations
 
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,10 @@ from ledgerline.session import ensure_checkpoint_dir
 
 DEFAULT_BLOCK_LINES = 1 << 16
 
+# The two Arrow-batched helpers below travel with the tasks (pickled by value),
+# so executors need PySpark, pandas and pyarrow but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SPECIAL = re.compile(r'[",\\]')
 
 
