@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe
+from ledgerline.llm import bpe, exact_dedup, language, passages, quality, secret_scan, simhash
+from ledgerline.llm.held_out import held_out
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +32,46 @@ def document_tokens(spark: SparkSession, folder: str, ranks_path: str | None = N
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode_column(encoder, F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the copy of its text that stays. Half the table is the snapshot, half the new batch."""
+    found = exact_dedup.duplicates(*exact_dedup.split_in_two(_table(spark, folder, "documents")))
+    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its SimHash of 3-word shingles and its group within 2 bits."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, learned from the documents that are not held out."""
+    docs = _table(spark, folder, "documents")
+    found = docs.select("doc_id", held_out("doc_id").alias("held_out"), language.language_column(language.train(docs), F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, folder: str, accept: float = 0.3) -> DataFrame:
+    """The quality score of every document, learned from the labels of those that are not held out."""
+    docs = _table(spark, folder, "documents")
+    model = quality.train(docs, _table(spark, folder, "labels"))
+    scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), quality.quality_column(model, F.col("text"), F.col("n_chars")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= accept).cast("int"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document: counts by kind and where each lies."""
+    found = _table(spark, folder, "documents").select("doc_id", secret_scan.secrets_column(secret_scan.Automaton(), F.col("text")).alias("spans"))
+    kinds = ("assign", "access", "hex")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    of_kind = lambda *names: F.filter("spans", lambda s: s["kind"].isin(*names))
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in kinds]
+    return found.select("doc_id", *counts, F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 13-word passages that an earlier document has."""
+    found = passages.drop_repeated_passages(_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
