@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.llm.sizes import Rounds
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For each node of ``links (a, b)``, both long: ``node, root``, root the smallest node it reaches.
 
     Nodes link to the smallest node in reach, first from their larger neighbours, then from
-    their smaller ones, until nothing changes. Every round is checkpointed in the shared
+    their smaller ones, until nothing changes. Every round is written to the shared
     folder, and only counts reach the driver. Links of a node with itself are ignored.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    rounds = Rounds("components")
+    edges = rounds.store(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -32,4 +32,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         small = _to_smallest(large)
-        edges = small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(small.select("a", F.col("low").alias("b"))).distinct().checkpoint()
+        edges = rounds.store(small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(small.select("a", F.col("low").alias("b"))).distinct())

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, exact_dedup, language, passages, quality, secret_scan, simhash
+from ledgerline.llm import bpe, exact_dedup, language, mixing, passages, quality, secret_scan, simhash, topk, url_trust
 from ledgerline.llm.held_out import held_out
 
 
@@ -75,3 +75,31 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 13-word passages that an earlier document has."""
     found = passages.drop_repeated_passages(_table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str, every: int = 20, k: int = 20) -> DataFrame:
+    """The ``k`` vectors of largest inner product for each vector whose id is divisible by ``every``."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), topk.whole_numbers(F.col("embedding")).alias("vector"))
+    found = topk.top_k(vectors.where(F.col("id") % every == 0), vectors, k)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, by ``URL_RULES`` and the trust in its host."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_trust.judge(_table(spark, folder, "pages"), rules).withColumnRenamed("id", "page_id")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document its probability in the mix of sources, languages and topics, and whether it is kept."""
+    found = mixing.mix(_table(spark, folder, "documents").select("doc_id", "text", "source", "lang"))
+    return found.select("row.doc_id", *mixing.DIMENSIONS, "tokens", "probability", "kept")
