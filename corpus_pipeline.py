@@ -1,7 +1,16 @@
 """Turn raw documents into token ids for training, in stages that each write their result.
 
 ``STAGES`` lists the stages in order. Each is a function of ``(spark, docs, folder)``;
-its result is written as Parquet and read again as the next stage's documents.
+its result is written as Parquet and read again as the next stage's documents. All but
+the last keep the columns of the documents and drop rows:
+
+1. texts without a letter, which have no language (missing languages are filled in);
+2. all but one of each group of equal texts;
+3. all but one of each group of near duplicates;
+4. rows beyond the target weights of sources, languages and topics.
+
+The last adds the token ids of every document as ``token_ids``. Rows that share a
+``doc_id`` and a text are one document; rows with a null ``doc_id`` are told apart by text.
 """
 
 from __future__ import annotations
@@ -9,18 +18,57 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe
+from ledgerline.llm import bpe, exact_dedup, language, mixing, simhash
 from ledgerline.session import new_work_path
 
 
+def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop texts without a letter; fill in a missing ``lang`` with the predicted one."""
+    row = F.struct(*docs.columns).alias("row")
+    found = docs.select(row, language.language_column(language.train(docs), F.col("text")).alias("found"))
+    filled = F.coalesce("row.lang", F.when(F.col("found.lang") != language.UNKNOWN, F.col("found.lang")))
+    kept = found.where(F.col("row.text").rlike(r"\p{L}"))
+    return kept.select(*(filled.alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
+
+
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of equal texts, keep the row with the largest ``doc_id``."""
+    found = exact_dedup.duplicates(*exact_dedup.split_in_two(docs))
+    return _only(docs, found.where("kept").select("id", "digest"), exact_dedup.text_digest(F.col("text")))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of documents linked by close SimHash fingerprints, keep the one with the smallest ``doc_id``."""
+    found = simhash.near_duplicates(docs)
+    return _only(docs, found.where("id <=> component_id").select("id"))
+
+
+def _only(docs: DataFrame, kept: DataFrame, digest=None) -> DataFrame:
+    """The rows of ``docs`` named in ``kept`` by id (and digest)."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("row_id"), *([] if digest is None else [digest.alias("row_digest")]))
+    same = F.col("row_id").eqNullSafe(kept["id"])
+    same = same if digest is None else same & (F.col("row_digest") == kept["digest"])
+    return rows.join(kept, same, "left_semi").select("row.*")
+
+
+def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Sample the documents to the target weights of sources, languages and topics."""
+    return mixing.mix(docs).where("kept").select("row.*")
+
+
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The kept documents with the BPE token ids of their texts."""
+    """The documents with the BPE token ids of their texts."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return bpe.encode_documents(docs, bpe.PrefixEncoder(bpe.read_ranks(spark, path)))
 
 
 STAGES = [
+    ("language ID", identify_language),
+    ("exact dedup", drop_exact_copies),
+    ("SimHash near-dedup", drop_near_copies),
+    ("mixing sources to target weights", mix_to_targets),
     ("byte-level BPE encoding", encode_tokens),
 ]
 
