@@ -31,7 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW = 13
 #: Documents for each block, and so for each automaton.
-BLOCK_ROWS = 4_096
+BLOCK_ROWS = 2_048
 GROUP_BYTES = 1 << 22
 _LAST = (1 << 63) - 1
 
@@ -70,7 +70,7 @@ def seen_windows(docs: DataFrame, buckets: int, window: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, blocks = [(t or "").encode() for t in batch.column(1).to_pylist()], batch.column(0).to_numpy().astype(np.uint32)
-            for a, b in groups_of(texts, 8 * GROUP_BYTES):
+            for a, b in groups_of(texts, 2 * GROUP_BYTES):
                 words, begin = text_words(texts[a:b])
                 ok = _inside(begin, len(words), window)
                 found, block = windows(words, window)[ok], np.repeat(blocks[a:b], np.diff(begin))[: len(ok)][ok]
