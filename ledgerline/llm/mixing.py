@@ -24,11 +24,12 @@ SOFTEN = 0.7
 TOLERANCE = 0.002
 ROUNDS = 20
 NONE = "(none)"
+BYTES_PER_TOKEN = 4
 #: The first topic whose pattern a text has; others are prose.
 TOPICS = {
-    "licence": r"(?i)\b(?:licen[cs]ed?|copyright|all rights reserved)\b",
-    "table": r"\s\|\s",
-    "contact": r"[\w.+-]+@[\w-]+\.\w",
+    "licence": r"[Ll]icen[cs]e|[Cc]opyright|LICEN[CS]E|COPYRIGHT",
+    "table": r"\|\s",
+    "contact": r"@[\w-]+\.\w",
 }
 
 
@@ -36,8 +37,9 @@ def topic_of(text: Column, topics: Mapping[str, str] = TOPICS) -> Column:
     return F.coalesce(*(F.when(F.coalesce(text.rlike(pattern), F.lit(False)), F.lit(name)) for name, pattern in topics.items()), F.lit("prose"))
 
 
-def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+def token_estimate(text: Column) -> Column:
+    """Tokens of a text, by its bytes in UTF-8."""
+    return F.coalesce(F.ceil(F.octet_length(text) / BYTES_PER_TOKEN), F.lit(0)).cast("long")
 
 
 def soft_targets(cells: DataFrame, dimension: str, power: float = SOFTEN) -> DataFrame:
@@ -87,7 +89,7 @@ def mix(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, keep: f
     """
     known = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(NONE)).alias(c)
     luck = F.pmod(F.xxhash64(F.col(id_col), F.col("text"), F.lit("mix")), F.lit(1 << 52)) / float(1 << 52)
-    read = docs.select(F.struct(*docs.columns).alias("row"), known("source"), known("lang"), topic_of(F.col("text")).alias("topic"), word_count(F.col("text")).alias("tokens"), luck.alias("luck"))
+    read = docs.select(F.struct(*docs.columns).alias("row"), known("source"), known("lang"), topic_of(F.col("text")).alias("topic"), token_estimate(F.col("text")).alias("tokens"), luck.alias("luck"))
     cells = read.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"))
     chances = if_small(calibrate(cells, targets, keep))
     found = read.join(chances, list(DIMENSIONS))
