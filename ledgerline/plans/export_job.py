@@ -26,6 +26,7 @@ from ledgerline.operators import audits, lineage
 from ledgerline.operators.flatten import flatten
 from ledgerline.operators.report import union_all
 from ledgerline.operators.skew import configure_session, row_counts
+from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sinks.csv import DEFAULT, CsvDialect, export_folder, export_single_csv
 from ledgerline.sources.tables import JdbcSource, ParquetSource, Source, as_source, read_source_tables
 from ledgerline.spec import SOURCE_TABLES
@@ -39,7 +40,8 @@ def run_export(spark: SparkSession, source: Source | str, target: str, cap: int
 
 def run_export_rows(spark: SparkSession, source: Source | str, target: str, cap: int = 1, dialect: CsvDialect = DEFAULT) -> DataFrame:
     """Run the export and return the rows it wrote, i.e. the flat view that went to the file."""
-    flat = flatten(read_source_tables(spark, source))
+    ensure_checkpoint_dir(spark)
+    flat = flatten(read_source_tables(spark, source)).checkpoint()
     publish(spark, flat, target, cap, dialect)
     return flat
 

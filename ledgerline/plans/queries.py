@@ -206,14 +206,14 @@ def cdc_feed_audit(spark: SparkSession, source: Source | str) -> DataFrame:
     return cdc.feed_audit(_feed(spark, source), read_source_table(spark, source, "movimento"))
 
 
-def incremental_flat_refresh(spark: SparkSession, source: Source | str) -> DataFrame:
-    """The flat view over the current transactions, after the change feed is applied."""
+def incremental_flat_refresh(spark: SparkSession, source: Source | str, target_file: str | None = None) -> DataFrame:
+    """Apply the change feed, publish the flat view over the current transactions as one CSV file, and return it."""
     t = _tables(spark, source)
     merged = cdc.merge_changes(t["movimento"], _feed(spark, source))
-    # The merged table is materialised once (reliable checkpoint in the shared
-    # folder) and the export is rewritten from it.
     ensure_checkpoint_dir(spark)
-    return flat_ops.flatten({**t, "movimento": merged.checkpoint(eager=True)})
+    flat = flat_ops.flatten({**t, "movimento": merged.checkpoint()}).checkpoint()
+    csv_sink.export_single_csv(spark, flat, target_file or f"{new_work_path(spark, 'refresh')}/movimento_flat.csv")
+    return flat
 
 
 # Exported flat CSV files, stored as lines.

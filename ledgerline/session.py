@@ -49,6 +49,7 @@ class HadoopFS:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         self.fs = self._path_cls(path).getFileSystem(conf)
@@ -69,6 +70,17 @@ class HadoopFS:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self.plain.rename(self.path(src), self.path(dst)))
 
+    def replace_file(self, src: str, dst: str) -> None:
+        """Put the file ``src`` in the place of ``dst`` in one step, whether or not ``dst`` exists."""
+        if self.plain is not self.fs:  # a local disk replaces on rename
+            if not self.plain.rename(self.path(src), self.path(dst)):
+                raise OSError(f"could not move {src} to {dst}")
+            return
+        fs = self._jvm.org.apache.hadoop.fs
+        overwrite = self._gateway.new_array(fs.Options.Rename, 1)
+        overwrite[0] = fs.Options.Rename.OVERWRITE
+        fs.FileContext.getFileContext(self.fs.getUri(), self.fs.getConf()).rename(self.path(src), self.path(dst), overwrite)
+
     def delete(self, p: str, recursive: bool = True) -> bool:
         return bool(self.fs.delete(self.path(p), recursive))
 

@@ -2,7 +2,9 @@
 
 Both jobs read the feed with Structured Streaming from files (any batch size,
 ``maxFilesPerTrigger``) and write through ``foreachBatch``. Every micro-batch
-writes into a folder named after its batch id with overwrite, and Spark replays
+writes into a folder named after the stream (an id kept in its checkpoint) and
+its batch id, with overwrite. A stream with a new checkpoint therefore never
+writes over an older one's batches, and Spark replays
 an uncommitted batch with the same id and the same input after a restart. So a
 stop or crash at any point, between or during batches, neither loses nor
 repeats output: the replay rewrites the same folder.
@@ -15,14 +17,16 @@ nothing, whatever the batch boundaries or arrival order. ``compact`` folds the
 log into one row per id (deletes kept as tombstones, lsns kept), so reads apply
 only the folded state and the batches that came after it.
 
-``insert_stream`` takes the inserts, each lsn once (the state store remembers the
-lsns seen, across batches and restarts), joins them to the static card view
-(cards, their accounts and holders, built and checkpointed once before the
-stream starts) exactly as the batch flatten does, and appends the flat rows.
+``insert_stream`` takes the inserts, each lsn once (those that other batches have
+written are left out), joins them to the static card view (cards, their accounts
+and holders, built and checkpointed once before the stream starts) exactly as the
+batch flatten does, and appends the flat rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -50,54 +54,54 @@ def _run(stream_writer, available_now: bool) -> StreamingQuery:
     return query
 
 
+def _batch_folder(spark: SparkSession, batch_id: int) -> str:
+    """``stream=<id>/batch_id=<id>`` for the batch that is being written."""
+    return f"stream={spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/batch_id={batch_id}"
+
+
 def upsert_stream(feed: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each micro-batch's distinct changes to ``<target>/changes/batch_id=<id>``."""
+    """Append each micro-batch's distinct changes to ``<target>/changes/stream=<id>/batch_id=<id>``."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         changes = batch.where(F.col("op").isin(*VALID_OPS)).dropDuplicates(["lsn"])
-        changes.write.mode("overwrite").parquet(f"{target}/changes/batch_id={batch_id}")
+        changes.write.mode("overwrite").parquet(f"{target}/changes/{_batch_folder(batch.sparkSession, batch_id)}")
 
     writer = feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
-# The change log as stored: the feed's columns plus the batch folder it came from.
-_LOG_SCHEMA = T.StructType([*MOVIMENTO_CDC_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+# The change log as stored: the feed's columns plus the stream and batch that wrote them.
+_LOG_SCHEMA = T.StructType([*MOVIMENTO_CDC_SCHEMA.fields, T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
-def _batch_ids(fs: HadoopFS, folder: str) -> list[int]:
-    if not fs.exists(folder):
-        return []
-    return sorted(int(n.split("=", 1)[1]) for n in fs.list_names(folder) if n.startswith("batch_id="))
+def _newest_state(fs: HadoopFS, target: str) -> int:
+    """The number of the newest folded state; 0 if there is none."""
+    folder = f"{target}/compacted"
+    names = fs.list_names(folder) if fs.exists(folder) else []
+    return max((int(n.split("=", 1)[1]) for n in names if n.startswith("state=")), default=0)
 
 
-def _compacted_upto(fs: HadoopFS, target: str) -> int | None:
-    folder = f"{target}/compacted"
-    if not fs.exists(folder):
+def _unfolded(spark: SparkSession, target: str, state: int) -> DataFrame | None:
+    """The log batches that the folded state does not hold yet."""
+    if not HadoopFS(spark, target).exists(f"{target}/changes"):
         return None
-    done = [int(n.split("=", 1)[1]) for n in fs.list_names(folder) if n.startswith("upto=")]
-    return max(done) if done else None
+    log = spark.read.schema(_LOG_SCHEMA).parquet(f"{target}/changes")
+    if not state:
+        return log
+    folded = spark.read.parquet(f"{target}/compacted/state={state}/batches")
+    return log.join(F.broadcast(folded), (log["stream"] == folded["stream"]) & (log["batch_id"] <= folded["upto"]), "left_anti")
 
 
 def _pending_changes(spark: SparkSession, target: str) -> DataFrame | None:
     """The compacted state (latest change per id) plus the log batches after it."""
-    fs = HadoopFS(spark, target)
     cols = MOVIMENTO_CDC_SCHEMA.fieldNames()
-    upto = _compacted_upto(fs, target)
-    parts = []
-    if upto is not None:
-        parts.append(spark.read.schema(MOVIMENTO_CDC_SCHEMA).parquet(f"{target}/compacted/upto={upto}").select(*cols))
-    if any(b > (upto if upto is not None else -1) for b in _batch_ids(fs, f"{target}/changes")):
-        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{target}/changes")
-        if upto is not None:
-            log = log.where(F.col("batch_id") > upto)
-        parts.append(log.select(*cols))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    state = _newest_state(HadoopFS(spark, target), target)
+    log = _unfolded(spark, target, state)
+    changes = None if log is None else log.select(*cols)
+    if not state:
+        return changes
+    folded = spark.read.schema(MOVIMENTO_CDC_SCHEMA).parquet(f"{target}/compacted/state={state}/changes").select(*cols)
+    return folded if changes is None else folded.unionByName(changes)
 
 
 def current_table(spark: SparkSession, base: DataFrame, target: str) -> DataFrame:
@@ -108,47 +112,37 @@ def current_table(spark: SparkSession, base: DataFrame, target: str) -> DataFram
     return merge_changes(base, changes)
 
 
-def compact(spark: SparkSession, target: str) -> int | None:
-    """Fold the change log up to its newest batch into one row per id (deletes kept as tombstones).
+def compact(spark: SparkSession, target: str) -> int:
+    """Fold the change log into one row per id (deletes kept as tombstones).
 
     The folded state keeps each id's deciding lsn, so a late change with a lower
-    lsn still changes nothing. It is written to a staging folder and renamed into
-    place, so readers see either the old or the new state; the log batches stay
-    (they are the stream's output) and reads skip those already folded. Returns
-    the batch id folded up to, or None when there is nothing to fold.
+    lsn still changes nothing, and the newest batch folded of each stream, so later
+    batches of any stream still count. It is written to a staging folder and renamed
+    into place, so readers see either the old or the new state; the log batches stay.
+    Run it between batches. Returns the number of the newest state, 0 if there is none.
     """
     fs = HadoopFS(spark, target)
-    batches = _batch_ids(fs, f"{target}/changes")
-    upto = _compacted_upto(fs, target)
-    if not batches or (upto is not None and batches[-1] <= upto):
-        return upto
-    newest = batches[-1]
-    state = latest_changes(_pending_changes_upto(spark, target, upto, newest))
-    staging = f"{target}/compacted/.staging-upto={newest}"
-    state.select(*MOVIMENTO_CDC_SCHEMA.fieldNames()).write.mode("overwrite").parquet(staging)
-    if not fs.rename(staging, f"{target}/compacted/upto={newest}"):
+    state = _newest_state(fs, target)
+    log = _unfolded(spark, target, state)
+    if log is None or log.isEmpty():
+        return state
+    staging, done = f"{target}/compacted/.staging-{uuid.uuid4().hex}", f"{target}/compacted/state={state + 1}"
+    latest_changes(_pending_changes(spark, target)).select(*MOVIMENTO_CDC_SCHEMA.fieldNames()).write.parquet(f"{staging}/changes")
+    batches = spark.read.schema(_LOG_SCHEMA).parquet(f"{target}/changes").groupBy("stream").agg(F.max("batch_id").alias("upto"))
+    batches.coalesce(1).write.parquet(f"{staging}/batches")
+    if not fs.rename(staging, done):
         raise OSError("could not publish the compacted change state")
-    return newest
-
-
-def _pending_changes_upto(spark: SparkSession, target: str, upto: int | None, newest: int) -> DataFrame:
-    cols = MOVIMENTO_CDC_SCHEMA.fieldNames()
-    log = spark.read.schema(_LOG_SCHEMA).parquet(f"{target}/changes").where(F.col("batch_id") <= newest)
-    if upto is None:
-        return log.select(*cols)
-    log = log.where(F.col("batch_id") > upto)
-    state = spark.read.schema(MOVIMENTO_CDC_SCHEMA).parquet(f"{target}/compacted/upto={upto}")
-    return state.select(*cols).unionByName(log.select(*cols))
+    return state + 1
 
 
 def insert_stream(feed: DataFrame, tables: dict[str, DataFrame], target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Flatten each new insert (each lsn once) and append its flat rows under ``<target>/rows``.
 
     Each batch's inserts are first written to a staging folder, which cuts the
-    lineage back to the stateful deduplication, so the join reads plain files and
-    the micro-batch is computed once however many jobs the join needs.
+    lineage, so the join reads plain files and the micro-batch is computed once
+    however many jobs the join needs.
     """
-    inserts = feed.where(F.col("op") == "I").dropDuplicates(["lsn"])
+    inserts = feed.where(F.col("op") == "I")
     # The static side (cards joined to accounts and holders) is built and
     # checkpointed once; each batch joins only its own inserts to it.
     dims, dims_rows = dimension_view(tables)
@@ -156,11 +150,17 @@ def insert_stream(feed: DataFrame, tables: dict[str, DataFrame], target: str, ch
     dims = dims.checkpoint(eager=True)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = f"{target}/staged/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(staged)
-        movimento = batch.sparkSession.read.parquet(staged)
-        rows = flatten_batch(movimento, dims, dims_rows, carry=(("lsn", "lsn"),))
-        rows.write.mode("overwrite").parquet(f"{target}/rows/batch_id={batch_id}")
+        spark = batch.sparkSession
+        folder = _batch_folder(spark, batch_id)
+        new = batch.dropDuplicates(["lsn"])
+        if HadoopFS(spark, target).exists(f"{target}/rows"):
+            written = spark.read.parquet(f"{target}/rows")
+            others = written.where(F.concat_ws("/", F.concat(F.lit("stream="), "stream"), F.concat(F.lit("batch_id="), "batch_id")) != folder)
+            new = new.join(others.select("lsn"), "lsn", "left_anti")
+        staged = f"{target}/staged/{folder}"
+        new.write.mode("overwrite").parquet(staged)
+        rows = flatten_batch(spark.read.parquet(staged), dims, dims_rows, carry=(("lsn", "lsn"),))
+        rows.write.mode("overwrite").parquet(f"{target}/rows/{folder}")
 
     writer = inserts.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -169,4 +169,4 @@ def insert_stream(feed: DataFrame, tables: dict[str, DataFrame], target: str, ch
 def appended_rows(spark: SparkSession, target: str) -> DataFrame:
     """Every flat row the insert stream has appended so far."""
     rows = spark.read.parquet(f"{target}/rows")
-    return rows.drop("batch_id")
+    return rows.drop("stream", "batch_id")

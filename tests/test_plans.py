@@ -58,3 +58,15 @@ def test_checks_share_one_grouping(spark, sf001):
     plan = plan_text(q.flat_view_checks(spark, sf001))
     scans = re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)
     assert len(scans) == 4, plan
+
+
+def test_as_of_ignores_time_zones(spark, sf0001):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    counts = set()
+    try:
+        for name in ("UTC", "America/Sao_Paulo", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            counts.add(q.transactions_as_of(spark, sf0001).count())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert len(counts) == 1

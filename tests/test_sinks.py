@@ -243,3 +243,14 @@ def test_folder_export_with_a_cap_replaces_the_previous_folder(spark, sf0001, fl
     assert 1 <= len(parts) <= 2
     assert Counter(rows(csv_sink.read_csv(spark, target))) == default_readback(flat_rows)
     assert os.listdir(tmp_path) == ["folder_export"]
+
+
+def test_relative_target_and_empty_view(spark, sf0001, flat_rows, tmp_path, monkeypatch):
+    flat = q.flatten_transactions(spark, sf0001)
+    folder = tmp_path / "empty"
+    csv_sink.write_csv(csv_sink.cap_files(flat.limit(0), 1), str(folder))
+    assert rows(csv_sink.part_record_counts(spark, str(folder))) == [(0, 0)]
+    target = f"{tmp_path}/exports"
+    (tmp_path / "exports.previous-1").mkdir()  # what a run leaves that stopped between its two renames
+    csv_sink.export_folder(spark, flat.limit(3), target, 1)
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["empty", "exports"]

@@ -82,7 +82,27 @@ def test_compaction_keeps_the_current_table(spark, sf0001, tmp_path):
         feed = cdc_stream.read_feed_stream(spark, str(incoming), max_files_per_trigger=1)
         cdc_stream.upsert_stream(feed, target, checkpoint)
         if i in (1, 2):
-            assert cdc_stream.compact(spark, target) is not None
+            assert cdc_stream.compact(spark, target) > 0
     assert Counter(rows(cdc_stream.current_table(spark, base, target))) == expected
     cdc_stream.compact(spark, target)
     assert Counter(rows(cdc_stream.current_table(spark, base, target))) == expected
+
+
+@pytest.mark.parametrize("fold", [False, True])
+def test_a_new_checkpoint_loses_no_earlier_change(spark, sf0001, tmp_path, fold):
+    chunks = _feed_chunks(spark, sf0001, 2)
+    target = str(tmp_path / "table")
+    tables = read_source_tables(spark, sf0001)
+    for i, chunk in enumerate(chunks):
+        incoming = tmp_path / f"incoming-{i}"
+        incoming.mkdir()
+        _write_chunk(spark, chunk, str(incoming / f"chunk-{i}.parquet"), tmp_path)
+        feed = cdc_stream.read_feed_stream(spark, str(incoming))
+        cdc_stream.upsert_stream(feed, target, str(tmp_path / f"upserts-{i}"))
+        cdc_stream.insert_stream(feed, tables, f"{target}-flat", str(tmp_path / f"inserts-{i}"))
+        if fold:
+            cdc_stream.compact(spark, target)
+    got = rows(cdc_stream.current_table(spark, tables["movimento"], target))
+    assert Counter(got) == Counter(rows(q.cdc_merge_transactions(spark, sf0001)))
+    flat = rows(cdc_stream.appended_rows(spark, f"{target}-flat"))
+    assert Counter(flat) == Counter(rows(q.cdc_stream_flatten(spark, sf0001, str(tmp_path / "whole"))))
