@@ -369,6 +369,14 @@ def cdc_stream_upsert(spark: SparkSession, source: Source | str, target: str | N
     return cdc_stream.current_table(spark, read_source_table(spark, source, "movimento"), f"{folder}/table")
 
 
+def cdc_stream_upsert_compacted(spark: SparkSession, source: Source | str, target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the change feed into the transaction table, fold its log to one change per id, and read the table from that."""
+    folder = target or new_work_path(spark, "cdc_stream_upsert_compacted")
+    cdc_stream_upsert(spark, source, folder, max_files_per_trigger)
+    cdc_stream.compact(spark, f"{folder}/table")
+    return cdc_stream.current_table(spark, read_source_table(spark, source, "movimento"), f"{folder}/table")
+
+
 def cdc_stream_flatten(spark: SparkSession, source: Source | str, target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the inserts of the change feed into flat rows; return every row appended."""
     folder = target or new_work_path(spark, "cdc_stream_flatten")

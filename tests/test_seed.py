@@ -15,32 +15,26 @@ from ledgerline.spec import ASSOCIADO, CARTAO, CONTA, FLAT_COLUMNS, MOVIMENTO
 
 T = dt.datetime.fromisoformat
 
-# Fictitious demonstration rows: two members, three accounts, three cards, four transactions.
+# Made up for this test. Card 72 is held by Marta but draws on Otto's account; card 73 is never used.
 SEED = {
-    ASSOCIADO: [(1, "Ana", "Silva", 29, "m1@example.org"), (2, "Bruno", "Souza", 41, "m2@example.org")],
-    CONTA: [
-        (10, "CORRENTE", T("2024-01-10 10:00:00"), 1),
-        (11, "POUPANCA", T("2024-02-05 09:30:00"), 1),
-        (20, "CORRENTE", T("2024-03-01 14:20:00"), 2),
-    ],
+    ASSOCIADO: [(7, "Marta", "Okafor Lima", 63, None), (8, "Otto", "Brandt", 19, "otto@example.net"), (9, "Yara", "Nunes", None, None)],
+    CONTA: [(51, "POUPANCA", T("2019-11-30 23:59:59"), 8), (52, "CORRENTE", T("2021-07-04 06:15:00"), 9)],
     CARTAO: [
-        (100, 5533441100220033, "ANA S SILVA", T("2024-01-15 08:00:00"), 10, 1),
-        (101, 5533441100220044, "ANA S SILVA", T("2024-02-10 11:00:00"), 11, 1),
-        (200, 4411223300445566, "BRUNO SOUZA", T("2024-03-02 10:00:00"), 20, 2),
+        (71, 4000111122223333, "OTTO BRANDT", T("2020-02-29 12:00:00"), 51, 8),
+        (72, 4000111122224444, None, T("2022-08-01 07:45:10"), 51, 7),
+        (73, 4000111122225555, "YARA NUNES", T("2023-05-17 18:30:00"), 52, 9),
     ],
     MOVIMENTO: [
-        (1000, Decimal("120.50"), "SUPERMERCADO", T("2025-01-05 12:01:00"), 100),
-        (1001, Decimal("15.90"), "CAFETERIA", T("2025-01-05 16:10:00"), 100),
-        (1002, Decimal("250.00"), "ELETRO", T("2025-01-06 11:00:00"), 101),
-        (2000, Decimal("89.99"), "FARMACIA", T("2025-01-07 19:45:00"), 200),
+        (301, Decimal("-7.40"), "Estorno, loja 12", T("2024-06-09 08:00:01"), 72),
+        (302, Decimal("1999.00"), "PASSAGEM AEREA", T("2024-12-31 23:10:00"), 71),
+        (303, Decimal("0.05"), "TARIFA", T("2025-03-03 03:03:03"), 72),
     ],
 }
 
 EXPECTED = [
-    ("Ana", "Silva", "29", "120.50", "SUPERMERCADO", "2025-01-05 12:01:00", "5533441100220033", "ANA S SILVA", "2024-01-15 08:00:00", "CORRENTE", "2024-01-10 10:00:00"),
-    ("Ana", "Silva", "29", "15.90", "CAFETERIA", "2025-01-05 16:10:00", "5533441100220033", "ANA S SILVA", "2024-01-15 08:00:00", "CORRENTE", "2024-01-10 10:00:00"),
-    ("Ana", "Silva", "29", "250.00", "ELETRO", "2025-01-06 11:00:00", "5533441100220044", "ANA S SILVA", "2024-02-10 11:00:00", "POUPANCA", "2024-02-05 09:30:00"),
-    ("Bruno", "Souza", "41", "89.99", "FARMACIA", "2025-01-07 19:45:00", "4411223300445566", "BRUNO SOUZA", "2024-03-02 10:00:00", "CORRENTE", "2024-03-01 14:20:00"),
+    ("Marta", "Okafor Lima", "63", "-7.40", "Estorno, loja 12", "2024-06-09 08:00:01", "4000111122224444", None, "2022-08-01 07:45:10", "POUPANCA", "2019-11-30 23:59:59"),
+    ("Otto", "Brandt", "19", "1999.00", "PASSAGEM AEREA", "2024-12-31 23:10:00", "4000111122223333", "OTTO BRANDT", "2020-02-29 12:00:00", "POUPANCA", "2019-11-30 23:59:59"),
+    ("Marta", "Okafor Lima", "63", "0.05", "TARIFA", "2025-03-03 03:03:03", "4000111122224444", None, "2022-08-01 07:45:10", "POUPANCA", "2019-11-30 23:59:59"),
 ]
 
 
@@ -52,7 +46,7 @@ def seed(spark, tmp_path_factory):
     return folder
 
 
-def test_seed_flattens_to_the_four_rows(spark, seed):
+def test_seed_flattens_to_the_expected_rows(spark, seed):
     flat = q.flatten_transactions(spark, seed)
     assert flat.columns == list(FLAT_COLUMNS)
     assert Counter(rows(flat)) == Counter(EXPECTED)

@@ -106,3 +106,8 @@ def test_a_new_checkpoint_loses_no_earlier_change(spark, sf0001, tmp_path, fold)
     assert Counter(got) == Counter(rows(q.cdc_merge_transactions(spark, sf0001)))
     flat = rows(cdc_stream.appended_rows(spark, f"{target}-flat"))
     assert Counter(flat) == Counter(rows(q.cdc_stream_flatten(spark, sf0001, str(tmp_path / "whole"))))
+
+
+def test_compacted_table_equals_batch_merge(spark, odd, tmp_path):
+    got = rows(q.cdc_stream_upsert_compacted(spark, odd, str(tmp_path / "folded")))
+    assert Counter(got) == Counter(rows(q.cdc_merge_transactions(spark, odd)))
