@@ -170,7 +170,7 @@ def column_profile(tables: dict[str, DataFrame], rsd: float = 0.0125) -> DataFra
         for f in df.schema.fields:
             c = F.col(f.name)
             exprs += [
-                count_where(c.isNull()).alias(f"{f.name}__nulls"),
+                F.coalesce(count_where(c.isNull()), F.lit(0)).alias(f"{f.name}__nulls"),
                 F.approx_count_distinct(c, rsd).alias(f"{f.name}__ndv"),
                 as_text(F.min(c), f.dataType).alias(f"{f.name}__min"),
                 as_text(F.max(c), f.dataType).alias(f"{f.name}__max"),
