@@ -24,7 +24,8 @@ def with_month(flat: DataFrame, time_column: str = "data_movimento") -> DataFram
 
 
 def write_by_month(df: DataFrame, folder: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(folder)
+    """Replace the months in ``df``. Rows are gathered by month first (large months are split), so each has few files."""
+    df.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(folder)
 
 
 def read_by_month(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:

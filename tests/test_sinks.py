@@ -254,3 +254,11 @@ def test_relative_target_and_empty_view(spark, sf0001, flat_rows, tmp_path, monk
     (tmp_path / "exports.previous-1").mkdir()  # what a run leaves that stopped between its two renames
     csv_sink.export_folder(spark, flat.limit(3), target, 1)
     assert sorted(p.name for p in tmp_path.iterdir()) == ["empty", "exports"]
+
+
+def test_each_month_has_few_files(spark, sf0001, tmp_path):
+    from ledgerline.sinks import parquet as parquet_sink
+
+    flat = parquet_sink.with_month(q.flatten_transactions(spark, sf0001)).repartition(6)
+    parquet_sink.write_by_month(flat, str(tmp_path / "months"))
+    assert all(len(list(month.glob("*.parquet"))) == 1 for month in (tmp_path / "months").glob("mes=*"))
