@@ -47,7 +47,7 @@ def _statistics(data: bytes, starts: np.ndarray, hashes: np.ndarray, owner: np.n
     return np.stack([
         count(upper) / size, count(digit) / size, count(sign & ~plain) / size * 2, count(plain) / size * 4, count(a == 10) / some,
         distinct / some, again / some, np.minimum(1, (size - words) / some / 16), np.minimum(1, np.log2(size + 1) / 24),
-    ], axis=1)
+    ], axis=1)
 
 
 def features(texts: list[bytes], lengths: list[int | None]) -> tuple[np.ndarray, np.ndarray]:
