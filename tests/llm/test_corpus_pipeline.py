@@ -22,7 +22,7 @@ def test_stages(spark, tmp_path):
         assert table.columns == before.columns + ["token_ids"] * (i == 4)
         texts.append([r.text for r in table.select("text").collect()])
     assert not {None, "", "12 34"} & set(texts[0]) and len(texts[0]) == 64
-    assert set(texts[1]) == set(texts[0]) and set(texts[2]) <= set(texts[1])
+    assert sorted(texts[1]) == sorted(set(texts[0])) and set(texts[2]) <= set(texts[1])
     assert 0 < len(texts[3]) < len(texts[2]) and sorted(texts[4]) == sorted(texts[3])
     assert "a text without id" in texts[2]
 
