@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import bpe, exact_dedup, language, mixing, simhash
+from ledgerline.llm.sizes import if_small
 from ledgerline.session import new_work_path
 
 
@@ -35,8 +36,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of equal texts, keep the row with the largest ``doc_id``."""
-    found = exact_dedup.duplicates(*exact_dedup.split_in_two(docs))
-    return _only(docs, found.where("kept").select("id", "digest"), exact_dedup.text_digest(F.col("text")))
+    kept = exact_dedup.duplicates(*exact_dedup.split_in_two(docs)).where("kept")
+    rows = _only(docs, kept.select("id", "digest"), exact_dedup.text_digest(F.col("text")))
+    repeated = kept.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest").checkpoint()
+    if repeated.isEmpty():
+        return rows
+    # Rows that repeat both id and text are all marked as kept; one of them stays.
+    repeated = if_small(repeated)
+    same = exact_dedup.text_digest(rows["text"]) == repeated["digest"]
+    return rows.join(repeated, same, "left_anti").unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["text"]))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
