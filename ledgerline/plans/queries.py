@@ -256,8 +256,6 @@ def conform_types(spark: SparkSession, source: Source | str) -> DataFrame:
 def _file_report(spark: SparkSession, source: Source | str, rules: tuple[str, ...]) -> DataFrame:
     body, headers = export_lines.body_records(_export_lines(spark, source))
     parts = []
-    if "columns" in rules:
-        parts.append(file_checks.columns_report(headers))
     row_rules = tuple(r for r in rules if r in ("not_empty", "required", "numeric", "min"))
     if row_rules:
         parts.append(file_checks.record_rules(body, headers).where(F.col("rule").isin(*row_rules)))
@@ -268,7 +266,7 @@ def _file_report(spark: SparkSession, source: Source | str, rules: tuple[str, ..
 
 def check_columns(spark: SparkSession, source: Source | str) -> DataFrame:
     """Per exported file: header positions that differ from the 11 expected names."""
-    return _file_report(spark, source, ("columns",))
+    return file_checks.columns_report(export_lines.read_headers(_export_lines(spark, source)))
 
 
 def check_not_empty(spark: SparkSession, source: Source | str) -> DataFrame:

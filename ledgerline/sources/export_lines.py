@@ -11,8 +11,7 @@ earlier line of its file, a running scan over the file. A file may be a large
 share of all lines, so the scan is never a window over a whole file:
 
 1. each line gets its *transition*: the quote state at its end if it starts
-   outside quotes and if it starts inside (a tiny Arrow-batched helper; lines
-   without a quote are the identity and skip it);
+   outside quotes and if it starts inside (lines without a quote keep the state);
 2. lines are cut into blocks of ``block_lines`` consecutive line numbers; a window
    per block composes the transitions for both possible incoming states;
 3. each block is summarised to one row; a window over the block summaries of a
@@ -25,14 +24,8 @@ shuffle; only lines of records that span lines are grouped by record.
 
 from __future__ import annotations
 
-import re
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.functions.text import null_if_token, strip_whitespace
 from ledgerline.operators.scan import block_of
@@ -41,92 +34,37 @@ from ledgerline.session import ensure_checkpoint_dir
 
 DEFAULT_BLOCK_LINES = 1 << 16
 
-# The two Arrow-batched helpers below travel with the tasks (pickled by value),
-# so executors need PySpark, pandas and pyarrow but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SPECIAL = re.compile(r'[",\\]')
+#: What a quoted field holds: everything up to the next quote that no backslash escapes.
+_QUOTED = r'[^"\\]*+(?:\\"?+[^"\\]*+)*+'
+#: A field with the comma before it: its quoted part, if it starts with one, and the rest.
+_FIELD = f',(?:"({_QUOTED})"?+)?+([^,]*+)'
 
 
-def line_end_state(line: str, inside: bool) -> bool:
-    """Quote state at the end of ``line``, given the state at its start.
+def ends_inside(line: Column, inside: bool) -> Column:
+    """Whether ``line`` ends inside quotes, given whether it starts there.
 
     Outside quotes, a quote opens a quoted field only as the first character of a
     field; inside, ``\\"`` is an escaped quote and any other quote closes the field.
+    Once a letter stands for each closed field, only an open one still starts with a quote.
     """
-    skip_next = False
-    for m in _SPECIAL.finditer(line):
-        i, ch = m.start(), m.group()
-        if skip_next:
-            skip_next = False
-        elif inside:
-            if ch == "\\" and line.startswith('"', i + 1):
-                skip_next = True
-            elif ch == '"':
-                inside = False
-        elif ch == '"' and (i == 0 or line[i - 1] == ","):
-            inside = True
-    return inside
-
-
-def transition_code(line: str) -> int:
-    """Bit 0: end state when starting outside quotes; bit 1: when starting inside."""
-    if '"' not in line:
-        return 2
-    return int(line_end_state(line, False)) | (int(line_end_state(line, True)) << 1)
-
-
-def split_record(text: str) -> list[str]:
+    started = F.concat(F.lit(',"' if inside else ","), line)
+    open_left = F.regexp_replace(started, f',"{_QUOTED}"', ",q").contains(',"')
+    return F.when(line.contains('"'), open_left).otherwise(F.lit(inside))
+
+
+def split_record(text: Column) -> Column:
     """Field texts of one record, without enclosing quotes and with ``\\"`` read as a quote."""
-    if '"' not in text:
-        return text.split(",")
-    fields: list[str] = []
-    buf: list[str] = []
-    inside = False
-    field_start = True
-    i, n = 0, len(text)
-    while i < n:
-        ch = text[i]
-        if inside:
-            if ch == "\\" and i + 1 < n and text[i + 1] == '"':
-                buf.append('"')
-                i += 2
-                continue
-            if ch == '"':
-                inside = False
-            else:
-                buf.append(ch)
-        elif ch == ",":
-            fields.append("".join(buf))
-            buf = []
-            field_start = True
-            i += 1
-            continue
-        elif ch == '"' and field_start:
-            inside = True
-        else:
-            buf.append(ch)
-        field_start = False
-        i += 1
-    fields.append("".join(buf))
-    return fields
-
-
-@F.pandas_udf(T.IntegerType())
-def _transitions(lines: pd.Series) -> pd.Series:
-    return lines.map(transition_code).astype("int32")
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _split(records: pd.Series) -> pd.Series:
-    return records.map(split_record)
+    led = F.concat(F.lit(","), text)
+    quoted, rest = (F.regexp_extract_all(led, F.lit(_FIELD), F.lit(i)) for i in (1, 2))
+    joined = F.zip_with(quoted, rest, lambda q, r: F.concat(F.replace(q, F.lit('\\"'), F.lit('"')), r))
+    return F.when(text.contains('"'), joined).otherwise(F.split(text, ","))
 
 
 def line_states(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Each line with ``start_state``, ``end_state`` (True = inside quotes) and ``record_no``."""
-    t = lines.select("file_name", "line_no", "line", _transitions(F.col("line")).alias("_t"), block_of("line_no", block_lines).alias("_blk"))
-    e0 = (F.col("_t") % 2) == 1
-    e1 = F.col("_t") >= 2
+    e0, e1 = F.col("_e0"), F.col("_e1")
+    ends = [ends_inside(F.col("line"), inside).alias(name) for name, inside in (("_e0", False), ("_e1", True))]
+    t = lines.select("file_name", "line_no", "line", *ends, block_of("line_no", block_lines).alias("_blk"))
     t = t.withColumn("_neg", (e0 & ~e1).cast("int")).withColumn("_const", F.when(e0 == e1, e0))
 
     w = Window.partitionBy("file_name", "_blk").orderBy("line_no")
@@ -146,9 +84,7 @@ def line_states(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Dat
     t = t.withColumn("_start0", F.lag("_end0", 1, False).over(w)).withColumn("_start1", F.lag("_end1", 1, True).over(w))
     t = t.withColumn("_lrs0", F.max(F.when(~F.col("_start0"), F.col("line_no"))).over(incl))
     t = t.withColumn("_lrs1", F.max(F.when(~F.col("_start1"), F.col("line_no"))).over(incl))
-    # The block summaries and every later step read these per-line results; the
-    # checkpoint computes them (and the Arrow helper) once.
-    t = checkpointed(t.drop("_lc"))
+    t = t.drop("_lc")
 
     blocks = t.groupBy("file_name", "_blk").agg(
         F.max_by("_end0", "line_no").alias("g0"),
@@ -184,7 +120,7 @@ def records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFra
     grouped = spanning.groupBy("file_name", "record_no").agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
     multi = grouped.select("file_name", "record_no", F.array_join(F.col("_parts.line"), "\n").alias("text"))
     out = single.unionByName(multi)
-    return out.withColumn("fields", _split(F.col("text")))
+    return out.withColumn("fields", split_record(F.col("text")))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -198,16 +134,41 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _with_names(header: DataFrame) -> DataFrame:
+    return header.withColumn("names", F.transform("raw_names", lambda x: strip_whitespace(x)))
+
+
 def headers(recs: DataFrame) -> DataFrame:
     """Per file: the header record's number, its raw field texts and the stripped names."""
-    h = recs.groupBy("file_name").agg(F.min_by("fields", "record_no").alias("raw_names"), F.min("record_no").alias("header_no"))
-    return h.withColumn("names", F.transform("raw_names", lambda x: strip_whitespace(x)))
+    return _with_names(recs.groupBy("file_name").agg(F.min_by("fields", "record_no").alias("raw_names"), F.min("record_no").alias("header_no")))
 
 
-def header_names(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def read_headers(lines: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """The same as ``headers``, from each file's first line and the lines that continue it.
+
+    One map-side combined pass finds the first lines. Only files whose header has a
+    line break in a quoted name are read again, up to the line that ends the header.
+    """
+    first = checkpointed(lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("text")))
+    unfinished = ends_inside(F.col("text"), False)
+    spanning = first.where(unfinished)
+    n = spanning.count()
+    whole = first.where(~unfinished)
+    if n:
+        starts = spanning.select(F.col("file_name").alias("_hf"), "header_no")
+        later = key_join(lines, starts, "file_name", "_hf", hot_rows=hot_rows, right_rows=n).where(F.col("line_no") > F.col("header_no"))
+        last = checkpointed(later.where(~ends_inside(F.col("line"), True)).groupBy("_hf").agg(F.min("line_no").alias("last_no")))
+        bounds = starts.join(last, "_hf", "left")
+        parts = key_join(lines, bounds, "file_name", "_hf", hot_rows=hot_rows, right_rows=n)
+        parts = parts.where(F.col("last_no").isNull() | (F.col("line_no") <= F.col("last_no")))
+        joined = parts.groupBy("file_name", "header_no").agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
+        whole = whole.unionByName(joined.select("file_name", "header_no", F.array_join(F.col("_parts.line"), "\n").alias("text")))
+    return _with_names(whole.select("file_name", "header_no", split_record(F.col("text")).alias("raw_names")))
+
+
+def header_names(lines: DataFrame) -> DataFrame:
     """Per file and header field: position (1-based), raw text and the stripped name."""
-    h = headers(records(lines, block_lines))
-    return h.select("file_name", F.posexplode("raw_names").alias("pos", "raw")).select(
+    return read_headers(lines).select("file_name", F.posexplode("raw_names").alias("pos", "raw")).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("position"), "raw", strip_whitespace(F.col("raw")).alias("name")
     )
 

@@ -1,13 +1,47 @@
 """Parsing exported CSV lines back into records, checked against a sequential parse."""
 
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from support import DATA_ROOT
 
 from ledgerline.sources import export_lines as el
 
 
+def ends_inside(line, inside):
+    """The quote state after a line, one character at a time."""
+    at = 0
+    while at < len(line):
+        if inside and line.startswith('\\"', at):
+            at += 1
+        elif line[at] == '"' and (inside or at == 0 or line[at - 1] == ","):
+            inside = not inside
+        at += 1
+    return inside
+
+
+def split_record(text):
+    """The fields of a record, one character at a time."""
+    fields, at = [""], 0
+    inside, fresh = False, True
+    while at < len(text):
+        ch = text[at]
+        if inside and text.startswith('\\"', at):
+            fields[-1] += '"'
+            at += 1
+        elif ch == '"' and (inside or fresh):
+            inside = not inside
+        elif ch == "," and not inside:
+            fields.append("")
+        else:
+            fields[-1] += ch
+        fresh = ch == "," and not inside
+        at += 1
+    return fields
+
+
 def sequential_records(lines_by_file):
     """Parse each file front to back, one character at a time: the obvious, unscaled way."""
     out = []
@@ -19,31 +53,57 @@ def sequential_records(lines_by_file):
             if not buf_lines:
                 first = line_no
             buf_lines.append(line)
-            inside = el.line_end_state(line, inside)
+            inside = ends_inside(line, inside)
             if not inside:
                 text = "\n".join(buf_lines)
-                out.append((file_name, first, text, tuple(el.split_record(text))))
+                out.append((file_name, first, text, tuple(split_record(text))))
                 buf_lines = []
         if buf_lines:
             text = "\n".join(buf_lines)
-            out.append((file_name, first, text, tuple(el.split_record(text))))
+            out.append((file_name, first, text, tuple(split_record(text))))
     return out
 
 
-def test_split_record_rules():
-    assert el.split_record('a,"b,c",d') == ["a", "b,c", "d"]
-    assert el.split_record('"say \\"hi\\"",') == ['say "hi"', ""]
-    assert el.split_record('x,"l1\nl2"') == ["x", "l1\nl2"]
-    assert el.split_record('a"b,c') == ['a"b', "c"]
-    assert el.split_record('""') == [""]
+RECORDS = {
+    'a,"b,c",d': ["a", "b,c", "d"],
+    '"say \\"hi\\"",': ['say "hi"', ""],
+    'x,"l1\nl2"': ["x", "l1\nl2"],
+    'a"b,c': ['a"b', "c"],
+    '""': [""],
+    "": [""],
+    ",": ["", ""],
+    '"a"b\\"c,d': ['ab\\"c', "d"],
+    '"open, to the end': ["open, to the end"],
+}
+
+
+def test_split_record_rules(spark):
+    got = spark.createDataFrame([(t,) for t in RECORDS], "text string").select("text", el.split_record(F.col("text")).alias("fields"))
+    assert {r.text: r.fields for r in got.collect()} == RECORDS
+
+
+def test_random_lines_match_the_sequential_parse(spark):
+    rng = random.Random(7)
+    texts = sorted({"".join(rng.choice('",\\a\n') for _ in range(rng.randrange(14))) for _ in range(20_000)})
+    text = F.col("text")
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        "text", el.ends_inside(text, False).alias("outside"), el.ends_inside(text, True).alias("inside"), el.split_record(text).alias("fields")
+    )
+    for r in got.collect():
+        assert (r.outside, r.inside, r.fields) == (ends_inside(r.text, False), ends_inside(r.text, True), split_record(r.text)), r.text
+
+
+def test_no_python_in_the_parse(spark):
+    plan = el.records(_lines(spark, SAMPLE))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
 
 
-def test_line_transitions():
-    assert el.transition_code("plain,text") == 2  # identity
-    assert el.transition_code('a,"open') == 1  # flips the state: opens a quote from outside, closes one from inside
-    assert el.line_end_state('a,"open', False) is True
-    assert el.line_end_state('close",b', True) is False
-    assert el.line_end_state('a,"x\\",y', False) is True
+def test_headers_alone_equal_those_of_the_records(spark):
+    # Made-up header whose quoted name holds line breaks and a quote that never closes.
+    rows = [*SAMPLE, ("f4", 1, 'a ,"b'), ("f4", 2, "more"), ("f4", 3, 'end",c'), ("f4", 4, "1,2,3"), ("f5", 1, 'a,"b'), ("f5", 2, "c")]
+    order = ["file_name", "header_no", "raw_names", "names"]
+    want = el.headers(el.records(_lines(spark, rows))).select(order).collect()
+    assert sorted(el.read_headers(_lines(spark, rows)).select(order).collect()) == sorted(want)
 
 
 def _lines(spark, rows):
