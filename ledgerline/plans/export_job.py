@@ -105,6 +105,8 @@ def _parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     src.add_argument("--parquet-source", help="folder with one <table>.parquet per source table")
     src.add_argument("--jdbc-url", help="JDBC URL of the source database")
     p.add_argument("--jdbc-driver", default="org.postgresql.Driver")
+    p.add_argument("--jdbc-partition-column", default="id", help="whole-number column whose ranges are read at once")
+    p.add_argument("--jdbc-partitions", type=int, default=16, help="ranges, and so connections, for each table (default 16)")
     p.add_argument("--target", required=True, help="file to publish (cap 1) or folder of part files")
     p.add_argument("--cap", type=int, default=1, help="maximum number of part files (default 1)")
     p.add_argument("--dialect", choices=["default", "rfc4180"], default="default")
@@ -112,13 +114,19 @@ def _parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     return p.parse_args(argv)
 
 
+def source_of(args: argparse.Namespace) -> Source:
+    if args.parquet_source:
+        return ParquetSource(args.parquet_source)
+    return JdbcSource(args.jdbc_url, args.jdbc_driver, partition_column=args.jdbc_partition_column, num_partitions=args.jdbc_partitions)
+
+
 def main(argv: list[str] | None = None) -> None:
     from ledgerline.sinks.csv import RFC4180
 
     args = _parse_args(argv)
     spark = SparkSession.builder.appName("ledgerline-export").getOrCreate()
     configure_session(spark)
-    source = ParquetSource(args.parquet_source) if args.parquet_source else JdbcSource(args.jdbc_url, args.jdbc_driver)
+    source = source_of(args)
     dialect = RFC4180 if args.dialect == "rfc4180" else DEFAULT
     if args.gated:
         report = gated_export(spark, as_source(source), args.target, args.cap, dialect)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.sources.jdbc import JdbcPartitioning, read_table
+from ledgerline.sources.jdbc import JdbcPartitioning, partitioning_for, read_table
 from ledgerline.spec import EXPORT_LINES_SCHEMA, MOVIMENTO_CDC_SCHEMA, SOURCE_TABLES, TABLES_BY_NAME, TableSpec
 
 
@@ -46,7 +46,11 @@ class ParquetSource:
 
 @dataclass(frozen=True)
 class JdbcSource:
-    """A relational database reached by URL; credentials from arguments or the environment."""
+    """A relational database reached by URL; credentials from arguments or the environment.
+
+    Tables without a ``partitioning`` of their own are read in ``num_partitions`` ranges of
+    ``partition_column`` at once, or through one connection when that is 1.
+    """
 
     url: str
     driver: str
@@ -54,9 +58,14 @@ class JdbcSource:
     password: str | None = None
     partitioning: dict[str, JdbcPartitioning] = field(default_factory=dict)
     fetch_size: int = 10_000
+    partition_column: str = "id"
+    num_partitions: int = 1
 
     def raw(self, spark: SparkSession, table: str) -> DataFrame:
-        return read_table(spark, self.url, table, self.driver, self.user, self.password, self.partitioning.get(table), self.fetch_size)
+        ranges = self.partitioning.get(table)
+        if ranges is None and self.num_partitions > 1:
+            ranges = partitioning_for(spark, self.url, table, self.partition_column, self.driver, self.num_partitions, self.user, self.password)
+        return read_table(spark, self.url, table, self.driver, self.user, self.password, ranges, self.fetch_size)
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         return conform_schema(self.raw(spark, spec.name), spec.schema)

@@ -42,3 +42,21 @@ def test_jdbc_source_passes_partitioning_per_table():
 
 def test_bounds_query():
     assert jdbc.bounds_query("movimento", "id") == "(SELECT MIN(id) AS lo, MAX(id) AS hi FROM movimento) bounds"
+
+
+def test_export_job_reads_tables_in_parallel_ranges(monkeypatch):
+    from ledgerline.plans import export_job
+    from ledgerline.sources import tables
+
+    class Bounds:
+        def first(self):
+            return (5, 905)
+
+    # No database: the bounds are made up, and the read's arguments are kept.
+    monkeypatch.setattr(jdbc, "read_table", lambda *args: Bounds())
+    monkeypatch.setattr(tables, "read_table", lambda *args: args)
+    argv = ["--jdbc-url", "jdbc:x", "--target", "out.csv"]
+    read = export_job.source_of(export_job._parse_args(argv)).raw(None, "movimento")
+    assert jdbc.JdbcPartitioning("id", 5, 905, 16) in read
+    read = export_job.source_of(export_job._parse_args([*argv, "--jdbc-partitions", "1"])).raw(None, "movimento")
+    assert not any(isinstance(a, jdbc.JdbcPartitioning) for a in read)
