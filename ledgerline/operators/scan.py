@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import ensure_checkpoint_dir
 
 
 def block_of(order: Column | str, width: int) -> Column:
@@ -25,34 +26,27 @@ def block_of(order: Column | str, width: int) -> Column:
     return F.floor(col / F.lit(width)).cast("long")
 
 
-DEFAULT_MAX_BLOCKS = 100_000
+DEFAULT_BLOCK_ROWS = 1 << 20
 
 
-def prior_max(
-    df: DataFrame,
-    keys: list[str],
-    order: str,
-    value: str,
-    out: str = "prior_max",
-    width: int | None = None,
-    max_blocks: int = DEFAULT_MAX_BLOCKS,
-) -> DataFrame:
+def in_blocks(df: DataFrame, order: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``df`` with ``_blk``, the number of its block: about ``block_rows`` rows that follow each other by ``order``.
+
+    Blocks hold equal numbers of rows however unevenly the order values lie. The result is
+    checkpointed, so every reader sees the same blocks.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    blocks = max(1, -(-df.count() // block_rows))
+    return df.repartitionByRange(blocks, order).withColumn("_blk", F.spark_partition_id()).checkpoint()
+
+
+def prior_max(df: DataFrame, keys: list[str], order: str, value: str, out: str = "prior_max", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over rows of the same ``keys`` with a lower ``order``.
 
     ``order`` must be distinct within ``keys`` (aggregate ties first). Null when no
-    earlier row exists. Without a ``width``, blocks are sized from the data's
-    smallest and largest ``order`` so that there are at most ``max_blocks`` of
-    them, however sparse the order values are; the block summaries of one key
-    are then bounded by ``max_blocks`` rows.
+    earlier row exists. Pass only the columns that are needed, as the rows are written once.
     """
-    if width is None:
-        lo, hi = df.agg(F.min(order), F.max(order)).first()
-        if lo is None:
-            return df.withColumn(out, F.lit(None).cast(df.schema[value].dataType))
-        width = max(1, -(-(int(hi) - int(lo) + 1) // max_blocks))
-        d = df.withColumn("_blk", block_of(F.col(order) - F.lit(int(lo)), width))
-    else:
-        d = df.withColumn("_blk", block_of(order, width))
+    d = in_blocks(df, order, block_rows)
     within = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_in_prior", F.max(value).over(within))
     blocks = d.groupBy(*keys, "_blk").agg(F.max(value).alias("_blk_max"))
