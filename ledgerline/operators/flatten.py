@@ -102,7 +102,7 @@ def _join_fact(m: DataFrame, dims: DataFrame, dims_rows: int, view: ViewSpec, ho
     key = _q(*_split(first.ref))
     rows = row_counts({"m": m})["m"]
     hot = None if hot_rows is None else find_hot_keys(m, key, hot_rows, rows=rows)
-    return key_join(spread(m), dims, key, _q(first.alias, first.key), hot_rows=hot_rows, hot=hot, right_rows=dims_rows)
+    return key_join(m, dims, key, _q(first.alias, first.key), hot_rows=hot_rows, hot=hot, right_rows=dims_rows, spread_left=True)
 
 
 def dimension_view(
@@ -192,8 +192,7 @@ def transaction_card(movimento: DataFrame, cartao: DataFrame, hot_rows: int | No
     )
     ct = cartao.select(F.col("id").alias("id_cartao"), "id_conta", "id_associado", "num_cartao")
     rows = row_counts({"m": m, "ct": ct})
-    m = spread(m)
-    j = key_join(m, ct, "m_id_cartao", "id_cartao", hot_rows=hot_rows, right_rows=rows["ct"], hot=_hot(m, "m_id_cartao", hot_rows, rows["m"]))
+    j = key_join(m, ct, "m_id_cartao", "id_cartao", hot_rows=hot_rows, right_rows=rows["ct"], hot=_hot(m, "m_id_cartao", hot_rows, rows["m"]), spread_left=True)
     return j.select("movimento_id", "id_cartao", "id_conta", "id_associado", "vlr_transacao", "data_movimento", "num_cartao")
 
 
@@ -212,8 +211,7 @@ def card_account(movimento: DataFrame, cartao: DataFrame, conta: DataFrame, hot_
     m = movimento.select(F.col("id").alias("movimento_id"), F.col("id_cartao").alias("m_id_cartao"))
     rows = row_counts({"m": m, "ct": ct, "c": c})
     cards = key_join(ct, c, "id_conta", "c_id", hot_rows=hot_rows, right_rows=rows["c"], hot=_hot(ct, "id_conta", hot_rows, rows["ct"]))
-    m = spread(m)
-    j = key_join(m, cards, "m_id_cartao", "id_cartao", hot_rows=hot_rows, right_rows=rows["ct"], hot=_hot(m, "m_id_cartao", hot_rows, rows["m"]))
+    j = key_join(m, cards, "m_id_cartao", "id_cartao", hot_rows=hot_rows, right_rows=rows["ct"], hot=_hot(m, "m_id_cartao", hot_rows, rows["m"]), spread_left=True)
     return j.select("movimento_id", "id_cartao", "id_conta", "tipo", "data_criacao_conta", "owner_id", "card_holder_id")
 
 
@@ -232,8 +230,7 @@ def card_holder(
     rows = row_counts({"m": m, "ct": ct, "c": c, "a": a})
     cards = key_join(ct, c, "id_conta", "c_id", hot_rows=hot_rows, right_rows=rows["c"], hot=_hot(ct, "id_conta", hot_rows, rows["ct"]))
     cards = key_join(cards, a, "card_holder_id", "holder_id", hot_rows=hot_rows, right_rows=rows["a"], hot=_hot(ct, "card_holder_id", hot_rows, rows["ct"]))
-    m = spread(m)
-    j = key_join(m, cards, "m_id_cartao", "id_cartao", hot_rows=hot_rows, right_rows=rows["ct"], hot=_hot(m, "m_id_cartao", hot_rows, rows["m"]))
+    j = key_join(m, cards, "m_id_cartao", "id_cartao", hot_rows=hot_rows, right_rows=rows["ct"], hot=_hot(m, "m_id_cartao", hot_rows, rows["m"]), spread_left=True)
     return j.select("movimento_id", "id_cartao", "holder_id", "owner_id", "nome", "sobrenome", "idade")
 
 

@@ -62,6 +62,18 @@ def estimated_row_bytes(schema: T.StructType) -> int:
     return size
 
 
+def fits_broadcast(df: DataFrame, rows: int, limit: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` is at most ``limit`` bytes large, by its own rows and text lengths.
+
+    ``rows``, its expected number of rows, rules out large sides before any is measured.
+    """
+    if rows * estimated_row_bytes(df.schema) > limit:
+        return False
+    texts = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)).cast("long") for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    found = df.agg(F.count(F.lit(1)).alias("n"), F.sum(sum(texts, F.lit(0).cast("long"))).alias("text")).first()
+    return found.n * estimated_row_bytes(df.schema) + (found.text or 0) <= limit
+
+
 def find_hot_keys(
     df: DataFrame,
     key: str,
@@ -92,6 +104,7 @@ def key_join(
     hot: list | None = None,
     right_rows: int | None = None,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    spread_left: bool = False,
 ) -> DataFrame:
     """Join ``left`` (many side) to ``right`` (keyed side) on ``left_key = right_key``.
 
@@ -99,19 +112,20 @@ def key_join(
     they are already known (for example, counted on a base table); otherwise they
     are counted on ``left``. ``hot_rows=None`` turns the split off.
 
-    ``right_rows`` is a checked upper bound on the rows of ``right``. When those
-    rows are estimated within ``broadcast_bytes`` the whole right side is
-    broadcast; beyond it the join shuffles both sides and builds its hash table
-    from the right side, so the many side is never the one broadcast.
+    ``right_rows`` is the expected number of rows of ``right``. A right side that fits
+    ``broadcast_bytes`` when measured is broadcast; beyond that both sides are shuffled
+    and merged, which spills where memory is short and never broadcasts the many side.
+    ``spread_left`` spreads an under-partitioned ``left`` (see ``spread``) before a
+    broadcast join; a shuffle join spreads it anyway.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"unsupported join type {how}")
 
     def plain(lhs: DataFrame, rhs: DataFrame) -> DataFrame:
-        if right_rows is not None and right_rows * estimated_row_bytes(rhs.schema) <= broadcast_bytes:
-            rhs = F.broadcast(rhs)
+        if right_rows is not None and fits_broadcast(rhs, right_rows, broadcast_bytes):
+            lhs, rhs = spread(lhs) if spread_left else lhs, F.broadcast(rhs)
         elif right_rows is not None:
-            rhs = rhs.hint("shuffle_hash")
+            rhs = rhs.hint("merge")
         return lhs.join(rhs, lhs[left_key] == rhs[right_key], how)
 
     if hot_rows is None:
@@ -125,7 +139,9 @@ def key_join(
     left_hot = left.where(lk.isin(hot))
     left_cold = left.where(lk.isNull() | ~lk.isin(hot))
     right_hot = right.where(F.col(right_key).isin(hot))
-    hot_part = left_hot.join(F.broadcast(right_hot), left_hot[left_key] == right_hot[right_key], how)
+    # Repeated parents could make even these rows many, so their size is checked as well.
+    right_hot = F.broadcast(right_hot) if fits_broadcast(right_hot, len(hot), broadcast_bytes) else right_hot
+    hot_part = left_hot.join(right_hot, left_hot[left_key] == right_hot[right_key], how)
     return hot_part.unionByName(plain(left_cold, right))
 
 

@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from ledgerline.operators.skew import find_hot_keys, key_join, row_counts, spread
+from ledgerline.operators.skew import find_hot_keys, fits_broadcast, key_join, row_counts, spread
 
 keys = st.one_of(st.none(), st.integers(min_value=0, max_value=4))
 left_rows = st.lists(st.tuples(keys, st.integers(0, 9)), min_size=0, max_size=30)
@@ -54,5 +55,11 @@ def test_oversized_parent_is_shuffled_not_broadcast(spark):
     big = key_join(lhs, rhs, "k", "rk", hot_rows=None, right_rows=10**9)
     plan = lambda df: spark.sparkContext._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
     assert "BroadcastHashJoin" in plan(small)
-    assert "ShuffledHashJoin" in plan(big) and "BroadcastHashJoin" not in plan(big)
+    assert "SortMergeJoin" in plan(big) and "BroadcastHashJoin" not in plan(big)
     assert sorted(r.k for r in big.collect()) == list(range(10))
+
+
+def test_long_texts_are_measured_before_a_broadcast(spark):
+    rows = spark.range(10).select(F.col("id").alias("rk"), F.repeat(F.lit("x"), 1000).alias("text"))
+    assert fits_broadcast(rows, 10, 20_000)
+    assert not fits_broadcast(rows, 10, 5_000)
