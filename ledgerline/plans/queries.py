@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.render import decimal_text, integer_text, long_text, timestamp_text
 from ledgerline.functions.text import is_blank, to_number
-from ledgerline.operators import audits, cdc, file_checks, lineage
+from ledgerline.operators import audits, cdc, file_checks, history, landed, lineage, spend
 from ledgerline.operators import flatten as flat_ops
 from ledgerline.operators.report import union_all
 from ledgerline.plans import export_job
@@ -24,7 +24,7 @@ from ledgerline.sinks import csv as csv_sink
 from ledgerline.sinks import parquet as parquet_sink
 from ledgerline.sinks.tables import read_quarantine, write_quarantine
 from ledgerline.sources import csv_files, export_lines
-from ledgerline.sources.tables import Source, as_source, read_change_feed, read_export_lines, read_source_table, read_source_tables
+from ledgerline.sources.tables import Source, as_source, read_change_feed, read_export_lines, read_landed_tables, read_source_table, read_source_tables
 from ledgerline.spec import FLAT_COLUMNS
 from ledgerline.streaming import cdc_stream
 
@@ -179,6 +179,44 @@ def flat_view_checks(spark: SparkSession, source: Source | str) -> DataFrame:
     return lineage.flat_view_checks(flat_ops.flatten_typed(_tables(spark, source)))
 
 
+def monthly_spend_by_account_type(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Rows and amounts of the flat view per month and account type."""
+    return spend.monthly_spend(_tables(spark, source))
+
+
+def member_features(spark: SparkSession, source: Source | str, as_of: dt.datetime = spend.DEFAULT_AS_OF) -> DataFrame:
+    """Cards and spending of every member, from what was known at ``as_of``."""
+    return spend.member_features(_tables(spark, source), as_of)
+
+
+# Source tables that land as text.
+
+
+def check_declared_types(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Per landed column: values that do not fit the declared type."""
+    return landed.type_report(read_landed_tables(spark, source))
+
+
+def quarantine_landed_rows(spark: SparkSession, source: Source | str) -> DataFrame:
+    """The landed rows that the declared schema refuses, with every reason."""
+    return landed.judge(read_landed_tables(spark, source))[1]
+
+
+def landed_flat_export(spark: SparkSession, source: Source | str, target: str | None = None) -> DataFrame:
+    """Export the flat view of the accepted landed rows and write the refused ones to a quarantine.
+
+    ``target`` is a folder for ``movimento_flat.csv`` and ``quarantine``. Returns the exported
+    rows with the ``row_no`` of their transactions.
+    """
+    folder = target or new_work_path(spark, "landed_export")
+    accepted, refused = landed.judge(read_landed_tables(spark, source))
+    refused.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    cards, rows = flat_ops.dimension_view(accepted)
+    flat = flat_ops.flatten_batch(accepted["movimento"], cards, rows, carry=(("row_no", "row_no"),)).checkpoint()
+    export_job.publish(spark, flat.drop("row_no"), f"{folder}/movimento_flat.csv")
+    return flat
+
+
 # The change feed, applied in batch.
 
 
@@ -216,6 +254,17 @@ def incremental_flat_refresh(spark: SparkSession, source: Source | str, target_f
     return flat
 
 
+def transaction_history(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Every version of every transaction with the time span in which it held."""
+    return history.versions(read_source_table(spark, source, "movimento"), _feed(spark, source))
+
+
+def flat_export_changes(spark: SparkSession, source: Source | str) -> DataFrame:
+    """The flat rows that applying the change feed adds to or drops from the export."""
+    ensure_checkpoint_dir(spark)
+    return history.changed_flat_rows(_tables(spark, source), _feed(spark, source))
+
+
 # Exported flat CSV files, stored as lines.
 
 

@@ -88,6 +88,11 @@ def read_source_table(spark: SparkSession, source: Source | str, name: str) -> D
     return as_source(source).read(spark, TABLES_BY_NAME[name])
 
 
+def read_landed_tables(spark: SparkSession, source: Source | str) -> dict[str, DataFrame]:
+    """The four source tables as they land in text (``<table>_landed``), by the table's own name."""
+    return {spec.name: as_source(source).raw(spark, f"{spec.name}_landed").select("row_no", *spec.column_names) for spec in SOURCE_TABLES}
+
+
 def read_change_feed(spark: SparkSession, source: Source | str, table: str = "movimento_cdc") -> DataFrame:
     return conform_schema(as_source(source).raw(spark, table), MOVIMENTO_CDC_SCHEMA)
 

@@ -22,6 +22,8 @@ class ColumnSpec:
     dtype: T.DataType
     nullable: bool = True
     max_length: int | None = None
+    #: The source's own type, where extracts hold a wider one.
+    source_type: T.DataType | None = None
 
 
 @dataclass(frozen=True)
@@ -46,12 +48,6 @@ class TableSpec:
     def column_names(self) -> list[str]:
         return [c.name for c in self.columns]
 
-    def column(self, name: str) -> ColumnSpec:
-        for c in self.columns:
-            if c.name == name:
-                return c
-        raise KeyError(f"{self.name} has no column {name}")
-
     @property
     def not_null_columns(self) -> list[str]:
         """Declared NOT NULL columns other than the primary key."""
@@ -92,10 +88,16 @@ ID = T.LongType()
 TS = T.TimestampNTZType()
 AMOUNT = T.DecimalType(10, 2)
 
+
+def _id(name: str) -> ColumnSpec:
+    """An id or reference: the source keeps it in 32 bits, extracts in 64."""
+    return ColumnSpec(name, ID, nullable=False, source_type=T.IntegerType())
+
+
 ASSOCIADO = TableSpec(
     "associado",
     (
-        ColumnSpec("id", ID, nullable=False),
+        _id("id"),
         ColumnSpec("nome", T.StringType(), nullable=False, max_length=100),
         ColumnSpec("sobrenome", T.StringType(), nullable=False, max_length=100),
         ColumnSpec("idade", T.IntegerType()),
@@ -106,10 +108,10 @@ ASSOCIADO = TableSpec(
 CONTA = TableSpec(
     "conta",
     (
-        ColumnSpec("id", ID, nullable=False),
+        _id("id"),
         ColumnSpec("tipo", T.StringType(), nullable=False, max_length=30),
         ColumnSpec("data_criacao", TS, nullable=False),
-        ColumnSpec("id_associado", ID, nullable=False),
+        _id("id_associado"),
     ),
     foreign_keys=(ForeignKey("id_associado", "associado"),),
 )
@@ -117,12 +119,12 @@ CONTA = TableSpec(
 CARTAO = TableSpec(
     "cartao",
     (
-        ColumnSpec("id", ID, nullable=False),
+        _id("id"),
         ColumnSpec("num_cartao", T.LongType(), nullable=False),
         ColumnSpec("nom_impresso", T.StringType(), max_length=100),
         ColumnSpec("data_criacao", TS, nullable=False),
-        ColumnSpec("id_conta", ID, nullable=False),
-        ColumnSpec("id_associado", ID, nullable=False),
+        _id("id_conta"),
+        _id("id_associado"),
     ),
     foreign_keys=(ForeignKey("id_conta", "conta"), ForeignKey("id_associado", "associado")),
 )
@@ -130,11 +132,11 @@ CARTAO = TableSpec(
 MOVIMENTO = TableSpec(
     "movimento",
     (
-        ColumnSpec("id", ID, nullable=False),
+        _id("id"),
         ColumnSpec("vlr_transacao", AMOUNT, nullable=False),
         ColumnSpec("des_transacao", T.StringType(), max_length=200),
         ColumnSpec("data_movimento", TS, nullable=False),
-        ColumnSpec("id_cartao", ID, nullable=False),
+        _id("id_cartao"),
     ),
     foreign_keys=(ForeignKey("id_cartao", "cartao"),),
 )
@@ -144,38 +146,13 @@ SOURCE_TABLES: tuple[TableSpec, ...] = (ASSOCIADO, CONTA, CARTAO, MOVIMENTO)
 TABLES_BY_NAME = {t.name: t for t in SOURCE_TABLES}
 
 # Foreign-key edges in report order: child table and column, parent table and column.
-FOREIGN_KEY_EDGES: tuple[tuple[str, str, str, str], ...] = (
-    ("movimento", "id_cartao", "cartao", "id"),
-    ("cartao", "id_conta", "conta", "id"),
-    ("cartao", "id_associado", "associado", "id"),
-    ("conta", "id_associado", "associado", "id"),
-)
+FOREIGN_KEY_EDGES: tuple[tuple[str, str, str, str], ...] = tuple((t.name, k.column, k.parent, k.parent_column) for t in reversed(SOURCE_TABLES) for k in t.foreign_keys)
 
 # Declared NOT NULL columns besides the primary keys, in report order.
-NOT_NULL_COLUMNS: tuple[tuple[str, str], ...] = (
-    ("associado", "nome"),
-    ("associado", "sobrenome"),
-    ("conta", "tipo"),
-    ("conta", "data_criacao"),
-    ("conta", "id_associado"),
-    ("cartao", "num_cartao"),
-    ("cartao", "data_criacao"),
-    ("cartao", "id_conta"),
-    ("cartao", "id_associado"),
-    ("movimento", "vlr_transacao"),
-    ("movimento", "data_movimento"),
-    ("movimento", "id_cartao"),
-)
+NOT_NULL_COLUMNS: tuple[tuple[str, str], ...] = tuple((t.name, c) for t in SOURCE_TABLES for c in t.not_null_columns)
 
 # Declared maximum text lengths, in report order.
-LENGTH_LIMITS: tuple[tuple[str, str, int], ...] = (
-    ("associado", "nome", 100),
-    ("associado", "sobrenome", 100),
-    ("associado", "email", 150),
-    ("conta", "tipo", 30),
-    ("cartao", "nom_impresso", 100),
-    ("movimento", "des_transacao", 200),
-)
+LENGTH_LIMITS: tuple[tuple[str, str, int], ...] = tuple((t.name, c, limit) for t in SOURCE_TABLES for c, limit in t.length_limits)
 
 # The flat transaction view: names and order of the exported columns.
 FLAT_COLUMNS: tuple[str, ...] = (

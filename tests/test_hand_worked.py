@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerline.operators import cdc, lineage
+from ledgerline.operators import audits, cdc, history, lineage
 
 TABLE = "id int, vlr_transacao decimal(10,2), des_transacao string, data_movimento timestamp_ntz, id_cartao int"
 FEED = f"lsn long, op string, commit_ts timestamp_ntz, {TABLE}"
@@ -86,3 +86,29 @@ def test_unmatched_transactions(spark, hot_rows):
     conta, associado = spark.createDataFrame([(100,)], "id int"), spark.createDataFrame([(1000,)], "id int")
     got = {r.id: r.reason for r in lineage.unmatched_transactions(movimento, cartao, conta, associado, hot_rows).collect()}
     assert got == {2: "null_card", 3: "unknown_card", 4: "unknown_account", 5: "unknown_holder"}
+
+
+@pytest.mark.parametrize("block_rows", [1, 2, 100])
+def test_versions(spark, block_rows):
+    table = spark.createDataFrame([image(1, text="old"), image(1, text="old"), image(2)], TABLE)
+    feed = [change(3, "U", 1, text="b"), change(1, "U", 1, text="a"), change(1, "U", 1, text="a"), change(2, "X", 1), change(4, "I", 9), deletion(6, 1), change(8, "I", 1, text="back")]
+    got = history.versions(table, spark.createDataFrame(feed, FEED), block_rows=block_rows).collect()
+    assert sorted((r.id, r.lsn or 0, r.des_transacao, r.valid_from, r.valid_to) for r in got if r.id == 1 and r.lsn) == [
+        (1, 1, "a", at(1), at(3)),
+        (1, 3, "b", at(3), at(6)),
+        (1, 8, "back", at(8), None),
+    ]
+    assert sorted((r.id, r.valid_from, r.valid_to) for r in got if r.lsn is None) == [(1, None, at(1)), (1, None, at(1)), (2, None, None)]
+    assert [(r.valid_from, r.valid_to) for r in got if r.id == 9] == [(at(4), None)]
+
+
+def test_quarantine_orphans_and_repeated_ids(spark):
+    rows = [image(1), image(1), image(2, amount=None), image(3, text="x" * 201), (4, Decimal(1), None, None, None), (5, Decimal(1), None, at(0), 77), image(6), image(6, text="y")]
+    movimento, cartao = spark.createDataFrame(rows, TABLE), spark.createDataFrame([(10, 100, 1000)], "id int, id_conta int, id_associado int")
+    found = {r.id: r.reasons for r in audits.annotate_transactions(movimento, cartao).collect()}
+    assert found == {1: ["duplicate_id"], 2: ["null_amount"], 3: ["long_description"], 4: ["null_card", "null_time"], 5: ["unknown_card"], 6: ["duplicate_id"]}
+
+    conta, associado = spark.createDataFrame([(100, 1000), (101, 5)], "id int, id_associado int"), spark.createDataFrame([(1000,)], "id int")
+    tables = {"movimento": movimento, "cartao": cartao, "conta": conta, "associado": associado}
+    assert {tuple(r) for r in audits.orphan_key_rows(tables).collect()} == {("movimento.id_cartao", 5, 77), ("conta.id_associado", 101, 5)}
+    assert {tuple(r) for r in audits.primary_key_offenders(tables).collect()} == {("movimento", 1, 2, 1), ("movimento", 6, 2, 2)}
