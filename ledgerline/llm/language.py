@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.held_out import held_out
+from ledgerline.llm.sizes import if_small
+from ledgerline.session import ensure_checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -93,10 +95,16 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         return pa.array([np.packbits(presence(t.as_py())).tobytes() for t in texts], pa.binary())
 
     packed.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}") & ~held_out(id_col))
-    order = F.xxhash64(F.col(id_col))
+    ensure_checkpoint_dir(docs.sparkSession)
+    labelled = docs.where(F.col(lang_col).isNotNull() & ~held_out(id_col))
+    # The rows of lowest hash are chosen. Screening by each language's size leaves about twice the
+    # sample to rank, however many rows a language has.
+    sizes = if_small(labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("size")).checkpoint())
+    place = F.xxhash64(F.col(id_col))
+    usable = labelled.where(F.col(text_col).rlike(r"\p{L}")).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), place.alias("place")).join(sizes, "lang")
+    screened = usable.where(F.col("place") / 2.0**64 + 0.5 <= 2 * SAMPLE_ROWS / F.col("size"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("place", "id"))
-    chosen = usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), order.alias("place")).withColumn("turn", turn).where(F.col("turn") <= SAMPLE_ROWS)
+    chosen = screened.withColumn("turn", turn).where(F.col("turn") <= SAMPLE_ROWS)
     chosen = F.broadcast(chosen.orderBy("turn", "lang").limit(SAMPLE_ROWS).select("id", "turn"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
     grams = F.arrow_udf(packed, "binary")(F.col("text"))
