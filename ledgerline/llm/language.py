@@ -1,16 +1,19 @@
 """Language identification with a string kernel.
 
 Two texts are alike by the share of character n-grams (one to three characters) that occur
-in both, however often: a blended-spectrum presence kernel, normalised by both counts. A
-few texts of each language serve as Nystroem landmarks, and one ridge regression for each
-language on the kernel values with the landmarks tells it from the rest. Scoring a batch is
-a product of its presence matrix with the landmarks', then one with the weights.
+in both, however often: a blended-spectrum presence kernel, normalised by both counts. A long
+text is the mean of its slices, as the n-grams of all of it would fill the hashed space and
+leave nothing to tell languages by. A few texts of each language serve as Nystroem landmarks,
+and one ridge regression for each language on the kernel values with the landmarks tells it
+from the rest. Scoring a batch is a product of its matrix with the landmarks', then one with
+the weights.
 """
 
 from __future__ import annotations
 
 import re
 import sys
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,19 +35,31 @@ SAMPLE_ROWS = 3_000
 LANDMARKS = 160
 RIDGE = 1e-2
 BATCH = 128
-SLICE_CHARS = 1 << 20
+#: Few enough for a slice's n-grams to stay sparse also in scripts of thousands of characters.
+SLICE_CHARS = 2_048
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-def presence(text: str) -> np.ndarray:
-    """Which hashed n-grams occur in a text; case is ignored and ASCII characters but letters count as blanks."""
-    found = np.zeros(1 << GRAM_BITS, bool)
-    for at in range(0, max(1, len(text)), SLICE_CHARS):
-        c = np.frombuffer(text[max(0, at - 2) : at + SLICE_CHARS].lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+def profile(text: str) -> np.ndarray:
+    """Which hashed n-grams occur in a text, as a vector of length one; the product of two is their kernel value.
+
+    Case is ignored and ASCII characters but letters count as blanks. A text of several slices
+    has the mean of their vectors, each weighed by its characters other than blanks.
+    """
+    total, weight = np.zeros(1 << GRAM_BITS, np.float32), 0
+    slices = max(1, -(-len(text) // SLICE_CHARS))
+    for i in range(slices):
+        part = text[max(0, len(text) * i // slices - 2) : len(text) * (i + 1) // slices]
+        c = np.frombuffer(part.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
         c = np.where((c < 128) & ((c < 97) | (c > 122)), np.uint32(32), c)
+        if not (letters := np.count_nonzero(c != 32)):
+            continue
+        found = np.zeros(1 << GRAM_BITS, bool)
         for gram in (c, c[:-1] * np.uint32(0x10F1) + c[1:], (c[:-2] * np.uint32(0x10F1) + c[1:-1]) * np.uint32(0x10F1) + c[2:]):
             found[(gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - GRAM_BITS)] = True
-    return found
+        total += found * np.float32(letters / np.sqrt(np.count_nonzero(found)))
+        weight += letters
+    return total / np.float32(max(1, weight))
 
 
 @dataclass
@@ -55,21 +70,16 @@ class KernelClassifier:
     landmarks: np.ndarray
     weights: np.ndarray
 
-    @staticmethod
-    def kernel(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        size = np.sqrt(np.outer(x.sum(axis=1, dtype=np.float32), y.sum(axis=1, dtype=np.float32)))
-        return x.astype(np.float32) @ y.astype(np.float32).T / np.maximum(size, 1)
-
     @classmethod
-    def learn(cls, rows: np.ndarray, labels: list[str]) -> KernelClassifier:
-        """``rows``: one presence vector for each text, packed to bits, the landmarks first."""
+    def learn(cls, rows: list[bytes], labels: list[str]) -> KernelClassifier:
+        """``rows``: the compressed profile of each text, the landmarks first."""
         names = sorted(set(labels))
-        unpack = lambda part: np.unpackbits(part, axis=1).astype(bool)
+        unpack = lambda part: np.stack([np.frombuffer(zlib.decompress(r), np.float32) for r in part])
         landmarks = unpack(rows[:LANDMARKS])
-        known = np.concatenate([cls.kernel(unpack(rows[i : i + BATCH]), landmarks) for i in range(0, len(rows), BATCH)]).astype(float)
+        known = np.concatenate([unpack(rows[i : i + BATCH]) @ landmarks.T for i in range(0, len(rows), BATCH)]).astype(float)
         targets = np.where(np.array(labels)[:, None] == np.array(names)[None, :], 1.0, -1.0)
         balance = 1 / np.sqrt((targets > 0).sum(axis=0))[np.argmax(targets, axis=1)][:, None]
-        inner = cls.kernel(landmarks, landmarks) + 1e-6 * np.eye(len(landmarks))
+        inner = landmarks @ landmarks.T + 1e-6 * np.eye(len(landmarks))
         left = (known * balance).T @ (known * balance) + RIDGE * inner
         return cls(names, landmarks, np.linalg.solve(left, (known * balance).T @ (targets * balance)).astype(np.float32))
 
@@ -79,7 +89,7 @@ class KernelClassifier:
         legible = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if self.languages else []
         for at in range(0, len(legible), BATCH):
             part = legible[at : at + BATCH]
-            value = self.kernel(np.stack([presence(texts[i]) for i in part]), self.landmarks) @ self.weights
+            value = np.stack([profile(texts[i]) for i in part]) @ self.landmarks.T @ self.weights
             for i, best, score in zip(part, value.argmax(axis=1), value.max(axis=1)):
                 names[i], scores[i] = self.languages[best], min(1.0, max(0.0, (float(score) + 1) / 2))
         return names, scores
@@ -92,7 +102,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """
 
     def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([np.packbits(presence(t.as_py())).tobytes() for t in texts], pa.binary())
+        return pa.array([zlib.compress(profile(t.as_py()).tobytes(), 1) for t in texts], pa.binary())
 
     packed.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     ensure_checkpoint_dir(docs.sparkSession)
@@ -110,8 +120,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     grams = F.arrow_udf(packed, "binary")(F.col("text"))
     rows = texts.join(chosen, "id").select("turn", "lang", "id", grams.alias("grams")).orderBy("turn", "lang", "id").limit(SAMPLE_ROWS).collect()
     if not rows:
-        return KernelClassifier([], np.zeros((0, 1 << GRAM_BITS), bool), np.zeros((0, 0), np.float32))
-    return KernelClassifier.learn(np.stack([np.frombuffer(r["grams"], np.uint8) for r in rows]), [r["lang"] for r in rows])
+        return KernelClassifier([], np.zeros((0, 1 << GRAM_BITS), np.float32), np.zeros((0, 0), np.float32))
+    return KernelClassifier.learn([bytes(r["grams"]) for r in rows], [r["lang"] for r in rows])
 
 
 def language_column(model: KernelClassifier, text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -33,6 +34,22 @@ def test_languages(spark):
     assert docs.limit(5).select(language.language_column(nothing, F.col("text"))["lang"]).distinct().collect()[0][0] == "und"
 
 
+def test_languages_of_long_texts_in_a_large_script():
+    """Made-up languages share 3,000 characters and differ in how often they use each."""
+    pick = random.Random(3)
+    script = [chr(0x4E00 + i) for i in range(3_000)]
+    weights = {lang: [1 / (1 + i) for i in pick.sample(range(3_000), 3_000)] for lang in ("aa", "bb", "cc")}
+    write = lambda lang, size: "".join(pick.choices(script, weights[lang], k=size))
+    labels = ["aa", "bb", "cc"] * 60
+    # Some of the texts to learn from are long as well.
+    rows = [zlib.compress(language.profile(write(lang, 60_000 if i % 10 == 0 else 600)).tobytes()) for i, lang in enumerate(labels)]
+    model = language.KernelClassifier.learn(rows, labels)
+    for size in (600, 50_000, 400_000):
+        assert model.predict([write(lang, size) for lang in ("aa", "bb", "cc") * 3])[0] == ["aa", "bb", "cc"] * 3
+    # A long stretch without letters does not drown the rest.
+    assert model.predict(["1 2 " * 100_000 + write("bb", 600)])[0] == ["bb"]
+
+
 def test_quality(spark):
     texts = list(made_up_texts())
     docs = spark.createDataFrame([(i, t, None if i % 5 == 0 else len(t)) for i, t, *_ in texts] + [(900, None, None), (901, "", -1)], "doc_id long, text string, n_chars long")
