@@ -1,6 +1,8 @@
 """Passages that repeat across documents, removed from all but the first document.
 
-A window is a run of ``window`` words. Documents lie in blocks of rising ids.
+A window is a run of ``window`` words. Documents lie in blocks of rising ids. Those without an
+id come last: they look for passages in all others and not in each other, so each distinct
+text among them is treated once, in any block beyond the last id's.
 
 1. The hashes of all windows are dealt to buckets, with the block each was seen in. A bucket
    tells every later block which of its windows an earlier block already has; a window that
@@ -90,8 +92,8 @@ def seen_windows(docs: DataFrame, buckets: int, window: int) -> DataFrame:
     return docs.select("block", "text").mapInArrow(pack, "bucket long, windows binary, blocks binary")
 
 
-def recurring_windows(seen: DataFrame) -> DataFrame:
-    """For each block, the windows that an earlier block has: rows of ``block, windows``."""
+def recurring_windows(seen: DataFrame, ordered: int) -> DataFrame:
+    """For each block, the windows that an earlier one of the first ``ordered`` blocks has: rows of ``block, windows``."""
 
     def later(rows: pd.DataFrame) -> pd.DataFrame:
         found = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["windows"]])
@@ -100,7 +102,8 @@ def recurring_windows(seen: DataFrame) -> DataFrame:
         found, block = found[order], block[order]
         new = np.ones(len(found), bool)
         new[1:] = found[1:] != found[:-1]
-        again = block > block[new][np.cumsum(new) - 1]
+        first = block[new][np.cumsum(new) - 1]
+        again = (block > first) & (first < ordered)
         found, block = found[again], block[again]
         order = np.argsort(block, kind="stable")
         found, block = found[order], block[order]
@@ -164,25 +167,34 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ``kept`` is the rest of the words joined by single spaces. Rows of equal id do not count as
     earlier than each other. A null id counts as larger than any other; a null text has no words.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.coalesce(F.col(id_col), F.lit(_LAST)).cast("long").alias("id"), F.col(id_col).isNull().alias("no_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    blocks = max(1, -(-rows.count() // BLOCK_ROWS))
-    borders = np.array(rows.approxQuantile("id", [i / blocks for i in range(1, blocks)], 0.1 / blocks) if blocks > 1 else [], np.int64)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    named, total = rows.agg(F.count("id"), F.count(F.lit(1))).first()
+    blocks, more = max(1, -(-named // BLOCK_ROWS)), -(-(total - named) // BLOCK_ROWS)
+    borders = np.array(rows.approxQuantile("id", [i / blocks for i in range(1, blocks)], 0.1 / blocks) if blocks > 1 else [])
+    # The largest double below 2^63, as borders are estimated as doubles.
+    borders = np.minimum(borders, 2.0**63 - 1024).astype(np.int64)
 
     def number(ids: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(borders, ids.to_numpy(zero_copy_only=False), "right").astype(np.int64))
 
     number.__annotations__ = {"ids": pa.Array, "return": pa.Array}
-    rows = rows.withColumn("block", F.arrow_udf(number, "long")(F.col("id")))
-    found = recurring_windows(seen_windows(rows, blocks, window))
+    with_id = rows.where("id is not null") if more else rows
+    dealt = with_id.select("id", F.lit(False).alias("no_id"), "text", F.lit(1).cast("long").alias("copies"), F.arrow_udf(number, "long")(F.col("id")).alias("block"))
+    if more:
+        place = F.lit(blocks) + F.pmod(F.xxhash64("text"), F.lit(more))
+        without = rows.where("id is null").groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
+        dealt = dealt.unionByName(without.select(F.lit(_LAST).alias("id"), F.lit(True).alias("no_id"), "text", "copies", place.cast("long").alias("block")))
+    found = recurring_windows(seen_windows(dealt, blocks + more, window), blocks)
 
     def remove(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         texts = [t.encode() for t in block["text"]]
         earlier = np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x, np.uint64) for x in known["windows"])]))
         gone = repeated_words(block["id"].to_numpy(np.int64), texts, earlier, window) if texts else []
         kept = [b" ".join([w for w, g in zip(t.split(), drop.tolist()) if not g] if drop.any() else t.split()).decode() for t, drop in zip(texts, gone)]
-        return pd.DataFrame({"id": block["id"], "no_id": block["no_id"], "n_words": [len(g) for g in gone], "n_removed": [int(g.sum()) for g in gone], "kept": kept})
+        return pd.DataFrame({"id": block["id"], "no_id": block["no_id"], "copies": block["copies"], "n_words": [len(g) for g in gone], "n_removed": [int(g.sum()) for g in gone], "kept": kept})
 
-    schema = "id long, no_id boolean, n_words long, n_removed long, kept string"
-    out = rows.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(remove, schema)
+    schema = "id long, no_id boolean, copies long, n_words long, n_removed long, kept string"
+    out = dealt.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(remove, schema)
+    if more:
+        out = out.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
     return out.select(F.when(~F.col("no_id"), F.col("id")).alias("id"), "n_words", "n_removed", "kept")

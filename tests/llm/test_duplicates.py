@@ -110,3 +110,16 @@ def test_repeated_passages(spark, monkeypatch):
             monkeypatch.setattr(passages, "BLOCK_ROWS", rows)
             assert set(map(tuple, passages.drop_repeated_passages(df, window=window).collect())) == expected
     assert passages.drop_repeated_passages(df.limit(0)).count() == 0
+
+
+def test_repeated_passages_of_rows_without_id(spark, monkeypatch):
+    """Rows without an id lose what rows with one have, and nothing to each other."""
+    monkeypatch.setattr(passages, "BLOCK_ROWS", 4)
+    words = lambda name, n=6: " ".join(f"{name}{k}" for k in range(n))
+    named = [(i, words(f"n{i}x")) for i in range(10)] + [((1 << 63) - 1 - i, words(f"l{i}x")) for i in range(6)]
+    without = [(None, f"{words(f'n{i % 10}x')} {words(f'own{i}x')}") for i in range(30)] + [(None, words("shared") + f" end{i}") for i in range(10)]
+    without += [(None, words("copy"))] * 20 + [(None, None)] * 3
+    kept = [(None, words(f"own{i}x")) for i in range(30)] + [(None, t or "") for _, t in without[30:]]
+    df = spark.createDataFrame(named + without, "doc_id long, text string")
+    found = [(r.id, r.kept) for r in passages.drop_repeated_passages(df, window=3).collect()]
+    assert sorted(found, key=str) == sorted(named + kept, key=str)
