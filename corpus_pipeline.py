@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import bpe, exact_dedup, language, mixing, simhash
@@ -48,16 +48,20 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents linked by close SimHash fingerprints, keep the one with the smallest ``doc_id``."""
-    found = simhash.near_duplicates(docs)
-    return _only(docs, found.where("id <=> component_id").select("id"))
+    """Of documents linked by close SimHash fingerprints, keep the one with the smallest ``doc_id``.
 
+    A null ``doc_id`` counts as larger than any other; among equal ones the text's digest decides.
+    """
+    digest = exact_dedup.text_digest(F.col("text"))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), digest.alias("digest"))
+    found = simhash.near_duplicates(docs.select(key.alias("key"), "text"), id_col="key")
+    return _only(docs, found.where("id <=> component_id").select("id.id", "id.digest"), digest)
 
-def _only(docs: DataFrame, kept: DataFrame, digest=None) -> DataFrame:
-    """The rows of ``docs`` named in ``kept`` by id (and digest)."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("row_id"), *([] if digest is None else [digest.alias("row_digest")]))
-    same = F.col("row_id").eqNullSafe(kept["id"])
-    same = same if digest is None else same & (F.col("row_digest") == kept["digest"])
+
+def _only(docs: DataFrame, kept: DataFrame, digest: Column) -> DataFrame:
+    """The rows of ``docs`` named in ``kept`` by id and digest."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("row_id"), digest.alias("row_digest"))
+    same = F.col("row_id").eqNullSafe(kept["id"]) & (F.col("row_digest") == kept["digest"])
     return rows.join(kept, same, "left_semi").select("row.*")
 
 

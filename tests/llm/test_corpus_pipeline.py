@@ -30,3 +30,13 @@ def test_stages(spark, tmp_path):
 def test_stages_of_an_empty_table(spark, tmp_path):
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs(spark).limit(0), str(tmp_path)).count() == 0
+
+
+def test_near_copies_with_null_and_repeated_ids(spark, tmp_path):
+    body = lambda name: " ".join(f"{name}{i}" for i in range(400))
+    # One more blank or another case leaves the fingerprint as it is, but not the text.
+    copies = lambda name: [body(name), body(name) + " ", body(name).upper(), " " + body(name)]
+    rows = [(None, t) for t in copies("a") + copies("b")] + [(7, t) for t in copies("c")] + [(i, t) for i, t in zip((None, 9, 8, None), copies("d"))]
+    rows += [(7, body("e")), (None, body("f"))]
+    kept = pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert sorted(((r.text.strip().lower()[0], r.doc_id) for r in kept), key=str) == [("a", None), ("b", None), ("c", 7), ("d", 8), ("e", 7), ("f", None)]
