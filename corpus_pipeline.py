@@ -4,7 +4,7 @@
 its result is written as Parquet and read again as the next stage's documents. All but
 the last keep the columns of the documents and drop rows:
 
-1. texts without a letter, which have no language (missing languages are filled in);
+1. texts without a letter, which have no language (missing and surely wrong languages are set);
 2. all but one of each group of equal texts;
 3. all but one of each group of near duplicates;
 4. rows beyond the target weights of sources, languages and topics.
@@ -25,12 +25,22 @@ from ledgerline.llm.sizes import if_small
 from ledgerline.session import new_work_path
 
 
+#: Score from which a predicted language replaces a given one.
+SURE_SCORE = 0.9
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without a letter; fill in a missing ``lang`` with the predicted one."""
+    """Drop texts without a language, and set ``lang`` to the predicted one where it is missing.
+
+    A given ``lang`` gives way to another prediction whose score is at least ``SURE_SCORE``.
+    """
     row = F.struct(*docs.columns).alias("row")
-    found = docs.select(row, language.language_column(language.train(docs), F.col("text")).alias("found"))
-    filled = F.coalesce("row.lang", F.when(F.col("found.lang") != language.UNKNOWN, F.col("found.lang")))
-    kept = found.where(F.col("row.text").rlike(r"\p{L}"))
+    model = language.train(docs)
+    found = docs.select(row, language.language_column(model, F.col("text")).alias("found"))
+    known = F.col("found.lang") != language.UNKNOWN
+    filled = F.when(known & (F.col("row.lang").isNull() | (F.col("found.score") >= SURE_SCORE)), F.col("found.lang")).otherwise(F.col("row.lang"))
+    # Without any labelled text no language is known, and only texts without a letter are dropped.
+    kept = found.where(known if model.languages else F.col("row.text").rlike(r"\p{L}"))
     return kept.select(*(filled.alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 
 

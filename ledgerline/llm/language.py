@@ -37,7 +37,12 @@ RIDGE = 1e-2
 BATCH = 128
 #: Few enough for a slice's n-grams to stay sparse also in scripts of thousands of characters.
 SLICE_CHARS = 2_048
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; signs such as ½ are none."""
+    return any(m[0].isalpha() for m in _LETTER_OR_NUMBER.finditer(text))
 
 
 def profile(text: str) -> np.ndarray:
@@ -86,7 +91,7 @@ class KernelClassifier:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text and a score from 0 to 1; ``und`` and 0 for a text without letters."""
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        legible = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if self.languages else []
+        legible = [i for i, t in enumerate(texts) if t and has_letter(t)] if self.languages else []
         for at in range(0, len(legible), BATCH):
             part = legible[at : at + BATCH]
             value = np.stack([profile(texts[i]) for i in part]) @ self.landmarks.T @ self.weights
@@ -132,4 +137,5 @@ def language_column(model: KernelClassifier, text: Column) -> Column:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
     predict.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(predict, "struct<lang: string, score: double>")(text)
+    # A filter on a deterministic function's result is moved below it and scores every text again.
+    return F.arrow_udf(predict, "struct<lang: string, score: double>").asNondeterministic()(text)

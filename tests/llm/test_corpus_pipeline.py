@@ -1,6 +1,9 @@
 """Every pipeline stage over small made-up documents with nulls, repeats and clashing column names."""
 
+import random
+
 import corpus_pipeline as pipeline
+from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, found string, id string"
 
@@ -40,3 +43,15 @@ def test_near_copies_with_null_and_repeated_ids(spark, tmp_path):
     rows += [(7, body("e")), (None, body("f"))]
     kept = pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
     assert sorted(((r.text.strip().lower()[0], r.doc_id) for r in kept), key=str) == [("a", None), ("b", None), ("c", 7), ("d", 8), ("e", 7), ("f", None)]
+
+
+def test_languages_missing_wrong_and_unknown(spark, tmp_path):
+    pick = random.Random(4)
+    write = lambda lang: " ".join("".join(pick.choice({"aa": ["ba", "ko", "ti"], "bb": ["sch", "ün", "öt"]}[lang]) for _ in range(3)) for _ in range(60))
+    right = [(i, write(lang), lang) for i, lang in enumerate(["aa", "bb"] * 100)]
+    odd = [(1_000, write("aa"), None), (1_001, write("bb"), "aa"), (1_002, "½ ² 12", "aa"), (1_003, None, "aa")]
+    docs = spark.createDataFrame(right + odd, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in pipeline.identify_language(spark, docs, str(tmp_path)).collect()}
+    assert found == {i: lang for i, _, lang in right} | {1_000: "aa", 1_001: "bb"}
+    unlabelled = pipeline.identify_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), str(tmp_path))
+    assert {(r.doc_id, r.lang) for r in unlabelled.collect()} == {(i, None) for i in found}
