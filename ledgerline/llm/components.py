@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 from ledgerline.llm.sizes import Rounds
 
 
-def _to_smallest(edges: DataFrame) -> DataFrame:
-    """``a`` linked to ``b``, with the smallest of a's neighbours and itself."""
-    smallest = edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    return edges.join(smallest, "a")
+#: A node is a hub if its links are at least this share of all, so there are at most 1 / HUB hubs.
+HUB = 0.002
+
+
+def _to_smallest(edges: DataFrame, total: int) -> DataFrame:
+    """``a`` linked to ``b``, with the smallest of a's neighbours and itself. ``total``: at least the number of edges.
+
+    The few hubs are broadcast, so the links of a hub stay spread over the tasks that read them.
+    """
+    smallest = edges.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("n")).select("a", F.least("a", "low").alias("low"), "n")
+    hubs = smallest.where(F.col("n") >= HUB * total).select("a", F.col("low").alias("hub_low"))
+    found = edges.join(F.broadcast(hubs), "a", "left")
+    others = found.where("hub_low is null").select("a", "b").join(smallest.where(F.col("n") < HUB * total).select("a", "low"), "a")
+    return found.where("hub_low is not null").select("a", "b", F.col("hub_low").alias("low")).unionByName(others)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,6 +40,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        small = _to_smallest(large)
+        large = _to_smallest(both, 2 * state[0]).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        small = _to_smallest(large, 2 * state[0])
         edges = rounds.store(small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(small.select("a", F.col("low").alias("b"))).distinct())

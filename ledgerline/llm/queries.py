@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, exact_dedup, language, mixing, passages, quality, secret_scan, simhash, topk, url_trust
+from ledgerline.llm import bpe, clusters, exact_dedup, jaccard, language, merkle, mixing, passages, quality, secret_scan, simhash, topk, url_trust
 from ledgerline.llm.held_out import held_out
 
 
@@ -103,3 +103,31 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document its probability in the mix of sources, languages and topics, and whether it is kept."""
     found = mixing.mix(_table(spark, folder, "documents").select("doc_id", "text", "source", "lang"))
     return found.select("row.doc_id", *mixing.DIMENSIONS, "tokens", "probability", "kept")
+
+
+def document_manifest(spark: SparkSession, folder: str, fields: tuple[str, ...] = ("doc_id", "source", "lang", "n_chars", "text"), check_every: int = 5) -> DataFrame:
+    """Every document's leaf in the Merkle manifest, with its proof tried on the document, or on an altered one.
+
+    For one in ``check_every`` documents, chosen by a checksum of the id, the proof is given a text whose
+    letters A-Z are in lower case, and must refuse it if that changes the text.
+    """
+    digest = lambda text: merkle.row_digest(*(text if name == "text" else F.col(name) for name in fields))
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    chosen = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(check_every)) == 0, F.lit(False))
+    read = _table(spark, folder, "documents").select(*fields, digest(F.col("text")).alias("leaf"))
+    rows = read.select("doc_id", "source", "leaf", F.when(chosen, digest(lower)).otherwise(F.col("leaf")).alias("shown"))
+    found = merkle.prove(rows, F.col("source"), F.col("doc_id"), F.col("leaf"))
+    folded = found.select("row.doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"), merkle.fold(F.col("row.shown"), F.col("path")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word shingles."""
+    return jaccard.similar_documents(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, with a digest of the cluster's centroid."""
+    found = clusters.cluster(_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
