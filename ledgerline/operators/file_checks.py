@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import is_blank, to_number
-from ledgerline.operators.lineage import NUMERIC_COLUMNS, REQUIRED_COLUMNS
+from ledgerline.operators.lineage import NUMERIC_COLUMNS, REQUIRED_COLUMNS, row_digest
 from ledgerline.operators.report import count_where, union_all, unpivot
 from ledgerline.sources.export_lines import values_of
 from ledgerline.spec import FLAT_COLUMNS
@@ -70,9 +70,14 @@ def record_rules(body: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def duplicates_report(body: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per file: records in groups of two or more records equal in every column."""
-    wf = body.where("well_formed").select(F.col("file_name").alias("_f"), values_of(F.col("fields")).alias("vals"))
-    groups = wf.groupBy("_f", "vals").count()
+    """Per file: records in groups of two or more records equal in every column.
+
+    Records are counted by a digest of 128 bits, so their values are not shuffled.
+    """
+    # Hashes of arrays pass over nulls, so each value says whether it is one.
+    values = F.transform(values_of(F.col("fields")), lambda v: F.struct(v.isNull(), v))
+    wf = body.where("well_formed").select(F.col("file_name").alias("_f"), *row_digest(values, F.size(values)))
+    groups = wf.groupBy("_f", "_digest_a", "_digest_b").count()
     per_file = groups.groupBy("_f").agg(F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0)).cast("long").alias("v"))
     j = headers.select("file_name").join(per_file, F.col("file_name") == F.col("_f"), "left")
     return unpivot(j.select("file_name", F.coalesce(F.col("v"), F.lit(0)).alias("v")), [("no_duplicates", "rows", "v")], keys=("file_name",))

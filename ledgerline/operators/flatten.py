@@ -16,7 +16,7 @@ the view spec says.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.render import as_text
@@ -96,13 +96,13 @@ def _fact_relation(fact: DataFrame, view: ViewSpec, extra: tuple[str, ...] = ())
     return fact.select([F.col(c).alias(_q(fa, c)) for c in dict.fromkeys(cols)])
 
 
-def _join_fact(m: DataFrame, dims: DataFrame, dims_rows: int, view: ViewSpec, hot_rows: int | None) -> DataFrame:
+def _join_fact(m: DataFrame, dims: DataFrame, dims_rows: int, view: ViewSpec, hot_rows: int | None, how: str = "inner") -> DataFrame:
     """The one fact join: hot cards split off, the card view broadcast only within its bound."""
     first = view.edges[0]
     key = _q(*_split(first.ref))
     rows = row_counts({"m": m})["m"]
     hot = None if hot_rows is None else find_hot_keys(m, key, hot_rows, rows=rows)
-    return key_join(m, dims, key, _q(first.alias, first.key), hot_rows=hot_rows, hot=hot, right_rows=dims_rows, spread_left=True)
+    return key_join(m, dims, key, _q(first.alias, first.key), how, hot_rows=hot_rows, hot=hot, right_rows=dims_rows, spread_left=True)
 
 
 def dimension_view(
@@ -175,6 +175,31 @@ def flatten(tables: dict[str, DataFrame], view: ViewSpec = CARD_VIEW, hot_rows:
     return render(flatten_typed(tables, view, hot_rows))
 
 
+def flatten_measured(tables: dict[str, DataFrame], view: ViewSpec = CARD_VIEW, hot_rows: int | None = DEFAULT_HOT_ROWS) -> tuple[DataFrame, Observation]:
+    """The flat view, and what its first full run sees of the fact table on the way.
+
+    Each fact row first meets all its dimension rows as one list, is counted with the list's length,
+    and only then becomes as many flat rows. So the counts belong to the rows that the run writes:
+    ``read`` fact rows, ``dropped`` ones without a flat row, ``multiplied`` ones with several, and
+    ``written`` flat rows. They are ready once an action on the view has ended.
+    """
+    dims, dims_rows = dimension_view(tables, view, hot_rows)
+    key = _q(view.edges[0].alias, view.edges[0].key)
+    nested = dims.groupBy(key).agg(F.collect_list(F.struct(*dims.columns)).alias("parents"))
+    fact = _fact_relation(tables[view.fact_table], view)
+    n = F.when(F.col("parents").isNull(), 0).otherwise(F.size("parents"))
+    observed = Observation()
+    joined = _join_fact(fact, nested, dims_rows, view, hot_rows, "left").observe(
+        observed,
+        F.count(F.lit(1)).alias("read"),
+        F.count(F.when(n == 0, 1)).alias("dropped"),
+        F.count(F.when(n > 1, 1)).alias("multiplied"),
+        F.coalesce(F.sum(n), F.lit(0)).alias("written"),
+    )
+    rows = joined.select(*fact.columns, F.explode("parents").alias("parent")).select(*fact.columns, "parent.*")
+    return render(project(rows, view)), observed
+
+
 # Hop-by-hop views of the card model, for inspecting each join on its own.
 
 
@@ -255,6 +280,7 @@ __all__ = [
     "dimension_view",
     "flatten",
     "flatten_batch",
+    "flatten_measured",
     "flatten_typed",
     "joined_view",
     "preview",

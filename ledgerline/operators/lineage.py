@@ -9,7 +9,7 @@ transaction through three joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.render import as_text
@@ -74,21 +74,24 @@ def holder_owner_mismatch(movimento: DataFrame, cartao: DataFrame, conta: DataFr
     return out.select("id_cartao", "id_conta", "holder_id", "owner_id", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("transactions"))
 
 
-def grouped_rows(rows: DataFrame) -> DataFrame:
-    """Distinct full rows (nulls equal) with their number of copies ``_n``, rendered as text.
-
-    Grouping runs on the typed values (rendering ints, amounts and timestamps as
-    text is one-to-one, so the groups are the same) and is map-side combined;
-    only the grouped rows are rendered.
-    """
-    groups = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.select(*[as_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in rows.schema.fields], "_n")
+def row_digest(*columns: Column) -> list[Column]:
+    """Two 64-bit hashes of a row that together stand for its values; equal rows have equal ones, nulls included."""
+    missing = F.array(*(c.isNull() for c in columns))
+    return [F.xxhash64(missing, *columns).alias("_digest_a"), F.xxhash64(*reversed(columns), missing).alias("_digest_b")]
 
 
 def duplicate_row_groups(rows: DataFrame) -> DataFrame:
-    """Full rows occurring more than once (nulls equal), with the group's size."""
-    g = grouped_rows(rows)
-    return g.where(F.col("_n") > 1).select(*[F.col(f"`{c}`") for c in rows.columns], F.col("_n").cast("long").alias("copies"))
+    """Full rows occurring more than once (nulls equal), with the group's size, rendered as text.
+
+    Digests are counted first. Whole rows are grouped only where a digest repeats, by their typed
+    values (rendering them as text is one-to-one, so the groups are the same).
+    """
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    repeated = rows.select(*row_digest(*columns)).groupBy("_digest_a", "_digest_b").count().where("count > 1").select(F.col("_digest_a").alias("_a"), F.col("_digest_b").alias("_b"))
+    marked = rows.select("*", *row_digest(*columns))
+    found = marked.join(repeated, (F.col("_digest_a") == F.col("_a")) & (F.col("_digest_b") == F.col("_b")), "left_semi")
+    groups = found.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    return groups.select(*[as_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in rows.schema.fields], "copies")
 
 
 REQUIRED_COLUMNS = ("numero_cartao", "data_movimento", "vlr_transacao_movimento", "tipo_conta")
@@ -98,13 +101,12 @@ NUMERIC_COLUMNS = ("idade_associado", "vlr_transacao_movimento")
 def flat_view_checks(flat: DataFrame) -> DataFrame:
     """The export's row checks run on the flat view itself, without a CSV round trip.
 
-    ``flat`` may be the rendered view or the typed one (``flatten_typed``); the
-    typed one shuffles less, and rules see the rendered text either way.
+    ``flat`` may be the rendered view or the typed one (``flatten_typed``); rules see
+    the rendered text either way.
 
-    One grouping of full rows (map-side combined, so exact repeats shrink before
-    the shuffle) carries every rule: each group's size weights its row-level
-    verdicts, and groups of two or more are the duplicates. The flat view is
-    computed once.
+    The flat view is computed once. Each row becomes its digest and the rules it
+    breaks, and these are counted, so no row's values are shuffled. Rows of equal
+    digest (128 bits) count as duplicates.
     """
     return unpivot(*_row_rules(flat))
 
@@ -127,50 +129,22 @@ def frame_checks(df: DataFrame, expected: tuple[str, ...] = FLAT_COLUMNS) -> Dat
 
 
 def _row_rules(df: DataFrame) -> tuple[DataFrame, list[tuple[str, str, str]]]:
-    groups = grouped_rows(df)
-    n = F.col("_n")
-    present = set(df.columns)
-
-    def weighted(cond):
-        return F.sum(F.when(cond, n).otherwise(0)).cast("long")
-
-    total = F.coalesce(F.sum(n), F.lit(0)).cast("long")
-    exprs = [F.when(total == 0, 1).otherwise(0).alias("not_empty")]
+    text = {f.name: as_text(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields}
+    # A missing column counts every row as failing, except for the minimum age.
+    rules = [("required", c, is_blank(text[c]) if c in text else F.lit(True)) for c in REQUIRED_COLUMNS]
+    rules += [("numeric", c, to_number(text[c]).isNull() if c in text else F.lit(True)) for c in NUMERIC_COLUMNS]
+    age = text.get("idade_associado")
+    rules.append(("min", "idade_associado", to_number(age) < 0 if age is not None else F.lit(False)))
+
+    broken = F.lit(0)
+    for i, (_, _, fails) in enumerate(rules):
+        broken = broken + F.when(fails, 1 << i).otherwise(0)
+    groups = df.select(*row_digest(*(F.col(f"`{c}`") for c in df.columns)), broken.alias("broken")).groupBy("_digest_a", "_digest_b", "broken").agg(F.count(F.lit(1)).alias("_n"))
+    rows = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("_n")).otherwise(0)), F.lit(0)).cast("long")
+    counts = [F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).alias("not_empty")]
     items = [("not_empty", "rows", "not_empty")]
-    for c in REQUIRED_COLUMNS:
-        exprs.append((weighted(is_blank(F.col(c))) if c in present else total).alias(f"req_{c}"))
-        items.append(("required", c, f"req_{c}"))
-    for c in NUMERIC_COLUMNS:
-        exprs.append((weighted(to_number(F.col(c)).isNull()) if c in present else total).alias(f"num_{c}"))
-        items.append(("numeric", c, f"num_{c}"))
-    min_age = weighted(to_number(F.col("idade_associado")) < 0) if "idade_associado" in present else F.lit(0).cast("long")
-    exprs.append(min_age.alias("min_age"))
-    items.append(("min", "idade_associado", "min_age"))
-    exprs.append(weighted(n > 1).alias("dups"))
-    items.append(("no_duplicates", "rows", "dups"))
-    return groups.agg(*exprs), items
-
-
-def run_metrics_from_keys(
-    movimento: DataFrame,
-    cartao: DataFrame,
-    conta: DataFrame,
-    associado: DataFrame,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
-) -> DataFrame:
-    """Transactions dropped or multiplied by the flatten, computed per card id.
-
-    Transactions are counted per card id first (map-side combined), then matched
-    with each card's fan-out, so the answer costs two small aggregations and one
-    join of distinct keys.
-    """
-    per_card = movimento.groupBy(F.col("id_cartao").alias("t_card")).count()
-    paths = card_paths(cartao, conta, associado, hot_rows).select("card_id", "fanout")
-    j = per_card.join(paths, per_card["t_card"] == paths["card_id"], "left")
-    fanout = F.coalesce(F.col("fanout"), F.lit(0))
-    return j.agg(
-        F.sum(F.col("count") * fanout).cast("long").alias("rows_written"),
-        F.sum(F.when(fanout == 0, F.col("count")).otherwise(0)).cast("long").alias("transactions_dropped"),
-        F.sum(F.when(fanout > 1, F.col("count")).otherwise(0)).cast("long").alias("transactions_multiplied"),
-        F.sum(F.when(fanout >= 1, F.col("count")).otherwise(0)).cast("long").alias("transactions_matched"),
-    )
+    for i, (rule, subject, _) in enumerate(rules):
+        counts.append(rows(F.col("broken").bitwiseAND(F.lit(1 << i)) != 0).alias(f"{rule}_{subject}"))
+        items.append((rule, subject, f"{rule}_{subject}"))
+    counts.append(rows(F.col("_n") > 1).alias("dups"))
+    return groups.agg(*counts), [*items, ("no_duplicates", "rows", "dups")]

@@ -5,20 +5,21 @@ can be dominated by a few keys: one corporate fleet card may carry a tenth of al
 transactions, and the design assumes a key may carry a third. A plain shuffle
 join sends every row of such a key to one task.
 
-``key_join`` first finds the *hot* keys of the many side: a count per key over
-the key column alone (map-side combined, so a hot key costs one row per task
+``key_join`` broadcasts the keyed side when it is small enough, which moves no row of
+the many side. Otherwise it finds the *hot* keys of the many side: a count per key
+over the key column alone (map-side combined, so a hot key costs one row per task
 before the shuffle), keeping the ``max_hot_keys`` heaviest keys with at least
-``hot_rows`` rows. That list is bounded by ``max_hot_keys`` by construction, so
-it is collected, and the parent rows of those keys (parent keys are primary
-keys, so at most one row each) have a proven size bound and are broadcast:
+``hot_rows`` rows. The join then runs on the key and a salt:
 
-* rows with a hot key are joined where they are read, with no shuffle at all;
-* every other row goes through an ordinary shuffle join, which adaptive
-  execution may still turn into a broadcast when the parent turns out small.
+* rows with a hot key are dealt over the salts by a hash of their values, so they
+  spread over that many tasks;
+* the parents of hot keys are repeated once for each salt (at most ``max_hot_keys``
+  keys, and parent keys are primary keys, so few rows are added);
+* all other rows have salt 0.
 
-Without hot keys the plan is the plain join. The union of the two parts equals
-the plain join for every join type in which each left row's fate depends only on
-its own key (inner, left outer, left semi, left anti).
+Each row of the many side meets each of its parents once, so the rows are those of
+the plain join for every join type in which a left row's fate depends only on its
+own key (inner, left outer, left semi, left anti). Both sides are read once.
 
 Adaptive skew-join handling (``configure_session``) stays on as a second line:
 it splits oversized shuffle partitions at run time.
@@ -34,6 +35,8 @@ DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 1_000
 # Parent sides estimated at up to this many bytes are broadcast; larger ones are shuffled.
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+# Tasks that the rows of one hot key are spread over.
+SALTS = 64
 # Nominal width of a text value when estimating row sizes.
 TEXT_BYTES = 32
 
@@ -69,7 +72,8 @@ def fits_broadcast(df: DataFrame, rows: int, limit: int = DEFAULT_BROADCAST_BYTE
     """
     if rows * estimated_row_bytes(df.schema) > limit:
         return False
-    texts = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)).cast("long") for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    long_types = (T.StringType, T.ArrayType, T.StructType)
+    texts = [F.coalesce(F.octet_length(F.col(f"`{f.name}`").cast("string")), F.lit(0)).cast("long") for f in df.schema.fields if isinstance(f.dataType, long_types)]
     found = df.agg(F.count(F.lit(1)).alias("n"), F.sum(sum(texts, F.lit(0).cast("long"))).alias("text")).first()
     return found.n * estimated_row_bytes(df.schema) + (found.text or 0) <= limit
 
@@ -110,7 +114,7 @@ def key_join(
 
     Column names of the two sides must not clash. ``hot`` gives the hot keys when
     they are already known (for example, counted on a base table); otherwise they
-    are counted on ``left``. ``hot_rows=None`` turns the split off.
+    are counted on ``left``. ``hot_rows=None`` turns the salting off.
 
     ``right_rows`` is the expected number of rows of ``right``. A right side that fits
     ``broadcast_bytes`` when measured is broadcast; beyond that both sides are shuffled
@@ -120,29 +124,22 @@ def key_join(
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"unsupported join type {how}")
-
-    def plain(lhs: DataFrame, rhs: DataFrame) -> DataFrame:
-        if right_rows is not None and fits_broadcast(rhs, right_rows, broadcast_bytes):
-            lhs, rhs = spread(lhs) if spread_left else lhs, F.broadcast(rhs)
-        elif right_rows is not None:
-            rhs = rhs.hint("merge")
-        return lhs.join(rhs, lhs[left_key] == rhs[right_key], how)
-
-    if hot_rows is None:
-        return plain(left, right)
-    if hot is None:
+    if right_rows is not None and fits_broadcast(right, right_rows, broadcast_bytes):
+        left, right = spread(left) if spread_left else left, F.broadcast(right)
+        return left.join(right, left[left_key] == right[right_key], how)
+    if hot is None and hot_rows is not None:
         hot = find_hot_keys(left, left_key, hot_rows, max_hot_keys)
-    if not hot:
-        return plain(left, right)
-
-    lk = F.col(left_key)
-    left_hot = left.where(lk.isin(hot))
-    left_cold = left.where(lk.isNull() | ~lk.isin(hot))
-    right_hot = right.where(F.col(right_key).isin(hot))
-    # Repeated parents could make even these rows many, so their size is checked as well.
-    right_hot = F.broadcast(right_hot) if fits_broadcast(right_hot, len(hot), broadcast_bytes) else right_hot
-    hot_part = left_hot.join(right_hot, left_hot[left_key] == right_hot[right_key], how)
-    return hot_part.unionByName(plain(left_cold, right))
+    merged = lambda df: df.hint("merge") if right_rows is not None else df
+    if hot_rows is None or not hot:
+        right = merged(right)
+        return left.join(right, left[left_key] == right[right_key], how)
+
+    by_values = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in left.columns)), F.lit(SALTS)).cast("int")
+    left = left.withColumn("_left_salt", F.when(F.col(left_key).isin(hot), by_values).otherwise(0))
+    every = F.sequence(F.lit(0), F.lit(SALTS - 1))
+    right = merged(right.withColumn("_right_salt", F.explode(F.when(F.col(right_key).isin(hot), every).otherwise(F.array(F.lit(0))))))
+    same = (left[left_key] == right[right_key]) & (left["_left_salt"] == right["_right_salt"])
+    return left.join(right, same, how).drop("_left_salt", "_right_salt")
 
 
 SESSION_SETTINGS = {

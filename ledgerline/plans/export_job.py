@@ -19,17 +19,16 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import audits, lineage
-from ledgerline.operators.flatten import flatten
+from ledgerline.operators import audits
+from ledgerline.operators.flatten import flatten, flatten_measured
 from ledgerline.operators.report import union_all
 from ledgerline.operators.skew import configure_session, row_counts
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.session import ensure_checkpoint_dir, new_work_path
 from ledgerline.sinks.csv import DEFAULT, CsvDialect, export_folder, export_single_csv
 from ledgerline.sources.tables import JdbcSource, ParquetSource, Source, as_source, read_source_tables
-from ledgerline.spec import SOURCE_TABLES
+from ledgerline.spec import CARD_VIEW
 
 
 def run_export(spark: SparkSession, source: Source | str, target: str, cap: int = 1, dialect: CsvDialect = DEFAULT) -> str:
@@ -76,29 +75,34 @@ def gated_export(spark: SparkSession, source: Source | str, target: str, cap: in
 
 
 def export_with_metrics(spark: SparkSession, source: Source | str, target: str, cap: int = 1, dialect: CsvDialect = DEFAULT) -> DataFrame:
-    """Run the export and return its metrics, collected in the same run.
+    """Run the export and return its metrics, which all describe the rows that this run read and wrote.
 
-    ``rows_written`` is observed on the written rows during the write itself; the
-    join losses come from per-card counts (transactions dropped, multiplied, and
-    the surplus rows a repeated parent creates).
+    The smaller tables are read once, into a snapshot that is both joined and counted. The
+    transactions are counted while they are written, so a source that changes meanwhile or
+    afterwards alters no figure.
     """
     tables = read_source_tables(spark, source)
-    observed = Observation("export")
-    flat = flatten(tables).observe(observed, F.count(F.lit(1)).alias("rows_written"))
+    parents = {name: _snapshot(spark, df, name) for name, df in tables.items() if name != CARD_VIEW.fact_table}
+    flat, observed = flatten_measured({**tables, **parents})
     publish(spark, flat, target, cap, dialect)
-    written = int(observed.get["rows_written"])
-    keyed = lineage.run_metrics_from_keys(tables["movimento"], tables["cartao"], tables["conta"], tables["associado"]).first()
-    counted = row_counts({spec.name: tables[spec.name] for spec in SOURCE_TABLES})
-    values = [(f"rows_{spec.name}", counted[spec.name]) for spec in reversed(SOURCE_TABLES)]
+    seen, counted = observed.get, row_counts(parents)
+    values = [(f"rows_{CARD_VIEW.fact_table}", seen["read"])]
+    values += [(f"rows_{name}", counted[name]) for name in parents]
     values += [
-        ("rows_written", written),
-        ("transactions_dropped", int(keyed.transactions_dropped or 0)),
-        ("transactions_multiplied", int(keyed.transactions_multiplied or 0)),
-        ("surplus_rows", written - int(keyed.transactions_matched or 0)),
+        ("rows_written", seen["written"]),
+        ("transactions_dropped", seen["dropped"]),
+        ("transactions_multiplied", seen["multiplied"]),
+        ("surplus_rows", seen["written"] - (seen["read"] - seen["dropped"])),
     ]
     return spark.createDataFrame(values, "metric string, value bigint")
 
 
+def _snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = new_work_path(spark, f"snapshot/{name}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p = argparse.ArgumentParser(description="Export the flat card-transaction view as CSV.")
     src = p.add_mutually_exclusive_group(required=True)

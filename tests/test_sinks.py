@@ -11,7 +11,7 @@ from support import rows
 from ledgerline.plans import export_job
 from ledgerline.plans import queries as q
 from ledgerline.sinks import csv as csv_sink
-from ledgerline.spec import ASSOCIADO, CARTAO, CONTA, MOVIMENTO
+from ledgerline.spec import ASSOCIADO, CARTAO, CONTA, MOVIMENTO, TABLES_BY_NAME
 
 
 def trimmed(v):
@@ -55,6 +55,12 @@ def test_file_cap(spark, sf0001, flat_rows, tmp_path, n):
     assert sorted(r[0] for r in parts) == list(range(len(parts)))
 
 
+def test_file_cap_never_raises_the_count(spark, sf0001, flat_rows, tmp_path):
+    free = len(csv_sink.part_record_counts(spark, csv_sink.export_folder(spark, q.flatten_transactions(spark, sf0001), str(tmp_path / "free"))).collect())
+    parts = rows(q.csv_file_cap(spark, sf0001, 1000, str(tmp_path / "capped")))
+    assert len(parts) <= free and sum(n for _, n in parts) == len(flat_rows)
+
+
 def test_file_cap_rejects_zero(spark, sf0001):
     with pytest.raises(ValueError):
         csv_sink.cap_files(q.flatten_transactions(spark, sf0001), 0)
@@ -178,6 +184,27 @@ def test_gated_export_runs_on_clean_tables(spark, awkward, tmp_path):
     assert os.listdir(tmp_path / "gated_ok") == ["movimento_flat.csv"]
 
 
+def test_metrics_describe_the_run_and_not_the_source_afterwards(spark, tmp_path):
+    """Made-up tables: card 1 occurs twice, card 3 has no account, and one transaction has no card."""
+    tables = {
+        "associado": [(1, "A", "B", 30, None)],
+        "conta": [(1, "CORRENTE", None, 1)],
+        "cartao": [(1, 11, "A", None, 1, 1), (1, 12, "A", None, 1, 1), (2, 13, "A", None, 1, 1), (3, 14, "A", None, 9, 1)],
+        "movimento": [(i, None, "x", None, card) for i, card in enumerate([1, 1, 2, 3, None, 77])],
+    }
+    source = tmp_path / "source"
+    for name, values in tables.items():
+        spark.createDataFrame(values, TABLES_BY_NAME[name].schema).write.parquet(str(source / f"{name}.parquet"))
+    metrics = export_job.export_with_metrics(spark, str(source), str(tmp_path / "out" / "flat.csv"))
+    for name in tables:
+        spark.createDataFrame(tables[name], TABLES_BY_NAME[name].schema).write.mode("append").parquet(str(source / f"{name}.parquet"))
+    assert dict(rows(metrics)) == {
+        "rows_movimento": 6, "rows_cartao": 4, "rows_conta": 1, "rows_associado": 1,
+        "rows_written": 5, "transactions_dropped": 3, "transactions_multiplied": 2, "surplus_rows": 2,
+    }
+    assert csv_sink.read_csv(spark, str(tmp_path / "out" / "flat.csv")).count() == 5
+
+
 def test_export_run_metrics(spark, sf0001, flat_rows, tmp_path):
     metrics = dict(rows(q.export_run_metrics(spark, sf0001, str(tmp_path / "m" / "movimento_flat.csv"))))
     assert set(metrics) == {"rows_movimento", "rows_cartao", "rows_conta", "rows_associado", "rows_written", "transactions_dropped", "transactions_multiplied", "surplus_rows"}

@@ -21,7 +21,7 @@ def test_split_equals_plain_join(spark, how, left, right, hot_rows):
     lhs = spark.createDataFrame(left, "k long, v long")
     rhs = spark.createDataFrame(right, "rk long, w long")
     plain = Counter(tuple(r) for r in lhs.join(rhs, lhs.k == rhs.rk, how).collect())
-    split = key_join(lhs, rhs, "k", "rk", how=how, hot_rows=hot_rows, right_rows=len(right))
+    split = key_join(lhs, rhs, "k", "rk", how=how, hot_rows=hot_rows, right_rows=len(right), broadcast_bytes=0)
     assert Counter(tuple(r) for r in split.collect()) == plain
 
 
@@ -63,3 +63,19 @@ def test_long_texts_are_measured_before_a_broadcast(spark):
     rows = spark.range(10).select(F.col("id").alias("rk"), F.repeat(F.lit("x"), 1000).alias("text"))
     assert fits_broadcast(rows, 10, 20_000)
     assert not fits_broadcast(rows, 10, 5_000)
+
+
+def test_hot_keys_are_salted_and_each_side_is_read_once(spark, tmp_path):
+    # Made-up rows: key 0 holds half of them.
+    spark.range(2000).selectExpr("if(id % 2 = 0, 0, id) AS k", "id AS v").write.parquet(str(tmp_path / "many"))
+    spark.range(2000).selectExpr("id AS rk", "id * 2 AS w").write.parquet(str(tmp_path / "keyed"))
+    many, keyed = (spark.read.parquet(str(tmp_path / name)) for name in ("many", "keyed"))
+    joined = key_join(many, keyed, "k", "rk", hot_rows=500, right_rows=2000, broadcast_bytes=0)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2 and "Union" not in plan and "_left_salt" in plan
+    assert joined.count() == 2000
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # such small partitions are merged otherwise
+    try:
+        assert joined.where("k = 0").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
