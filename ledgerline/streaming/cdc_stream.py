@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from ledgerline.operators.cdc import TABLE_COLUMNS, VALID_OPS, latest_changes, merge_changes
 from ledgerline.operators.flatten import dimension_view, flatten_batch
 from ledgerline.session import HadoopFS, ensure_checkpoint_dir
-from ledgerline.spec import MOVIMENTO_CDC_SCHEMA
+from ledgerline.spec import FLAT_COLUMNS, MOVIMENTO_CDC_SCHEMA
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -82,21 +82,25 @@ def _newest_state(fs: HadoopFS, target: str) -> int:
 
 
 def _unfolded(spark: SparkSession, target: str, state: int) -> DataFrame | None:
-    """The log batches that the folded state does not hold yet."""
-    if not HadoopFS(spark, target).exists(f"{target}/changes"):
-        return None
-    log = spark.read.schema(_LOG_SCHEMA).parquet(f"{target}/changes")
-    if not state:
-        return log
-    folded = spark.read.parquet(f"{target}/compacted/state={state}/batches")
-    return log.join(F.broadcast(folded), (log["stream"] == folded["stream"]) & (log["batch_id"] <= folded["upto"]), "left_anti")
-
+    """The log batches that the folded state does not hold yet; None if there are none.
 
-def _pending_changes(spark: SparkSession, target: str) -> DataFrame | None:
+    Only batches whose write has ended count. They are listed here once, so a batch that
+    arrives later is not part of the result, however late that is computed.
+    """
+    fs, log = HadoopFS(spark, target), f"{target}/changes"
+    # One row for each stream that ever wrote the log, i.e. for each checkpoint folder.
+    upto = {r.stream: r.upto for r in spark.read.parquet(f"{target}/compacted/state={state}/batches").collect()} if state else {}
+    batches = []
+    for stream in fs.list_names(log) if fs.exists(log) else []:
+        after = upto.get(stream.removeprefix("stream="), -1)
+        numbers = [int(n.removeprefix("batch_id=")) for n in fs.list_names(f"{log}/{stream}") if n.startswith("batch_id=")]
+        batches += [f"{log}/{stream}/batch_id={n}" for n in numbers if n > after and fs.exists(f"{log}/{stream}/batch_id={n}/_SUCCESS")]
+    return spark.read.schema(_LOG_SCHEMA).option("basePath", log).parquet(*batches) if batches else None
+
+
+def _with_state(spark: SparkSession, target: str, state: int, log: DataFrame | None) -> DataFrame | None:
     """The compacted state (latest change per id) plus the log batches after it."""
     cols = MOVIMENTO_CDC_SCHEMA.fieldNames()
-    state = _newest_state(HadoopFS(spark, target), target)
-    log = _unfolded(spark, target, state)
     changes = None if log is None else log.select(*cols)
     if not state:
         return changes
@@ -106,7 +110,8 @@ def _pending_changes(spark: SparkSession, target: str) -> DataFrame | None:
 
 def current_table(spark: SparkSession, base: DataFrame, target: str) -> DataFrame:
     """The transaction table now: the base extract with the compacted state and later log batches applied."""
-    changes = _pending_changes(spark, target)
+    state = _newest_state(HadoopFS(spark, target), target)
+    changes = _with_state(spark, target, state, _unfolded(spark, target, state))
     if changes is None:
         return base.select(*TABLE_COLUMNS)
     return merge_changes(base, changes)
@@ -119,22 +124,35 @@ def compact(spark: SparkSession, target: str) -> int:
     lsn still changes nothing, and the newest batch folded of each stream, so later
     batches of any stream still count. It is written to a staging folder and renamed
     into place, so readers see either the old or the new state; the log batches stay.
-    Run it between batches. Returns the number of the newest state, 0 if there is none.
+    The stream may write meanwhile: exactly the batches listed at the start are folded.
+    Returns the number of the newest state, 0 if there is none.
     """
     fs = HadoopFS(spark, target)
     state = _newest_state(fs, target)
     log = _unfolded(spark, target, state)
-    if log is None or log.isEmpty():
+    if log is None:
         return state
     staging, done = f"{target}/compacted/.staging-{uuid.uuid4().hex}", f"{target}/compacted/state={state + 1}"
-    latest_changes(_pending_changes(spark, target)).select(*MOVIMENTO_CDC_SCHEMA.fieldNames()).write.parquet(f"{staging}/changes")
-    batches = spark.read.schema(_LOG_SCHEMA).parquet(f"{target}/changes").groupBy("stream").agg(F.max("batch_id").alias("upto"))
-    batches.coalesce(1).write.parquet(f"{staging}/batches")
+    latest_changes(_with_state(spark, target, state, log)).select(*MOVIMENTO_CDC_SCHEMA.fieldNames()).write.parquet(f"{staging}/changes")
+    # A file's folders name its stream and batch.
+    listed = [path.rsplit("/", 3)[-3:-1] for path in log.inputFiles()]
+    batches = spark.createDataFrame([(s.removeprefix("stream="), int(b.removeprefix("batch_id="))) for s, b in listed], "stream string, upto long")
+    if state:
+        batches = batches.unionByName(spark.read.parquet(f"{target}/compacted/state={state}/batches"))
+    batches.groupBy("stream").agg(F.max("upto").alias("upto")).coalesce(1).write.parquet(f"{staging}/batches")
     if not fs.rename(staging, done):
         raise OSError("could not publish the compacted change state")
     return state + 1
 
 
+#: The flat rows are stored by ranges of so many lsns.
+LSN_RANGE = 1_000_000
+_ROWS_SCHEMA = T.StructType(
+    [T.StructField("lsn", T.LongType()), *(T.StructField(c, T.StringType()) for c in FLAT_COLUMNS)]
+    + [T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType()), T.StructField("lsn_range", T.LongType())]
+)
+
+
 def insert_stream(feed: DataFrame, tables: dict[str, DataFrame], target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Flatten each new insert (each lsn once) and append its flat rows under ``<target>/rows``.
 
@@ -152,15 +170,17 @@ def insert_stream(feed: DataFrame, tables: dict[str, DataFrame], target: str, ch
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         folder = _batch_folder(spark, batch_id)
-        new = batch.dropDuplicates(["lsn"])
+        staged, lsn_range = f"{target}/staged/{folder}", F.floor(F.col("lsn") / LSN_RANGE).alias("lsn_range")
+        batch.dropDuplicates(["lsn"]).write.mode("overwrite").parquet(staged)
+        new = spark.read.schema(MOVIMENTO_CDC_SCHEMA).parquet(staged)
         if HadoopFS(spark, target).exists(f"{target}/rows"):
-            written = spark.read.parquet(f"{target}/rows")
+            # Only the ranges that this batch has lsns in are read; a batch spans few of them.
+            ranges = [r.lsn_range for r in new.select(lsn_range).distinct().collect()]
+            written = spark.read.schema(_ROWS_SCHEMA).parquet(f"{target}/rows").where(F.col("lsn_range").isin(ranges))
             others = written.where(F.concat_ws("/", F.concat(F.lit("stream="), "stream"), F.concat(F.lit("batch_id="), "batch_id")) != folder)
             new = new.join(others.select("lsn"), "lsn", "left_anti")
-        staged = f"{target}/staged/{folder}"
-        new.write.mode("overwrite").parquet(staged)
-        rows = flatten_batch(spark.read.parquet(staged), dims, dims_rows, carry=(("lsn", "lsn"),))
-        rows.write.mode("overwrite").parquet(f"{target}/rows/{folder}")
+        rows = flatten_batch(new, dims, dims_rows, carry=(("lsn", "lsn"),))
+        rows.select("*", lsn_range).write.mode("overwrite").partitionBy("lsn_range").parquet(f"{target}/rows/{folder}")
 
     writer = inserts.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -168,5 +188,4 @@ def insert_stream(feed: DataFrame, tables: dict[str, DataFrame], target: str, ch
 
 def appended_rows(spark: SparkSession, target: str) -> DataFrame:
     """Every flat row the insert stream has appended so far."""
-    rows = spark.read.parquet(f"{target}/rows")
-    return rows.drop("stream", "batch_id")
+    return spark.read.schema(_ROWS_SCHEMA).parquet(f"{target}/rows").drop("stream", "batch_id", "lsn_range")

@@ -111,3 +111,25 @@ def test_a_new_checkpoint_loses_no_earlier_change(spark, sf0001, tmp_path, fold)
 def test_compacted_table_equals_batch_merge(spark, odd, tmp_path):
     got = rows(q.cdc_stream_upsert_compacted(spark, odd, str(tmp_path / "folded")))
     assert Counter(got) == Counter(rows(q.cdc_merge_transactions(spark, odd)))
+
+
+def test_a_batch_that_arrives_during_compaction_is_kept(spark, sf0001, tmp_path, monkeypatch):
+    first, second = _feed_chunks(spark, sf0001, 2)
+    incoming, target = tmp_path / "incoming", str(tmp_path / "table")
+    incoming.mkdir()
+
+    def deliver(chunk, name):
+        _write_chunk(spark, chunk, str(incoming / name), tmp_path)
+        cdc_stream.upsert_stream(cdc_stream.read_feed_stream(spark, str(incoming)), target, str(tmp_path / "checkpoint"))
+
+    deliver(first, "a.parquet")
+    fold = cdc_stream.latest_changes
+
+    def fold_while_a_batch_arrives(changes):
+        deliver(second, "b.parquet")
+        return fold(changes)
+
+    monkeypatch.setattr(cdc_stream, "latest_changes", fold_while_a_batch_arrives)
+    assert cdc_stream.compact(spark, target) == 1
+    got = rows(cdc_stream.current_table(spark, read_source_table(spark, sf0001, "movimento"), target))
+    assert Counter(got) == Counter(rows(q.cdc_merge_transactions(spark, sf0001)))
