@@ -8,6 +8,7 @@ probability of its cell, the fitted tokens over those at hand.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ DIMENSIONS = ("source", "lang", "topic")
 KEEP = 0.6
 #: Default targets: each share of the tokens to this power, so that large groups give way to small ones.
 SOFTEN = 0.7
-#: Rounds end when less than this share of all tokens moves in one.
+#: Rounds end when less than this share of all tokens moves in one. More than ``ROUNDS`` are not tried.
 TOLERANCE = 0.002
 ROUNDS = 20
 NONE = "(none)"
@@ -60,6 +61,7 @@ def calibrate(cells: DataFrame, targets: Mapping[str, DataFrame] | None = None,
     ``cells``: ``source, lang, topic, tokens``. ``targets``: for a dimension, a table of its values
     and their ``target`` weights (scaled to shares; values without one get none); dimensions left
     out get ``soft_targets``. Targets beyond the tokens at hand are met as far as those go.
+    Warns if the weights have not settled after the last round.
     """
     cells = Rounds("mixing").store(cells.select(*DIMENSIONS, F.col("tokens").cast("double").alias("tokens")))
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
@@ -77,6 +79,8 @@ def calibrate(cells: DataFrame, targets: Mapping[str, DataFrame] | None = None,
             fitted = rounds.store(_fit(fitted, name, wanted[name]))
         if (fitted.agg(F.sum(F.abs(F.col("fitted") - F.col("before")))).first()[0] or 0.0) <= TOLERANCE * total:
             break
+    else:
+        warnings.warn(f"the mix still moves more than {TOLERANCE:.1%} of the tokens after {ROUNDS} rounds", stacklevel=2)
     return fitted.select(*DIMENSIONS, F.when(F.col("tokens") > 0, F.col("fitted") / F.col("tokens")).otherwise(F.lit(keep)).alias("probability"))
 
 

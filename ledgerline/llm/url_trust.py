@@ -9,6 +9,8 @@ outweighs its trust is blocked.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from ledgerline.llm.sizes import Rounds, if_small
 from ledgerline.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
-ROUNDS = 10
+#: Trust and distrust spread until less than this share of either is left to pass on; the rest counts as none.
+TOLERANCE = 1e-6
 #: Share of distrust in a host's trust and distrust above which it is blocked.
 THRESHOLD = 0.5
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -62,7 +65,10 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank for each kind of seed at once.
+    """Personalised PageRank for each kind of seed at once, to within ``TOLERANCE``.
+
+    Each round passes on at most ``DAMPING`` of what the one before did, which gives the number of
+    rounds: seeds reach hosts up to 86 links away.
 
     ``links``: ``kind, a, b, weight``; ``seeds``: ``kind, host, seed``. Returns ``kind, host, rank``.
     """
@@ -73,7 +79,7 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     start = seeds.join(whole, "kind").select("kind", "host", ((1 - DAMPING) * F.col("seed") / F.col("whole")).alias("rank"))
     start = Rounds("links").store(start)
     rank, rounds = start, Rounds("links")
-    for i in range(1, ROUNDS + 1):
+    for i in range(1, math.ceil(math.log(TOLERANCE, DAMPING)) + 1):
         moved = rank.join(steps, ["kind", "host"]).select("kind", F.col("b").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
         rank = moved.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
         rank = rounds.store(rank) if i % 5 == 0 else rank
