@@ -9,10 +9,10 @@ Which groups to ask follows from counting: two sets that overlap enough differ i
 all tokens into one part more than that, by their value, and one part at least holds the same
 tokens in both sets. A set therefore meets only groups with which it has a part in common.
 
-1. Each class asks the smallest class of each common part, a group of one. That joins most
-   near copies at little cost.
-2. What is joined by then is cut into groups of bounded size. For each common part, sets ask the
-   groups they are not joined with yet, the smaller side asking the larger.
+1. A class's home is the smallest class that it shares a part with, so similar classes mostly have
+   the same one. Where very many do, each first asks that one alone. That joins most near copies.
+2. The classes of a home form groups of bounded size, as do those joined in the first step. Each
+   class asks the groups that it shares a part with, but never one that it is joined with already.
 """
 
 from __future__ import annotations
@@ -34,9 +34,12 @@ from ledgerline.session import ensure_checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Classes for each group, and sets that ask it in one task.
-GROUP_SETS = 128
-ASKING_SETS = 1_024
+#: Tokens for each group, and of the sets that ask it in one task.
+GROUP_TOKENS = 1 << 20
+#: Classes of one home from which each asks the home first.
+CROWD = 256
+#: Places of the filter that screens parts, 64 in each of its rows, so it has 2**20 rows at most.
+FILTER_PLACES = 1 << 26
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FOUND = "struct<size:bigint,set_id:bigint,parts:array<bigint>>"
 
@@ -112,27 +115,35 @@ class Group:
         every, owner = np.concatenate(members), np.repeat(np.arange(len(members)), [len(m) for m in members])
         order = np.argsort(every, kind="stable")
         self.tokens, self.owner = every[order], owner[order]
-        self.sizes = np.array([len(m) for m in members])
+        self.sizes, self.joined = np.array([len(m) for m in members]), np.arange(len(members))
 
-    def find(self, asking: np.ndarray, percent: int) -> int:
-        """A member that overlaps ``asking`` by at least ``percent``, or -1. Members are counted only if the group has enough tokens."""
+    def find(self, asking: np.ndarray, percent: int) -> np.ndarray:
+        """Members that overlap ``asking`` by at least ``percent``: one of those joined so far, all of which it joins.
+
+        Members are counted only if the group as a whole has enough of the tokens.
+        """
         low, high = np.searchsorted(self.tokens, asking, "left"), np.searchsorted(self.tokens, asking, "right")
         if 100 * np.count_nonzero(high > low) < percent * len(asking):
-            return -1
+            return np.zeros(0, np.int64)
         count = high - low
         at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
         common = np.bincount(self.owner[at], minlength=len(self.sizes))
         close = np.flatnonzero(100 * common >= percent * (len(asking) + self.sizes - common))
-        return int(close[0]) if len(close) else -1
+        wholes, first = np.unique(self.joined[close], return_index=True)
+        if len(wholes) > 1:
+            self.joined[np.isin(self.joined, wholes)] = wholes[0]
+        return close[first]
 
 
 def ask_groups(asked: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` from sets to a member of the groups they ask.
+    """Links ``a, b`` that join sets with all close members of the groups they ask.
 
-    ``asked``: ``group, set_id``; ``groups``: ``group, set_id`` of the members; ``sets``: ``set_id, tokens``.
-    A group that very many sets ask is copied, so that no task holds more than ``ASKING_SETS`` of them.
+    ``asked``: ``group, set_id``; ``groups``: ``group, set_id`` of the members; ``sets``: ``set_id, size,
+    tokens``. A group that very many sets ask is copied, so that no task holds all of them.
     """
-    copies = asked.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / ASKING_SETS).alias("copies"))
+    sizes = sets.select("set_id", "size")
+    copies = asked.join(sizes, "set_id").groupBy("group").agg(F.ceil(F.sum("size") / GROUP_TOKENS).alias("copies"))
+    copies = if_small(copies.checkpoint())
     asking = asked.join(copies, "group").withColumn("copy", F.pmod(F.xxhash64("set_id"), "copies")).join(sets, "set_id")
     held = groups.join(copies, "group").withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).join(sets, "set_id")
 
@@ -141,8 +152,8 @@ def ask_groups(asked: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
         if len(asking) and len(held):
             members = held["set_id"].tolist()
             group = Group([np.frombuffer(t, np.uint64) for t in held["tokens"]])
-            found = [group.find(np.frombuffer(t, np.uint64), percent) for t in asking["tokens"]]
-            links = [(a, members[i]) for a, i in zip(asking["set_id"].tolist(), found) if i >= 0]
+            for a, found in zip(asking["set_id"].tolist(), asking["tokens"]):
+                links += [(a, members[i]) for i in group.find(np.frombuffer(found, np.uint64), percent) if members[i] != a]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     # Both sides may stem from one table, so their columns are named anew.
@@ -150,23 +161,40 @@ def ask_groups(asked: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
     return asking.cogroup(held).applyInPandas(find, "a long, b long")
 
 
-def _unjoined(common: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Which groups are still to be asked, as ``group, set_id``, and all groups' members.
+def _links(common: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join all sets that overlap enough.
 
-    ``common``: ``part, set_id`` of the parts that several classes share.
+    ``common``: ``part, set_id, least`` of the parts that several sets have, ``least`` the smallest of them.
     """
-    roots = connected_components(links).select(F.col("node").alias("set_id"), "root")
-    joined = common.select("set_id").distinct().join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    sizes = joined.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
-    block = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n") / GROUP_SETS))
-    groups = joined.join(sizes, "root").select("set_id", F.struct("n", "root").alias("whole"), F.concat_ws(":", "root", block).alias("group")).checkpoint()
-    rows = common.join(groups, "set_id")
-    # A part whose sets are all joined has nothing to find; the largest whole of a part never asks.
-    mixed = rows.groupBy("part").agg(F.max("whole").alias("largest"), F.min("whole").alias("smallest")).where("largest <> smallest").select("part", "largest")
-    rows = rows.join(mixed, "part").checkpoint()
-    asking = rows.where("whole <> largest").select("part", "set_id", F.col("whole").alias("own"))
+    homes = common.groupBy("set_id").agg(F.min("least").alias("home")).join(sets.select("set_id", "size"), "set_id").checkpoint()
+    crowds = homes.groupBy("home").count().where(F.col("count") > CROWD).select("home")
+    near = homes.join(crowds, "home").select(F.col("home").cast("string").alias("group"), "set_id", "home")
+    leaders = near.select("group", F.col("home").alias("set_id")).distinct()
+    first = ask_groups(near.where("set_id <> home").select("group", "set_id"), leaders, sets, percent).checkpoint()
+
+    # Sets joined by now form wholes, which are told apart by their root; all others have none.
+    roots = connected_components(first).select(F.col("node").alias("set_id"), "root")
+    known = homes.join(roots, "set_id", "left").withColumn("base", F.coalesce(F.concat(F.lit("joined "), "root"), F.col("home").cast("string")))
+    blocks = known.groupBy("base", "root").agg(F.count(F.lit(1)).alias("n"), F.ceil(F.sum("size") / GROUP_TOKENS).alias("blocks"))
+    whole = F.struct(F.when(F.col("root").isNotNull(), F.col("n")).otherwise(0).alias("n"), F.coalesce("root", F.lit(0)).alias("root"))
+    groups = known.select("set_id", "base").join(blocks, "base").select("set_id", whole.alias("whole"), F.concat_ws(":", "base", F.pmod(F.xxhash64("set_id"), "blocks")).alias("group")).checkpoint()
+
+    # The largest whole of a part never asks there, so a part whose sets are all joined costs nothing.
+    rows = common.select("part", "set_id").join(groups, "set_id").checkpoint()
+    largest = rows.groupBy("part").agg(F.max("whole").alias("largest"))
+    asking = rows.join(largest, "part").where("whole.n = 0 or whole <> largest").select("part", "set_id", F.col("whole").alias("own"), F.col("group").alias("own_group"))
     held = rows.select("part", "group", "whole").distinct()
-    return asking.join(held, "part").where("own < whole").select("group", "set_id").distinct(), groups.select("group", "set_id")
+    larger = (F.col("own") < F.col("whole")) | ((F.col("whole.n") == 0) & (F.col("own.n") == 0) & (F.col("own_group") <= F.col("group")))
+    asked = asking.join(held, "part").where(larger).select("group", "set_id").distinct().checkpoint()
+    return first.unionByName(ask_groups(asked, groups.select("group", "set_id"), sets, percent))
+
+
+def _screened(parts: DataFrame, several: DataFrame) -> DataFrame:
+    """``parts`` without most of those that are not in ``several``, so that few rows are shuffled to find the rest."""
+    place = F.col("part").bitwiseAND(F.lit(FILTER_PLACES - 1))
+    row, bit = F.shiftright(place, 6).alias("row"), place.bitwiseAND(F.lit(63)).cast("int")
+    rows = several.groupBy(row).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    return parts.withColumn("row", row).join(F.broadcast(rows), "row").where(F.getbit("bits", bit) == 1).select(parts.columns)
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, percent: int = 90) -> DataFrame:
@@ -182,18 +210,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     read = read.select("id", "text_key", "found.*").checkpoint()
     parts = read.select("set_id", F.explode("parts").alias("part"))
     several = parts.groupBy("part").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least <> most").select("part", "least").checkpoint()
-    common = parts.join(if_small(several), "part").distinct().checkpoint()
+    common = _screened(parts, several).join(several, "part").distinct().checkpoint()
 
     # Only sets with a common part are compared, so only their tokens are kept: one text for each set.
-    wanted = read.join(if_small(common.select("set_id").distinct().checkpoint()), "set_id", "left_semi").groupBy("set_id").agg(F.min("text_key").alias("key")).checkpoint()
+    wanted = read.join(if_small(common.select("set_id").distinct().checkpoint()), "set_id", "left_semi").groupBy("set_id").agg(F.min("text_key").alias("key"), F.first("size").alias("size")).checkpoint()
     texts = docs.select(F.xxhash64(text).alias("key"), text.alias("text")).join(if_small(wanted), "key").dropDuplicates(["set_id"])
-    sets = texts.select("set_id", _tokens_column(F.col("text"), shingle_words).alias("tokens")).checkpoint()
-
-    near = common.where("set_id <> least").select(F.col("least").cast("string").alias("group"), "set_id").distinct()
-    links = ask_groups(near, common.select(F.col("least").cast("string").alias("group"), F.col("least").alias("set_id")).distinct(), sets, percent).checkpoint()
-    links = links.unionByName(ask_groups(*_unjoined(common.select("part", "set_id"), links), sets, percent)).checkpoint()
+    sets = texts.select("set_id", "size", _tokens_column(F.col("text"), shingle_words).alias("tokens")).checkpoint()
 
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
+    roots = connected_components(_links(common, sets, percent)).withColumnRenamed("node", "set_id")
     classes = read.where("size > 0").groupBy("set_id").agg(F.min("id").alias("first_id")).join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     known = classes.join(classes.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select(F.col("set_id").alias("known_set"), "component_id")
     out = key_join(read.select("id", "size", "set_id"), known.checkpoint(), "set_id", "known_set", "left")

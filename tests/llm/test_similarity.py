@@ -46,8 +46,8 @@ def made_up_docs(seed=0):
 
 
 def test_similar_documents(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(jaccard, "GROUP_SETS", 3)
-    monkeypatch.setattr(jaccard, "ASKING_SETS", 2)
+    monkeypatch.setattr(jaccard, "GROUP_TOKENS", 100)
+    monkeypatch.setattr(jaccard, "CROWD", 3)
     docs = made_up_docs()
     spark.createDataFrame(docs, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     expected = plain_components(docs)
