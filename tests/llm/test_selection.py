@@ -26,6 +26,29 @@ def test_top_k(spark, monkeypatch):
     assert topk.top_k(table.limit(0), table).count() == 0
 
 
+def test_repeated_queries_have_all_their_neighbours(spark):
+    vectors = [(20, [3, 1])] * 2 + [(20, [-3, 1])] + [(i, [i, 1]) for i in range(1, 9)] + [(5, [5, 1])]
+    table = spark.createDataFrame(vectors, "id long, vector array<long>")
+    found = [tuple(r) for r in topk.top_k(table.where("id = 20"), table, 3).collect()]
+    assert sorted(found) == sorted([(20, 1, 8, 25), (20, 2, 7, 22), (20, 3, 6, 19), (20, 1, 1, -2), (20, 2, 2, -5), (20, 3, 3, -8)])
+
+
+def test_scores_beyond_exact_floats(spark):
+    vectors = [(i, [(1 << 29) + i, (1 << 29) - i * i]) for i in range(40)]
+    table = spark.createDataFrame(vectors, "id long, vector array<long>")
+    (first,) = [r for r in topk.top_k(table.where("id = 0"), table, 1).collect()]
+    assert (first.id, first.score) == (1, (1 << 29) * ((1 << 29) + 1) + (1 << 29) * ((1 << 29) - 1))
+
+
+def test_distrust_follows_long_chains(spark):
+    """Made-up hosts, each linking to the next; the last one is blocked."""
+    pages = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">') for i in range(14)] + [(14, "http://h14.net/bad/", "")] * 2 + [(99, "http://apart.net/" + "x" * 9000, "")]
+    df = spark.createDataFrame([(*p, "clash", "clash") for p in pages], "page_id long, url string, html string, host string, trust string")
+    rules = spark.createDataFrame([("h14.net", "/bad/", "block")], "host string, path string, verdict string")
+    found = [(r.id, r.verdict) for r in url_trust.judge(df, rules).collect()]
+    assert sorted(found) == [(i, "block") for i in range(14)] + [(14, "block")] * 2 + [(99, "allow")]
+
+
 def test_url_verdicts(spark):
     link = '<a href="http://{}/x">'
     pages = [
