@@ -9,13 +9,15 @@ operators stay reusable on any DataFrames.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.render import decimal_text, integer_text, long_text, timestamp_text
 from ledgerline.functions.text import is_blank, to_number
-from ledgerline.operators import audits, cdc, file_checks, history, landed, lineage, spend
+from ledgerline.operators import audits, cdc, file_checks, history, landed, lineage, merchants, pseudonyms, spend
 from ledgerline.operators import flatten as flat_ops
 from ledgerline.operators.report import union_all
 from ledgerline.plans import export_job
@@ -405,6 +407,24 @@ def partitioned_parquet_export(spark: SparkSession, source: Source | str, target
     return parquet_sink.read_by_month(spark, folder, list(FLAT_COLUMNS))
 
 
+def merchant_dimension(spark: SparkSession, source: Source | str) -> DataFrame:
+    """One row per merchant, however its name is written in the transactions."""
+    return merchants.merchant_dimension(read_source_table(spark, source, "movimento"))
+
+
+def pseudonymised_flat_export(spark: SparkSession, source: Source | str, target: str | None = None, key: str | None = None, k: int = 5) -> DataFrame:
+    """Publish the flat view with tokens for people and cards, as a folder of CSV files, and return its rows.
+
+    The secret key comes from ``key`` or ``LEDGERLINE_PSEUDONYM_KEY``. Without one, a random key serves this
+    run alone, so its tokens match no other export.
+    """
+    secret = key or os.environ.get("LEDGERLINE_PSEUDONYM_KEY") or secrets.token_hex(32)
+    ensure_checkpoint_dir(spark)
+    rows = pseudonyms.pseudonymised_view(_tables(spark, source), secret.encode(), k).checkpoint()
+    csv_sink.export_folder(spark, rows, target or f"{new_work_path(spark, 'pseudonymised')}/movimento_flat")
+    return rows
+
+
 # The change feed as a stream.
 
 
