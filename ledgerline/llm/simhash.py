@@ -28,8 +28,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HASH_SEED = 42
 SLICE_SHINGLES = 1 << 18
-#: Distinct fingerprints for each shard, and the sample that the shards' tree is fitted on.
-SHARD_ROWS = 20_000
+#: Distinct fingerprints for each shard of the first levels, which spread the work, and of deeper ones:
+#: each level copies fingerprints near its borders, so a tree grows deeper only for large shards.
+SHARD_ROWS, FIRST_LEVELS = 20_000, 4
+LARGE_SHARD_ROWS = 1_000_000
+#: The sample that the shards' tree is fitted on.
 SAMPLE_ROWS = 20_000
 LEAF = 256
 
@@ -163,6 +166,12 @@ class ShardTree:
         return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def _levels(total: int) -> int:
+    """The depth of the tree over ``total`` fingerprints."""
+    of = lambda rows: int(np.ceil(np.log2(max(1, total / rows))))
+    return max(min(FIRST_LEVELS, of(SHARD_ROWS)), of(LARGE_SHARD_ROWS))
+
+
 def close_links(prints: DataFrame, bits: int = 2) -> DataFrame:
     """Links ``a, b`` that connect all distinct fingerprints of ``prints`` within ``bits`` of each other.
 
@@ -171,7 +180,7 @@ def close_links(prints: DataFrame, bits: int = 2) -> DataFrame:
     distinct = prints.select("fingerprint").distinct().checkpoint()
     total = distinct.count()
     sample = [r[0] for r in distinct.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_ROWS).collect()]
-    tree = ShardTree(np.array(sample, np.int64).view(np.uint64), max(0, int(np.ceil(np.log2(max(1, total / SHARD_ROWS))))))
+    tree = ShardTree(np.array(sample, np.int64).view(np.uint64), _levels(total))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
