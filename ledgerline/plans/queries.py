@@ -246,13 +246,13 @@ def cdc_feed_audit(spark: SparkSession, source: Source | str) -> DataFrame:
     return cdc.feed_audit(_feed(spark, source), read_source_table(spark, source, "movimento"))
 
 
-def incremental_flat_refresh(spark: SparkSession, source: Source | str, target_file: str | None = None) -> DataFrame:
-    """Apply the change feed, publish the flat view over the current transactions as one CSV file, and return it."""
+def incremental_flat_refresh(spark: SparkSession, source: Source | str, target: str | None = None) -> DataFrame:
+    """Apply the change feed, publish the flat view over the current transactions as a folder of CSV files, and return it."""
     t = _tables(spark, source)
     merged = cdc.merge_changes(t["movimento"], _feed(spark, source))
     ensure_checkpoint_dir(spark)
     flat = flat_ops.flatten({**t, "movimento": merged.checkpoint()}).checkpoint()
-    csv_sink.export_single_csv(spark, flat, target_file or f"{new_work_path(spark, 'refresh')}/movimento_flat.csv")
+    csv_sink.export_folder(spark, flat, target or f"{new_work_path(spark, 'refresh')}/movimento_flat")
     return flat
 
 
@@ -452,8 +452,8 @@ def cdc_stream_flatten(spark: SparkSession, source: Source | str, target: str |
     return cdc_stream.appended_rows(spark, f"{folder}/sink")
 
 
-def export_file_checks(spark: SparkSession, source: Source | str, target_file: str | None = None) -> DataFrame:
-    """Publish the flat export as one CSV file, read it back as text and run the export's test suite on it."""
-    target = target_file or f"{new_work_path(spark, 'checked_export')}/movimento_flat.csv"
-    csv_sink.export_single_csv(spark, flatten_transactions(spark, source), target)
+def export_file_checks(spark: SparkSession, source: Source | str, target: str | None = None) -> DataFrame:
+    """Publish the flat export as a folder of CSV files, read it back as text and run the export's test suite on it."""
+    target = target or f"{new_work_path(spark, 'checked_export')}/movimento_flat"
+    csv_sink.export_folder(spark, flatten_transactions(spark, source), target)
     return lineage.frame_checks(csv_files.read_text_csv(spark, target))

@@ -230,6 +230,12 @@ def test_read_text_csv_strips_names_and_reads_tokens_as_null(spark, tmp_path):
     assert sorted(rows(df), key=str) == sorted([(None, "x", None), ("1", "y", None)], key=str)
 
 
+def test_incremental_refresh_publishes_what_it_returns(spark, sf0001, tmp_path):
+    target = str(tmp_path / "refresh")
+    returned = rows(q.incremental_flat_refresh(spark, sf0001, target))
+    assert Counter(rows(csv_sink.read_csv(spark, target))) == default_readback(returned)
+
+
 def test_export_file_checks_agree_with_flat_view_checks(spark, sf0001, tmp_path):
     file_report = {(r.rule, r.subject): r.violations for r in q.export_file_checks(spark, sf0001, str(tmp_path / "c" / "f.csv")).collect()}
     assert file_report.pop(("columns", "header")) == 0
