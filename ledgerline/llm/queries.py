@@ -63,7 +63,7 @@ def document_quality(spark: SparkSession, folder: str, accept: float = 0.3) -> D
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets of every document: counts by kind and where each lies."""
-    found = _table(spark, folder, "documents").select("doc_id", secret_scan.secrets_column(secret_scan.Automaton(), F.col("text")).alias("spans"))
+    found = _table(spark, folder, "documents").select("doc_id", secret_scan.secrets_column(secret_scan.Scanner(), F.col("text")).alias("spans"))
     kinds = ("assign", "access", "hex")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     of_kind = lambda *names: F.filter("spans", lambda s: s["kind"].isin(*names))

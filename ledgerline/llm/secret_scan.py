@@ -1,10 +1,16 @@
-"""Secrets in texts, found by one automaton for all rules.
+"""Secrets in texts, found by automata made from all rules together.
 
-Each rule is a regular expression over bytes. All are compiled into one deterministic
-automaton (subset construction, then merging of equal states) held as a transition array.
-One pass over the bytes tells which rules match in which stretch of text; stretches end at
-bytes that return every state to the start, so no match crosses them. Only stretches with a
-match are read again, to fix where the matches of that rule begin and end.
+Each rule is a regular expression over bytes. The rules are compiled into deterministic automata
+(subset construction, then merging of equal states) held as transition arrays:
+
+1. One pass over the bytes tells which rules match in which stretch of text. Stretches end at
+   bytes that return every state to the start, so no match crosses them.
+2. In a stretch with a match, the automaton of all rules reversed reads from the end to the
+   front. It accepts wherever a match begins.
+3. From the leftmost beginning, the rule's own automaton reads on for as long as the match can
+   grow. The next match of the rule begins after it.
+
+So matches are leftmost, longest and never overlap within a rule.
 """
 
 from __future__ import annotations
@@ -13,7 +19,7 @@ import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +34,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 GROUP_BYTES = 1 << 21
 #: Bytes of a stretch scanned side by side with others; the rest of a longer one is scanned alone.
 ABREAST = 1024
-#: Repetitions that the automaton counts. A longer {n,} is counted when the stretch is read again.
-COUNTED = 6
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Matches of ``pattern`` whose ``group`` has ``least`` bytes or more are secrets of this kind."""
+    """Matches of ``lead`` and then ``pattern`` are secrets of this kind if the latter's part has ``least`` bytes or more.
+
+    A byte that can continue ``lead`` must not begin ``pattern``, so that it is clear where the one
+    ends. Shorter matches are dropped after matching: none begins within them. A high ``least``
+    costs nothing, whereas each repetition in {n,} adds states.
+    """
 
     kind: str
     pattern: str
     least: int = 0
-    group: int = 0
+    lead: str = ""
 
 
 def _either_case(word: str) -> str:
@@ -50,12 +59,12 @@ def _either_case(word: str) -> str:
 RULES = (
     Rule(
         "assign",
-        "(" + "|".join(map(_either_case, ("password", "passwd", "secret", "token", "api_?key"))) + r""")["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "[A-Za-z0-9+/_.=-]+",
         6,
-        2,
+        "(" + "|".join(map(_either_case, ("password", "passwd", "secret", "token", "api_?key"))) + r""")["']?\x20*[:=]\x20*["']?""",
     ),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
-    Rule("hex", r"[0-9a-f]{24,}", 24),
+    Rule("hex", r"[0-9a-f]{6,}", 24),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
     Rule("hosting_token", r"gh[opsur]_[A-Za-z0-9]+", 40),
@@ -125,25 +134,37 @@ def _shortest(part: tuple) -> tuple:
     if part[0] in ("all", "any") and part[1]:
         return (part[0], [*part[1][:-1], _shortest(part[1][-1])] if part[0] == "all" else [_shortest(p) for p in part[1]])
     if part[0] == "many" and part[3] is None:
-        return ("all", [part[1]] * min(part[2], COUNTED))
+        return ("all", [part[1]] * part[2])
     return part
 
 
+def _reversed(part: tuple) -> tuple:
+    """The pattern of the same texts read from their ends."""
+    if part[0] in ("all", "any"):
+        parts = [_reversed(p) for p in part[1]]
+        return (part[0], parts[::-1] if part[0] == "all" else parts)
+    return ("many", _reversed(part[1]), *part[2:]) if part[0] == "many" else part
+
+
 class Automaton:
-    """All rules as one automaton over bytes.
+    """Several patterns as one automaton over bytes.
 
     ``step[state + byte]`` is the next state (states are multiples of 256, the start is 0),
-    ``accepts[state >> 8]`` has bit i set where rule i has just matched.
+    ``accepts[state >> 8]`` has bit i set where pattern i has just matched. A match may begin at
+    any byte, or only at the first one if ``anchored``; then ``dead`` is the state without a way on.
     """
 
-    def __init__(self, rules: tuple[Rule, ...] = RULES):
-        self.rules = rules
+    def __init__(self, patterns: list[tuple], anchored: bool = False):
         self.free: list[list[int]] = [[]]
         self.moves: list[tuple[frozenset[int], int]] = [(frozenset(), 0)]
-        ends = {self._add(_shortest(_parse(rule.pattern)), 0): 1 << i for i, rule in enumerate(rules)}
-        self._determine(ends)
-        table = self.step.reshape(-1, 256)
-        self.resets = (table == 0).all(axis=0)
+        ends = {self._add(pattern, 0): 1 << i for i, pattern in enumerate(patterns)}
+        self._determine(ends, anchored)
+        del self.free, self.moves
+
+    @cached_property
+    def lists(self) -> tuple[list[int], list[int]]:
+        """``step`` and ``accepts`` for reading one byte at a time."""
+        return self.step.tolist(), self.accepts.tolist()
 
     def _node(self) -> int:
         self.free.append([])
@@ -165,7 +186,7 @@ class Automaton:
                 self.free[self._add(choice, start)].append(end)
             return end
         _, inner, least, most = part
-        for _ in range(min(least, COUNTED)):
+        for _ in range(least):
             start = self._add(inner, start)
         loop, end = self._node(), self._node()
         self.free[start].append(loop)
@@ -182,16 +203,17 @@ class Automaton:
             todo += new
         return frozenset(found)
 
-    def _determine(self, ends: dict[int, int]) -> None:
+    def _determine(self, ends: dict[int, int], anchored: bool) -> None:
         kinds: dict[tuple, list[int]] = {}
         for b in range(256):
             kinds.setdefault(tuple(b in reads for reads, _ in self.moves), []).append(b)
         begin = self._reach({0})
+        always = frozenset() if anchored else begin
         states, todo, rows = {begin: 0}, [begin], []
         for state in todo:
             row = []
             for same in kinds.values():
-                after = self._reach({self.moves[n][1] for n in state if same[0] in self.moves[n][0]}) | begin
+                after = self._reach({self.moves[n][1] for n in state if same[0] in self.moves[n][0]}) | always
                 if after not in states:
                     states[after] = len(states)
                     todo.append(after)
@@ -213,10 +235,25 @@ class Automaton:
         for column, same in enumerate(kinds.values()):
             step[:, same] = group[table[order, column]][:, None] * 256
         self.step = step.ravel()
+        self.dead = int(group[states[frozenset()]]) * 256 if frozenset() in states else -1
+
+
+class Scanner:
+    """The automata of ``rules``."""
+
+    def __init__(self, rules: tuple[Rule, ...] = RULES):
+        self.rules = rules
+        leads = [_parse(rule.lead) for rule in rules]
+        whole = [("all", [lead, _parse(rule.pattern)]) for lead, rule in zip(leads, rules)]
+        short = [_shortest(pattern) for pattern in whole]
+        self.anywhere = Automaton(short)
+        self.backward = Automaton([_reversed(pattern) for pattern in short])
+        self.onward = [Automaton([lead, pattern], anchored=True) for lead, pattern in zip(leads, whole)]
+        self.resets = (self.anywhere.step.reshape(-1, 256) == 0).all(axis=0)
 
     def scan(self, data: bytes) -> list[tuple[int, int, int]]:
         """Stretches of ``data`` with a match: start, end and the bits of the rules that match."""
-        a = np.frombuffer(data, np.uint8)
+        a, every = np.frombuffer(data, np.uint8), self.anywhere
         edge = np.diff(np.concatenate([[0], (~self.resets[a]).astype(np.int8), [0]]))
         start, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
         order = np.argsort(start - end, kind="stable")
@@ -224,11 +261,10 @@ class Automaton:
         size, state, hits = end - start, np.zeros(len(start), np.int32), np.zeros(len(start), np.int64)
         active = np.searchsorted(-size, -np.arange(min(int(size.max(initial=0)), ABREAST)), "left")
         for i, n in enumerate(active):
-            state[:n] = self.step[state[:n] + a[start[:n] + i]]
-            hits[:n] |= self.accepts[state[:n] >> 8]
-        step, accepts = self.step.tolist() if (size > ABREAST).any() else [], self.accepts.tolist()
+            state[:n] = every.step[state[:n] + a[start[:n] + i]]
+            hits[:n] |= every.accepts[state[:n] >> 8]
         for lane in np.flatnonzero(size > ABREAST):
-            now, met = int(state[lane]), set()
+            (step, accepts), now, met = every.lists, int(state[lane]), set()
             for byte in data[start[lane] + ABREAST : end[lane]]:
                 now = step[now + byte]
                 met.add(now)
@@ -236,19 +272,46 @@ class Automaton:
         found = np.flatnonzero(hits)
         return sorted(zip(start[found].tolist(), end[found].tolist(), hits[found].tolist()))
 
+    def spans(self, stretch: bytes) -> Iterator[tuple[int, int, int]]:
+        """The secrets in a stretch: start, end and rule number."""
+        step, accepts = self.backward.lists
+        state, begins = 0, []
+        for at in range(len(stretch) - 1, -1, -1):
+            state = step[state + stretch[at]]
+            if accepts[state >> 8]:
+                begins.append((at, accepts[state >> 8]))
+        free = [0] * len(self.rules)
+        for start, bits in reversed(begins):
+            for i, rule in enumerate(self.rules):
+                if bits >> i & 1 and start >= free[i]:
+                    value, free[i] = self._extent(i, stretch, start)
+                    if free[i] - value >= rule.least:
+                        yield start, free[i], i
+
+    def _extent(self, i: int, stretch: bytes, start: int) -> tuple[int, int]:
+        """Where the part after the lead begins and where the match ends, for a match of rule ``i`` that begins at ``start``."""
+        (step, accepts), dead = self.onward[i].lists, self.onward[i].dead
+        state, value, end = 0, start, start
+        for at in range(start, len(stretch)):
+            state = step[state + stretch[at]]
+            if state == dead:
+                break
+            if accepts[state >> 8] & 1:
+                value = at + 1
+            if accepts[state >> 8] & 2:
+                end = at + 1
+        return value, end
+
 
-def find(automaton: Automaton, texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
+def find(scanner: Scanner, texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
     """For each UTF-8 text its secrets as (start, end, rule number), in code points, by start and then rule."""
-    exact = [re.compile(rule.pattern.encode()) for rule in automaton.rules]
     out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     for first, last in groups_of(texts, GROUP_BYTES):
         data, starts = joined(texts[first:last])
-        for a, b, bits in automaton.scan(data):
+        for a, b, _ in scanner.scan(data):
             text = int(np.searchsorted(starts, a, "right")) - 1
-            for i, rule in enumerate(automaton.rules):
-                if bits >> i & 1:
-                    spans = (m for m in exact[i].finditer(data, a, b) if m.end(rule.group) - m.start(rule.group) >= rule.least)
-                    out[first + text] += [(m.start() - int(starts[text]), m.end() - int(starts[text]), i) for m in spans]
+            shift = a - int(starts[text])
+            out[first + text] += [(start + shift, end + shift, i) for start, end, i in scanner.spans(data[a:b])]
     for text, spans in zip(texts, out):
         spans.sort(key=lambda s: (s[0], s[2]))
         if spans and not text.isascii():
@@ -257,13 +320,13 @@ def find(automaton: Automaton, texts: list[bytes]) -> list[list[tuple[int, int,
     return out
 
 
-def secrets_column(automaton: Automaton, text: Column) -> Column:
+def secrets_column(scanner: Scanner, text: Column) -> Column:
     """The secrets of each text: array of ``kind, start, end`` (code points, end exclusive). A null text has none."""
-    kinds = [rule.kind for rule in automaton.rules]
+    kinds = [rule.kind for rule in scanner.rules]
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = find(automaton, [(t or "").encode() for t in texts.to_pylist()])
+            found = find(scanner, [(t or "").encode() for t in texts.to_pylist()])
             yield pa.array([[{"kind": kinds[i], "start": a, "end": b} for a, b, i in spans] for spans in found], pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
 
     scan.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

@@ -30,6 +30,11 @@ def test_languages(spark):
     assert tuple(by_id[900]) == tuple(by_id[901]) == ("und", 0.0) and by_id[902].lang == "aa"
     tested = [r for r in found if r.test and r.doc_id < 900]
     assert len(tested) > 40 and sum(r.lang == r.found.lang for r in tested) >= 0.97 * len(tested)
+    # Rows without ids, or that all share one, teach as much.
+    for same in (F.lit(None).cast("long"), F.lit(7).cast("long")):
+        model = language.train(docs.where(~held_out("doc_id")).withColumn("doc_id", same))
+        guess = {r.doc_id: r.lang for r in docs.select("doc_id", language.language_column(model, F.col("text"))["lang"].alias("lang")).collect()}
+        assert sum(r.lang == guess[r.doc_id] for r in tested) >= 0.97 * len(tested)
     nothing = language.train(docs.where("lang is null"))
     assert docs.limit(5).select(language.language_column(nothing, F.col("text"))["lang"]).distinct().collect()[0][0] == "und"
 
@@ -65,16 +70,23 @@ def test_secrets():
     """All credentials here are made up."""
     assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
     plain = [(assign, 2, 6), (re.compile("AKIA[A-Z0-9]+"), 0, 20), (re.compile("[0-9a-f]+"), 0, 24)]
+    plain += [(re.compile("-----BEGIN [A-Z ]*PRIVATE KEY-----"), 0, 0), (re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 0, 40)]
+    plain += [(re.compile("gh[opsur]_[A-Za-z0-9]+"), 0, 40), (re.compile("xox[abprs]-[A-Za-z0-9-]+"), 0, 20)]
     pick = random.Random(2)
     bits = ["password", "PassWd", "api_key", "apikey", "token", "secret", " ", "  ", "=", ":", '"', "'", "é", "\n", ",", "abc", "Zz9/+", "AKIA", "AKIAB2", "0123456789abcdef", "deadbeef", "x"]
-    texts = ["".join(pick.choice(bits) for _ in range(pick.randint(0, 40))) for _ in range(3000)] + ["x" * 5000 + " token=abcdefg, " + "a1" * 3000]
-    automaton = secret_scan.Automaton()
-    for text, found in zip(texts, secret_scan.find(automaton, [t.encode() for t in texts])):
+    bits += ["-----BEGIN ", "RSA ", "PRIVATE KEY-----", "eyJ", "eyJhbGciOi", ".", "-", "ghp_", "gho_" + "Ab1" * 13, "xoxb-", "xoxa-12345-abcdef-XYZ"]
+    texts = ["".join(pick.choice(bits) for _ in range(pick.randint(0, 40))) for _ in range(6000)] + ["x" * 5000 + " token=abcdefg, " + "a1" * 3000]
+    scanner = secret_scan.Scanner()
+    kinds = set()
+    for text, found in zip(texts, secret_scan.find(scanner, [t.encode() for t in texts])):
         expected = [(m.start(), m.end(), i) for i, (rule, group, least) in enumerate(plain) for m in rule.finditer(text) if len(m[group]) >= least]
-        assert [s for s in found if s[2] < 3] == sorted(expected, key=lambda s: (s[0], s[2])), text
+        assert found == sorted(expected, key=lambda s: (s[0], s[2])), text
+        kinds |= {s[2] for s in found}
+    assert len(kinds) == len(plain)
 
 
 def test_secrets_of_odd_rows(spark):
-    docs = spark.createDataFrame([(1, None), (2, ""), (3, "-----BEGIN RSA PRIVATE KEY-----")], "doc_id long, text string")
-    rows = docs.select(secret_scan.secrets_column(secret_scan.Automaton(), F.col("text")).alias("s")).collect()
+    docs = spark.createDataFrame([(1, None, "a", 0), (2, "", "a", 0), (3, "-----BEGIN RSA PRIVATE KEY-----", "a", 0)], "doc_id long, text string, kind string, start int")
+    assert docs.limit(0).select(secret_scan.secrets_column(secret_scan.Scanner(), F.col("text"))).count() == 0
+    rows = docs.select(secret_scan.secrets_column(secret_scan.Scanner(), F.col("text")).alias("s")).collect()
     assert [[tuple(s) for s in r.s] for r in rows] == [[], [], [("private_key", 0, 31)]]
