@@ -103,7 +103,8 @@ class KernelClassifier:
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> KernelClassifier:
     """Learn from at most ``SAMPLE_ROWS`` labelled texts that are not held out, the same number of each language.
 
-    Without any labelled text the classifier answers ``und`` to all.
+    Texts are drawn by a hash of the text, so ids may be null or repeated, and a text of many
+    copies counts once. Without any labelled text the classifier answers ``und`` to all.
     """
 
     def packed(texts: pa.Array) -> pa.Array:
@@ -111,19 +112,17 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
     packed.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     ensure_checkpoint_dir(docs.sparkSession)
-    labelled = docs.where(F.col(lang_col).isNotNull() & ~held_out(id_col))
-    # The rows of lowest hash are chosen. Screening by each language's size leaves about twice the
-    # sample to rank, however many rows a language has.
-    sizes = if_small(labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("size")).checkpoint())
-    place = F.xxhash64(F.col(id_col))
-    usable = labelled.where(F.col(text_col).rlike(r"\p{L}")).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), place.alias("place")).join(sizes, "lang")
-    screened = usable.where(F.col("place") / 2.0**64 + 0.5 <= 2 * SAMPLE_ROWS / F.col("size"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("place", "id"))
-    chosen = screened.withColumn("turn", turn).where(F.col("turn") <= SAMPLE_ROWS)
-    chosen = F.broadcast(chosen.orderBy("turn", "lang").limit(SAMPLE_ROWS).select("id", "turn"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
-    grams = F.arrow_udf(packed, "binary")(F.col("text"))
-    rows = texts.join(chosen, "id").select("turn", "lang", "id", grams.alias("grams")).orderBy("turn", "lang", "id").limit(SAMPLE_ROWS).collect()
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}") & ~held_out(id_col))
+    texts = labelled.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("place"), F.col(text_col).alias("text"))
+    # The texts of lowest hash are chosen. Screening by each language's size leaves about twice the
+    # sample to rank, however many texts a language has.
+    sizes = if_small(texts.groupBy("lang").agg(F.approx_count_distinct("place").alias("size")).checkpoint())
+    screened = texts.select("lang", "place").join(sizes, "lang").where(F.col("place") / 2.0**64 + 0.5 <= 2 * SAMPLE_ROWS / F.col("size"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    ranked = screened.select("lang", "place").distinct().withColumn("turn", turn).where(F.col("turn") <= SAMPLE_ROWS)
+    chosen = F.broadcast(ranked.orderBy("turn", "lang").limit(SAMPLE_ROWS))
+    sample = texts.join(chosen, ["lang", "place"]).groupBy("turn", "lang").agg(F.min("text").alias("text"))
+    rows = sample.select("turn", "lang", F.arrow_udf(packed, "binary")(F.col("text")).alias("grams")).orderBy("turn", "lang").collect()
     if not rows:
         return KernelClassifier([], np.zeros((0, 1 << GRAM_BITS), np.float32), np.zeros((0, 0), np.float32))
     return KernelClassifier.learn([bytes(r["grams"]) for r in rows], [r["lang"] for r in rows])
