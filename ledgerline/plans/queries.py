@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.render import decimal_text, integer_text, long_text, timestamp_text
 from ledgerline.functions.text import is_blank, to_number
-from ledgerline.operators import audits, cdc, file_checks, history, landed, lineage, merchants, pseudonyms, spend
+from ledgerline.operators import audits, cdc, drift, file_checks, history, landed, lineage, merchants, prior_activity, pseudonyms, spend
 from ledgerline.operators import flatten as flat_ops
 from ledgerline.operators.report import union_all
 from ledgerline.plans import export_job
@@ -256,6 +256,17 @@ def incremental_flat_refresh(spark: SparkSession, source: Source | str, target:
     return flat
 
 
+def transaction_features(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Every transaction with what its card had done before it, to learn fraud models from."""
+    return prior_activity.transaction_features(read_source_table(spark, source, "movimento"))
+
+
+def monthly_value_drift(spark: SparkSession, source: Source | str) -> DataFrame:
+    """How far each month's ages, amounts, account types and descriptions have moved from the month before."""
+    ensure_checkpoint_dir(spark)
+    return drift.monthly_value_drift(_tables(spark, source))
+
+
 def transaction_history(spark: SparkSession, source: Source | str) -> DataFrame:
     """Every version of every transaction with the time span in which it held."""
     return history.versions(read_source_table(spark, source, "movimento"), _feed(spark, source))
