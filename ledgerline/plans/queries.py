@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.render import decimal_text, integer_text, long_text, timestamp_text
 from ledgerline.functions.text import is_blank, to_number
-from ledgerline.operators import audits, cdc, drift, file_checks, history, landed, lineage, merchants, prior_activity, pseudonyms, spend
+from ledgerline.operators import audits, cdc, drift, file_checks, history, inactivity, landed, lineage, linked_members, merchants, prior_activity, pseudonyms, spend
 from ledgerline.operators import flatten as flat_ops
 from ledgerline.operators.report import union_all
 from ledgerline.plans import export_job
@@ -267,6 +267,18 @@ def monthly_value_drift(spark: SparkSession, source: Source | str) -> DataFrame:
     return drift.monthly_value_drift(_tables(spark, source))
 
 
+def inactive_member_scores(spark: SparkSession, source: Source | str, as_of: dt.datetime = inactivity.DEFAULT_AS_OF) -> DataFrame:
+    """How likely each member is to stop using their cards in the quarter after ``as_of``, and whether they did."""
+    ensure_checkpoint_dir(spark)
+    return inactivity.inactive_member_scores(_tables(spark, source), as_of)
+
+
+def linked_member_groups(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Members connected through common accounts, with the card spending of each group."""
+    ensure_checkpoint_dir(spark)
+    return linked_members.linked_member_groups(_tables(spark, source))
+
+
 def transaction_history(spark: SparkSession, source: Source | str) -> DataFrame:
     """Every version of every transaction with the time span in which it held."""
     return history.versions(read_source_table(spark, source, "movimento"), _feed(spark, source))
