@@ -14,7 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.sizes import Rounds, if_small
+from ledgerline.llm.sizes import if_small
+from ledgerline.operators.components import Rounds
 
 DIMENSIONS = ("source", "lang", "topic")
 #: Tokens to keep, as a share of all.

@@ -1,12 +1,10 @@
-"""Intermediate tables: written to the shared folder, and broadcast only when their size has been checked."""
+"""Intermediate tables, broadcast only when their size has been checked."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import HadoopFS, new_work_path
-
 BROADCAST_ROWS = 100_000
 
 
@@ -16,23 +14,3 @@ def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     ``df`` is counted, so pass a checkpointed or written table of narrow rows.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
-
-
-class Rounds:
-    """The state of a loop, written to the shared folder each time and read from there.
-
-    A lost executor costs no earlier round, and the plan does not grow. Only the last two
-    states stay on disk, as the newest may still be computed from the one before.
-    """
-
-    def __init__(self, purpose: str):
-        self.purpose, self.paths = purpose, []
-
-    def store(self, df: DataFrame) -> DataFrame:
-        spark = df.sparkSession
-        self.paths.append(new_work_path(spark, self.purpose))
-        df.write.parquet(self.paths[-1])
-        if len(self.paths) > 2:
-            old = self.paths.pop(0)
-            HadoopFS(spark, old).delete(old)
-        return spark.read.parquet(self.paths[-1])

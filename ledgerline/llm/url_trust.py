@@ -14,7 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.sizes import Rounds, if_small
+from ledgerline.llm.sizes import if_small
+from ledgerline.operators.components import Rounds
 from ledgerline.session import ensure_checkpoint_dir
 
 DAMPING = 0.85

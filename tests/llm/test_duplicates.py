@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import xxhash
 
-from ledgerline.llm import components, exact_dedup, fuse_filter, passages, simhash
+from ledgerline.llm import exact_dedup, fuse_filter, passages, simhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, id string, digest string"
@@ -87,12 +87,6 @@ def test_close_fingerprints_meet_across_shards():
     assert [links.top(i) for i in range(len(points))] == expected
 
 
-def test_components_of_a_long_chain(spark):
-    links = [(i, i + 1) for i in range(100, 130)] + [(7, 7), (1, 2), (2, 1)]
-    found = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
-    assert found == {**{i: 100 for i in range(100, 131)}, 1: 1, 2: 1}
-
-
 def test_repeated_passages(spark, monkeypatch):
     docs = made_up_docs(2)
     words = {i: WORD.findall(text or "") for i, text, *_ in docs}
