@@ -28,7 +28,7 @@ from ledgerline.sinks.tables import read_quarantine, write_quarantine
 from ledgerline.sources import csv_files, export_lines
 from ledgerline.sources.tables import Source, as_source, read_change_feed, read_export_lines, read_landed_tables, read_source_table, read_source_tables
 from ledgerline.spec import FLAT_COLUMNS
-from ledgerline.streaming import cdc_stream
+from ledgerline.streaming import card_bursts, cdc_stream
 
 
 def _tables(spark: SparkSession, source: Source | str) -> dict[str, DataFrame]:
@@ -475,6 +475,14 @@ def cdc_stream_flatten(spark: SparkSession, source: Source | str, target: str |
     return cdc_stream.appended_rows(spark, f"{folder}/sink")
 
 
+def card_burst_alerts(spark: SparkSession, source: Source | str, target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the change feed into alerts for cards with quick runs of purchases; return the alerts that hold at its end."""
+    folder = target or new_work_path(spark, "card_burst_alerts")
+    feed = cdc_stream.read_feed_stream(spark, as_source(source).stream_path("movimento_cdc"), max_files_per_trigger)
+    card_bursts.alert_stream(feed, folder)
+    return card_bursts.current_alerts(spark, folder)
+
+
 def export_file_checks(spark: SparkSession, source: Source | str, target: str | None = None) -> DataFrame:
     """Publish the flat export as a folder of CSV files, read it back as text and run the export's test suite on it."""
     target = target or f"{new_work_path(spark, 'checked_export')}/movimento_flat"
