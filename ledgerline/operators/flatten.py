@@ -155,6 +155,13 @@ def flatten_batch(
     return typed.select(*[name for _, name in carry], *rendered)
 
 
+def without_dimension(fact: DataFrame, dims: DataFrame, view: ViewSpec = CARD_VIEW) -> DataFrame:
+    """The rows of ``fact`` whose key is set but not in the prepared dimension view."""
+    first = view.edges[0]
+    key = F.col(_split(first.ref)[1])
+    return fact.where(key.isNotNull()).join(dims, key == F.col(_q(first.alias, first.key)), "left_anti")
+
+
 def project(joined: DataFrame, view: ViewSpec = CARD_VIEW) -> DataFrame:
     """Pick, rename and order the view's columns, keeping their source types."""
     return joined.select([F.col(_q(*_split(ref))).alias(name) for ref, name in view.columns])
@@ -287,4 +294,5 @@ __all__ = [
     "project",
     "render",
     "transaction_card",
+    "without_dimension",
 ]

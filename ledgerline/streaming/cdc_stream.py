@@ -18,14 +18,16 @@ log into one row per id (deletes kept as tombstones, lsns kept), so reads apply
 only the folded state and the batches that came after it.
 
 ``insert_stream`` takes the inserts, each lsn once (those that other batches have
-written are left out), joins them to the static card view (cards, their accounts
-and holders, built and checkpointed once before the stream starts) exactly as the
-batch flatten does, and appends the flat rows.
+written are left out), joins them to the card view (cards, their accounts and
+holders) exactly as the batch flatten does, and appends the flat rows. The card view
+is built and checkpointed before the stream starts, and again when a batch has cards
+that it lacks, if the caller says how to read the tables anew.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.cdc import TABLE_COLUMNS, VALID_OPS, latest_changes, merge_changes
-from ledgerline.operators.flatten import dimension_view, flatten_batch
+from ledgerline.operators.flatten import dimension_view, flatten_batch, without_dimension
 from ledgerline.session import HadoopFS, ensure_checkpoint_dir
 from ledgerline.spec import FLAT_COLUMNS, MOVIMENTO_CDC_SCHEMA
 
@@ -153,21 +155,32 @@ _ROWS_SCHEMA = T.StructType(
 )
 
 
-def insert_stream(feed: DataFrame, tables: dict[str, DataFrame], target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+Tables = dict[str, DataFrame]
+
+
+def insert_stream(feed: DataFrame, tables: Tables | Callable[[], Tables], target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Flatten each new insert (each lsn once) and append its flat rows under ``<target>/rows``.
 
+    ``tables``: the source tables, or for a stream that runs on while cards are added, a function
+    that reads them; it is called again for a batch with unknown cards. An insert whose card is
+    not there even then has no flat row.
+
     Each batch's inserts are first written to a staging folder, which cuts the
     lineage, so the join reads plain files and the micro-batch is computed once
     however many jobs the join needs.
     """
     inserts = feed.where(F.col("op") == "I")
-    # The static side (cards joined to accounts and holders) is built and
-    # checkpointed once; each batch joins only its own inserts to it.
-    dims, dims_rows = dimension_view(tables)
     ensure_checkpoint_dir(feed.sparkSession)
-    dims = dims.checkpoint(eager=True)
+
+    def card_view() -> tuple[DataFrame, int]:
+        dims, rows = dimension_view(tables() if callable(tables) else tables)
+        return dims.checkpoint(), rows
+
+    # Cards joined to accounts and holders once; each batch joins only its own inserts to them.
+    dims, dims_rows = card_view()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal dims, dims_rows
         spark = batch.sparkSession
         folder = _batch_folder(spark, batch_id)
         staged, lsn_range = f"{target}/staged/{folder}", F.floor(F.col("lsn") / LSN_RANGE).alias("lsn_range")
@@ -179,6 +192,8 @@ def insert_stream(feed: DataFrame, tables: dict[str, DataFrame], target: str, ch
             written = spark.read.schema(_ROWS_SCHEMA).parquet(f"{target}/rows").where(F.col("lsn_range").isin(ranges))
             others = written.where(F.concat_ws("/", F.concat(F.lit("stream="), "stream"), F.concat(F.lit("batch_id="), "batch_id")) != folder)
             new = new.join(others.select("lsn"), "lsn", "left_anti")
+        if callable(tables) and not without_dimension(new, dims).isEmpty():
+            dims, dims_rows = card_view()
         rows = flatten_batch(new, dims, dims_rows, carry=(("lsn", "lsn"),))
         rows.select("*", lsn_range).write.mode("overwrite").partitionBy("lsn_range").parquet(f"{target}/rows/{folder}")
 

@@ -133,3 +133,21 @@ def test_a_batch_that_arrives_during_compaction_is_kept(spark, sf0001, tmp_path,
     assert cdc_stream.compact(spark, target) == 1
     got = rows(cdc_stream.current_table(spark, read_source_table(spark, sf0001, "movimento"), target))
     assert Counter(got) == Counter(rows(q.cdc_merge_transactions(spark, sf0001)))
+
+
+def test_cards_added_while_the_stream_runs(spark, sf0001, tmp_path):
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    for i, chunk in enumerate(_feed_chunks(spark, sf0001, 2)):
+        _write_chunk(spark, chunk, str(incoming / f"chunk-{i}.parquet"), tmp_path)
+    tables, reads = read_source_tables(spark, sf0001), []
+
+    def read():
+        reads.append(1)
+        return tables if len(reads) > 1 else {**tables, "cartao": tables["cartao"].limit(0)}
+
+    feed = cdc_stream.read_feed_stream(spark, str(incoming), max_files_per_trigger=1)
+    cdc_stream.insert_stream(feed, read, str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    assert len(reads) > 1
+    got = rows(cdc_stream.appended_rows(spark, str(tmp_path / "sink")))
+    assert Counter(got) == Counter(rows(q.cdc_stream_flatten(spark, sf0001, str(tmp_path / "whole"))))
