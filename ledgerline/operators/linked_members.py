@@ -9,6 +9,9 @@ from ledgerline.operators.components import connected_components
 from ledgerline.operators.skew import DEFAULT_HOT_ROWS, key_join, row_counts
 from ledgerline.operators.spend import TOTAL, card_members
 
+#: Larger keyed sides are shuffled. The rows joined here are a few numbers, and every broadcast passes through the driver.
+BROADCAST_BYTES = 8 * 1024 * 1024
+
 
 def _links(tables: dict[str, DataFrame], members: DataFrame, hot_rows: int | None) -> DataFrame:
     """Pairs of linked members: an account's card holders and owners, each with its smallest card holder.
@@ -16,13 +19,13 @@ def _links(tables: dict[str, DataFrame], members: DataFrame, hot_rows: int | Non
     An account without card holders links nobody, as it has one owner for each of its rows.
     """
     rows = row_counts({name: tables[name] for name in ("conta", "associado")})
-    known = lambda df: key_join(df, members, "a", "_known", "left_semi", hot_rows, right_rows=rows["associado"])
+    known = lambda df: key_join(df, members, "a", "_known", "left_semi", hot_rows, right_rows=rows["associado"], broadcast_bytes=BROADCAST_BYTES)
     owners = tables["conta"].select(F.col("id").alias("account"), F.col("id_associado").alias("a"))
     accounts = owners.select(F.col("account").alias("_account"))
     held = known(tables["cartao"].select(F.col("id_conta").alias("account"), F.col("id_associado").alias("a"))).distinct()
-    held = key_join(held, accounts, "account", "_account", "left_semi", hot_rows, right_rows=rows["conta"]).checkpoint()
+    held = key_join(held, accounts, "account", "_account", "left_semi", hot_rows, right_rows=rows["conta"], broadcast_bytes=BROADCAST_BYTES).checkpoint()
     smallest = held.groupBy(F.col("account").alias("_shared")).agg(F.min("a").alias("b"))
-    linked = key_join(held.unionByName(known(owners)), smallest, "account", "_shared", "inner", hot_rows, right_rows=rows["conta"])
+    linked = key_join(held.unionByName(known(owners)), smallest, "account", "_shared", "inner", hot_rows, right_rows=rows["conta"], broadcast_bytes=BROADCAST_BYTES)
     return linked.select("a", "b")
 
 
@@ -40,10 +43,10 @@ def linked_member_groups(tables: dict[str, DataFrame], hot_rows: int | None = DE
     cards, rows = card_members(tables, hot_rows)
     cards = cards.join(groups, cards["_member"] == groups["_known"]).select("_card", "group_id").distinct()
     amounts = tables["movimento"].where("id_cartao is not null").groupBy("id_cartao").agg(F.sum("vlr_transacao").alias("total"))
-    spent = key_join(amounts, cards, "id_cartao", "_card", hot_rows=None, right_rows=rows).groupBy(F.col("group_id").alias("_spender")).agg(F.sum("total").cast(TOTAL).alias("total"))
+    spent = key_join(amounts, cards, "id_cartao", "_card", hot_rows=None, right_rows=rows, broadcast_bytes=BROADCAST_BYTES).groupBy(F.col("group_id").alias("_spender")).agg(F.sum("total").cast(TOTAL).alias("total"))
     sizes = groups.groupBy(F.col("group_id").alias("_group")).agg(F.count(F.lit(1)).alias("members"))
     # One row for each group, so that a group of very many members still joins in balance.
     facts = sizes.join(spent, F.col("_group") == F.col("_spender"), "left").select("_group", "members", "total").checkpoint()
-    placed = key_join(groups, facts, "group_id", "_group", "inner", hot_rows, right_rows=facts.count())
+    placed = key_join(groups, facts, "group_id", "_group", "inner", hot_rows, right_rows=facts.count(), broadcast_bytes=BROADCAST_BYTES)
     out = tables["associado"].select(F.col("id").cast("long").alias("id_associado")).join(placed, F.col("id_associado") == F.col("_known"), "left")
     return out.select("id_associado", "group_id", F.coalesce("members", F.lit(1).cast("long")).alias("members"), "total")

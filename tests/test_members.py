@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from support import DATA_ROOT, assert_same_multiset, duck, rows
 
+from ledgerline.operators import linked_members
 from ledgerline.operators.components import connected_components
 from ledgerline.operators.inactivity import inactive_member_scores
 from ledgerline.plans import queries as q
@@ -66,3 +67,9 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(100, 130)] + [(7, 7), (1, 2), (2, 1)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert found == {**{i: 100 for i in range(100, 131)}, 1: 1, 2: 1}
+
+
+def test_linked_members_without_broadcasts(spark, odd, monkeypatch):
+    expected = rows(q.linked_member_groups(spark, odd))
+    monkeypatch.setattr(linked_members, "BROADCAST_BYTES", 0)
+    assert_same_multiset(rows(q.linked_member_groups(spark, odd)), expected)
