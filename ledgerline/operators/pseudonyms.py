@@ -13,8 +13,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.flatten import flatten
+from ledgerline.operators.flatten import dimension_view, flatten, flatten_batch
 from ledgerline.operators.skew import key_join
+from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.spec import CARD_VIEW
 
 BLOCK_BYTES = 64
@@ -22,6 +23,8 @@ TRAITS = ("idade_associado", "tipo_conta")
 KEPT = ("vlr_transacao_movimento", "des_transacao_movimento", "data_movimento")
 #: What is read of the flat view, with the card holder's id.
 ANALYST_VIEW = replace(CARD_VIEW, columns=(("a.id", "holder"), *(c for c in CARD_VIEW.columns if c[1] in {"numero_cartao", *TRAITS, *KEPT})))
+#: The same of each card alone, without its transactions.
+TRAITS_VIEW = replace(CARD_VIEW, columns=tuple(c for c in ANALYST_VIEW.columns if c[1] in {"holder", *TRAITS}))
 
 
 def token(value: Column, key: bytes, purpose: str) -> Column:
@@ -40,15 +43,20 @@ def pseudonymised_view(tables: dict[str, DataFrame], key: bytes, k: int = 5) ->
     """
     if not key:
         raise ValueError("the secret key must not be empty")
-    flat = flatten(tables, ANALYST_VIEW)
-    pair = F.to_json(F.struct(*TRAITS))
-    shared = flat.select(pair.alias("pair"), "holder").distinct().groupBy("pair").count().where(F.col("count") >= k).select(F.col("pair").alias("shared_pair"))
-    rows = key_join(flat.withColumn("pair", pair), shared, "pair", "shared_pair", "left", right_rows=shared.count())
-    shown = lambda c: F.when(F.col("shared_pair").isNotNull(), F.col(c)).alias(c)
+    ensure_checkpoint_dir(tables["movimento"].sparkSession)
+    pair = lambda age, account: F.to_json(F.struct(F.col(age).cast("string").alias("age"), F.col(account).alias("account"))).alias("pair")
+    # The pairs of the view are those of its cards, so one row of each card finds them.
+    used = tables["movimento"].select("id_cartao").where("id_cartao is not null").distinct()
+    seen = flatten({**tables, "movimento": used}, TRAITS_VIEW).select(pair(*TRAITS), "holder").distinct()
+    shared = seen.groupBy("pair").count().where(F.col("count") >= k).select(F.col("pair").alias("shared_pair")).checkpoint()
+    cards, n = dimension_view(tables, ANALYST_VIEW)
+    marked = key_join(cards.select("*", pair("a__idade", "c__tipo")), shared, "pair", "shared_pair", "left", right_rows=shared.count())
+    shown = {c: F.when(F.col("shared_pair").isNotNull(), F.col(c)) for c in ("a__idade", "c__tipo")}
+    rows = flatten_batch(tables["movimento"], marked.withColumns(shown).drop("pair", "shared_pair"), n, ANALYST_VIEW)
     return rows.select(
         token(F.col("holder"), key, "member").alias("member_token"),
         token(F.col("numero_cartao"), key, "card").alias("card_token"),
-        shown("idade_associado"),
+        "idade_associado",
         *KEPT,
-        shown("tipo_conta"),
+        "tipo_conta",
     )

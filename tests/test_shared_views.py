@@ -73,3 +73,10 @@ def test_pseudonymised_export(spark, sf0001, tmp_path):
     assert text.count("\n") + 1 >= len(got) and not any(re.search(rf"\b{r['numero_cartao']}\b", text) for r in flat[:50])
     other = rows(q.pseudonymised_flat_export(spark, sf0001, target, "another key"))
     assert not {r[0] for r in got} & {r[0] for r in other}
+
+
+def test_rare_pairs_are_found_without_transactions(spark, sf0001, monkeypatch):
+    tables, seen, flatten = read_source_tables(spark, sf0001), [], pseudonyms.flatten
+    monkeypatch.setattr(pseudonyms, "flatten", lambda given, view: seen.append(given["movimento"]) or flatten(given, view))
+    pseudonyms.pseudonymised_view(tables, b"made-up key")
+    assert [df.count() for df in seen] == [tables["movimento"].where("id_cartao is not null").select("id_cartao").distinct().count()]
