@@ -426,7 +426,8 @@ def export_run_metrics(spark: SparkSession, source: Source | str, target: str |
 def partitioned_parquet_export(spark: SparkSession, source: Source | str, target: str | None = None) -> DataFrame:
     """Write the flat view as Parquet partitioned by month; read the dataset back."""
     folder = target or new_work_path(spark, "parquet_by_month")
-    parquet_sink.write_by_month(parquet_sink.with_month(flatten_transactions(spark, source)), folder)
+    typed = flat_ops.flatten_typed(_tables(spark, source))
+    parquet_sink.write_by_month(parquet_sink.with_month(typed), folder, flat_ops.render)
     return parquet_sink.read_by_month(spark, folder, list(FLAT_COLUMNS))
 
 

@@ -11,6 +11,8 @@ and each task already writes its own files per month after a local sort.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,13 +21,16 @@ MONTH = "mes"
 
 
 def with_month(flat: DataFrame, time_column: str = "data_movimento") -> DataFrame:
-    """Add ``mes``: the first 7 characters (yyyy-MM) of the rendered transaction time."""
-    return flat.withColumn(MONTH, F.substring(F.col(time_column), 1, 7))
+    """Add ``mes``: the first 7 characters (yyyy-MM) of the transaction time as text."""
+    return flat.withColumn(MONTH, F.substring(F.col(time_column).cast("string"), 1, 7))
+
 
+def write_by_month(df: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Replace the months in ``df``. Rows are gathered by month first (large months are split), so each has few files.
 
-def write_by_month(df: DataFrame, folder: str) -> None:
-    """Replace the months in ``df``. Rows are gathered by month first (large months are split), so each has few files."""
-    df.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(folder)
+    ``finish`` makes the written rows from the gathered ones: text takes more room in a shuffle than the values it shows.
+    """
+    finish(df.hint("rebalance", MONTH)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(folder)
 
 
 def read_by_month(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:

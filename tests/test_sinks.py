@@ -295,3 +295,15 @@ def test_each_month_has_few_files(spark, sf0001, tmp_path):
     flat = parquet_sink.with_month(q.flatten_transactions(spark, sf0001)).repartition(6)
     parquet_sink.write_by_month(flat, str(tmp_path / "months"))
     assert all(len(list(month.glob("*.parquet"))) == 1 for month in (tmp_path / "months").glob("mes=*"))
+
+
+def test_months_are_gathered_before_rows_are_finished(spark, tmp_path):
+    from ledgerline.sinks import parquet as parquet_sink
+
+    # Made-up rows for the test.
+    times = spark.createDataFrame([(dt.datetime(2024, 1 + i % 2, 3, 4, 5), i) for i in range(8)] + [(None, 8)], "data_movimento timestamp_ntz, n int").repartition(4)
+    given = []
+    parquet_sink.write_by_month(parquet_sink.with_month(times), str(tmp_path / "m"), lambda df: given.append(df.schema) or df.select(*(df[c].cast("string") for c in df.columns)))
+    assert given[0]["data_movimento"].dataType.typeName() == "timestamp_ntz"
+    found = rows(parquet_sink.read_by_month(spark, str(tmp_path / "m"), ["data_movimento", "n"]))
+    assert Counter(found) == Counter([(f"2024-0{1 + i % 2}-03 04:05:00", str(i), f"2024-0{1 + i % 2}") for i in range(8)] + [(None, "8", None)])
