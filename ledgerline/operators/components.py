@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.session import HadoopFS, new_work_path
 
 #: A node is a hub if its links are at least this share of all, so there are at most 1 / HUB hubs.
 HUB = 0.002
+#: Up to so many links, any star fits one task, and no hub is looked for.
+STAR_LINKS = 1 << 20
 
 
 class Rounds:
@@ -34,13 +36,16 @@ class Rounds:
 def _to_smallest(edges: DataFrame, total: int) -> DataFrame:
     """``a`` linked to ``b``, with the smallest of a's neighbours and itself. ``total``: at least the number of edges.
 
-    The few hubs are broadcast, so the links of a hub stay spread over the tasks that read them.
+    The few hubs are broadcast, so the links of a hub stay spread over the tasks that read them. A small
+    graph needs one shuffle instead, as the driver keeps threads and memory for every shuffle and broadcast.
     """
-    smallest = edges.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("n")).select("a", F.least("a", "low").alias("low"), "n")
-    hubs = smallest.where(F.col("n") >= HUB * total).select("a", F.col("low").alias("hub_low"))
+    lowest = F.least("a", F.min("b").over(Window.partitionBy("a"))).alias("low")
+    if total <= STAR_LINKS:
+        return edges.select("a", "b", lowest)
+    sizes = edges.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("n"))
+    hubs = sizes.where(F.col("n") >= HUB * total).select("a", F.least("a", "low").alias("hub_low"))
     found = edges.join(F.broadcast(hubs), "a", "left")
-    others = found.where("hub_low is null").select("a", "b").join(smallest.where(F.col("n") < HUB * total).select("a", "low"), "a")
-    return found.where("hub_low is not null").select("a", "b", F.col("hub_low").alias("low")).unionByName(others)
+    return found.where("hub_low is not null").select("a", "b", F.col("hub_low").alias("low")).unionByName(found.where("hub_low is null").select("a", "b", lowest))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

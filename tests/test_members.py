@@ -5,9 +5,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from support import DATA_ROOT, assert_same_multiset, duck, rows
 
-from ledgerline.operators import linked_members
+from ledgerline.operators import components, linked_members
 from ledgerline.operators.components import connected_components
 from ledgerline.operators.inactivity import inactive_member_scores
 from ledgerline.plans import queries as q
@@ -69,6 +70,21 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 100 for i in range(100, 131)}, 1: 1, 2: 1}
 
 
+def test_components_with_and_without_hubs(spark, monkeypatch):
+    links = [(0, i) for i in range(1, 600)] + [(i, i + 1) for i in range(1000, 1020)] + [(599, 2000), (5, 5)]
+    df = spark.createDataFrame(links, "a long, b long")
+    found = rows(components.connected_components(df))
+    assert dict(found) == {**{i: 0 for i in [*range(600), 2000]}, **{i: 1000 for i in range(1000, 1021)}}
+    monkeypatch.setattr(components, "STAR_LINKS", 0)
+    assert_same_multiset(rows(components.connected_components(df)), found)
+
+
+def test_a_small_graph_needs_no_join(spark):
+    df = spark.range(100).select(F.col("id").alias("a"), (F.col("id") % 7).alias("b"))
+    plan = components._to_smallest(df, 200)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Join" not in plan
+
+
 def test_linked_members_without_broadcasts(spark, odd, monkeypatch):
     expected = rows(q.linked_member_groups(spark, odd))
     monkeypatch.setattr(linked_members, "BROADCAST_BYTES", 0)
