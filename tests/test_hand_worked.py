@@ -79,6 +79,17 @@ def test_merge(spark, hot_rows):
     assert got == {1: "newest", 4: "old", 9: "made and changed"}
 
 
+@pytest.mark.parametrize("hot_rows", [None, 1])
+def test_merge_of_a_large_feed_shuffles_only_rows_it_may_name(spark, hot_rows):
+    table = spark.createDataFrame([image(i, text="old") for i in range(1, 401)] + [image(7, text="old")], TABLE)
+    feed = spark.createDataFrame([change(1, "U", 7, text="new"), deletion(2, 8), change(3, "I", 900, text="made")], FEED)
+    merged = cdc.merge_changes(table, feed, hot_rows, broadcast_bytes=0)
+    got = sorted((r.id, r.des_transacao) for r in merged.collect())
+    assert got == sorted([(i, "old") for i in range(1, 401) if i not in (7, 8)] + [(7, "new"), (900, "made")])
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "getbit" in plan.lower() and "LeftAnti" in plan
+
+
 @pytest.mark.parametrize("hot_rows", [None, 1])
 def test_unmatched_transactions(spark, hot_rows):
     movimento = spark.createDataFrame([(1, 10), (2, None), (3, 77), (4, 11), (5, 12)], "id int, id_cartao int")

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerline.operators.skew import find_hot_keys, fits_broadcast, key_join, row_counts, spread
+from ledgerline.operators.skew import find_hot_keys, fits_broadcast, key_join, row_counts, split_by_keys, spread
 
 keys = st.one_of(st.none(), st.integers(min_value=0, max_value=4))
 left_rows = st.lists(st.tuples(keys, st.integers(0, 9)), min_size=0, max_size=30)
@@ -79,3 +79,13 @@ def test_hot_keys_are_salted_and_each_side_is_read_once(spark, tmp_path):
         assert joined.where("k = 0").select(F.spark_partition_id()).distinct().count() > 1
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_rows_without_a_listed_key_are_kept_from_the_join(spark):
+    # Made-up keys for the test, with one that is null.
+    left = spark.range(10_000).selectExpr("if(id = 9999, null, id) AS k", "id AS v")
+    right = spark.range(0, 20_000, 50).toDF("rk")
+    maybe, without = split_by_keys(left, right, "k", "rk", 400)
+    kept = {r.v for r in maybe.collect()}
+    assert kept >= set(range(0, 10_000, 50)) and len(kept) < 1_500
+    assert sorted(r.v for r in without.collect()) == [v for v in range(10_000) if v not in kept]
