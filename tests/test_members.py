@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from support import DATA_ROOT, assert_same_multiset, duck, rows
 
@@ -58,6 +59,13 @@ def test_inactive_members(spark, sf001):
     assert np.mean((score - gone) ** 2) < np.mean((gone.mean() - gone) ** 2)
 
 
+def test_inactive_members_after_an_observed_query(spark, sf0001):
+    observed = Observation()
+    spark.range(3).observe(observed, F.count(F.lit(1)).alias("n")).collect()
+    assert observed.get == {"n": 3}
+    assert all(0 <= r.score <= 1 for r in q.inactive_member_scores(spark, sf0001).collect())
+
+
 def test_inactive_members_without_a_past(spark, sf0001):
     tables = {name: spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("movimento", "cartao", "conta", "associado")}
     assert {r.score for r in inactive_member_scores(tables, dt.datetime(2024, 2, 1)).collect()} == {0.5}
